@@ -2,25 +2,27 @@
 
 The stored table lives under one root folder:
 
-* ``changes/day=YYYY-MM-DD`` holds, for each merged ingest day, the valid
-  ratings of that day that win over everything stored before it (the
-  latest per pair within the day, kept only if its ``(created_at,
-  review_id)`` is greater than the stored one);
-* ``_merged/`` records which days are merged, written after the day's
-  data, so a stop between the two only causes that day to be redone;
-* the ratings table is the latest row per pair over all change partitions.
+* ``changes/run=<id>`` holds, for the ingest days merged by one run, the
+  valid ratings that win over everything stored before that run (the
+  latest per pair within each day, kept only if its ``(created_at,
+  review_id)`` is greater than the stored one), with their ``day``;
+* ``_merged/`` records which days are merged, written after the data, so
+  a stop between the two only causes those days to be merged again;
+* the ratings table is the latest row per pair over all change sets.
 
 Merging is a maximum per pair, which is associative and idempotent: a late
-row never overwrites a newer rating, a copy changes nothing and rerunning a
-merged day overwrites its partition with the same rows. The pending days of
-one run are therefore processed together in one Spark job, one partition
-per day, oldest first in the record; ``max_days`` limits a run to the
-oldest pending days.
+row never overwrites a newer rating, a copy changes nothing, and merging a
+day again adds no rows, because none of its rows is greater than what is
+stored. The pending days of one run are therefore merged in one Spark job
+(each day's rows reduced on their own, oldest day first in the record)
+instead of one job per day; ``max_days`` limits a run to the oldest
+pending days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +73,13 @@ def merge_feed_by_day(reviews: DataFrame, root: str, max_days: int | None = None
     current = ratings_table(spark, root).select(
         *PAIR, F.struct("created_at", "review_id").alias("_stored"))
     incoming = per_day.withColumn("_order", F.struct("created_at", "review_id"))
-    # Within the run, a day's row wins over the stored row only if greater; later
-    # days of the same run are compared again when the table is read.
+    # A day's row is kept only if greater than the stored row; rows of several
+    # days of this run for one pair are resolved when the table is read.
     wins = incoming.join(current, PAIR, "left").filter(
         F.col("_stored").isNull() | (F.col("_order") > F.col("_stored")))
-    (wins.select(*RATING_COLUMNS, "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{root}/changes"))
+    run_id = uuid.uuid4().hex[:12]
+    wins.select(*RATING_COLUMNS, "day").write.mode("overwrite").parquet(
+        f"{root}/changes/run={run_id}")
     record = spark.createDataFrame([(d,) for d in pending], "day DATE").withColumn(
         "merged_at", F.current_timestamp())
     record.write.mode("append").parquet(f"{root}/_merged")
