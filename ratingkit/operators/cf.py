@@ -38,22 +38,64 @@ NEIGHBOR_COLUMNS = ["user_id", "business_id", "neighbor_id", "similarity", "neig
 PREDICTION_COLUMNS = ["user_id", "business_id", "prediction"]
 
 
-def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str) -> DataFrame:
-    """Candidate neighbours of each pair with weight and neighbour statistics.
-
-    ``axis='user'``: neighbours are other raters of the business.
-    ``axis='business'``: neighbours are the businesses the user rated.
-    Returns the pair, ``neighbor_id``, ``neighbor_stars``, ``similarity``,
-    and the neighbour's rating count ``nb_n``, sum ``nb_sum`` and mean
-    ``nb_mean``.
+# Raters with more ratings than this are matched by set expansion instead of the
+# sparse product, which would pair each of their ratings with each other one.
+DENSE_USER_LIMIT = 5000
+
+
+def _user_weighted_neighbors(pairs: DataFrame, train: DataFrame,
+                             dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
+    """User-CF neighbours of each pair with weights, via a sparse product.
+
+    For a pair (u, i) and a rater v of i, the overlap |I(u) ∩ I(v)| is the
+    number of businesses j rated by both. Joining (u, i, j) for j in I(u)
+    with (i, v, j) for j in I(v), v a rater of i, on (i, j) produces one row
+    per shared business, so only neighbours with a positive weight ever
+    appear and the work is the total overlap itself. Raters with more than
+    ``dense_user_limit`` ratings are matched with ``pair_overlap`` instead,
+    which costs at most the requesting user's own history per pair; that
+    branch is planned only when such raters exist (a one-row check).
     """
+    stats = train.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.avg("stars").alias("m"))
+    requested = pairs.select(*PAIR)
+    requested_items = requested.select("business_id").distinct()
+    light = stats.filter(F.col("n") <= dense_user_limit)
+    heavy = stats.filter(F.col("n") > dense_user_limit)
+
+    mine = (requested.join(stats.select("user_id", F.col("n").alias("u_n")), "user_id")
+            .join(train.select("user_id", F.col("business_id").alias("_j")), "user_id"))
+    raters = (train.join(requested_items, "business_id", "left_semi")
+              .select("business_id", F.col("user_id").alias("neighbor_id"),
+                      F.col("stars").alias("neighbor_stars")))
+    light_raters = raters.join(
+        light.select(F.col("user_id").alias("neighbor_id"), F.col("n").alias("nb_n"),
+                     F.col("s").alias("nb_sum"), F.col("m").alias("nb_mean")), "neighbor_id")
+    theirs = light_raters.join(
+        train.select(F.col("user_id").alias("neighbor_id"), F.col("business_id").alias("_j")),
+        "neighbor_id")
+    carried = ["neighbor_stars", "u_n", "nb_n", "nb_sum", "nb_mean"]
+    shared = (mine.hint("shuffle_hash").join(theirs, ["business_id", "_j"])
+              .filter(F.col("neighbor_id") != F.col("user_id"))
+              .groupBy(*PAIR, "neighbor_id")
+              .agg(F.count(F.lit(1)).alias("shared"), *[F.first(c).alias(c) for c in carried]))
+    light_rows = shared.select(
+        *PAIR, "neighbor_id", "neighbor_stars",
+        jaccard(F.col("shared"), F.col("u_n"), F.col("nb_n")).alias("similarity"),
+        "nb_n", "nb_sum", "nb_mean")
+
+    if heavy.limit(1).count() == 0:
+        return light_rows
+    heavy_candidates = requested.join(
+        raters.join(heavy.select(F.col("user_id").alias("neighbor_id")), "neighbor_id", "left_semi"),
+        "business_id").filter(F.col("neighbor_id") != F.col("user_id"))
+    heavy_rows = _overlap_weights(heavy_candidates, train, "user")
+    return light_rows.unionByName(heavy_rows)
+
+
+def _overlap_weights(candidates: DataFrame, train: DataFrame, axis: str) -> DataFrame:
+    """Weights of given candidate neighbours by set expansion (``pair_overlap``)."""
     target, other = ("user_id", "business_id") if axis == "user" else ("business_id", "user_id")
-    ratings = train.select(
-        F.col(other).alias(other), F.col(target).alias("neighbor_id"),
-        F.col("stars").alias("neighbor_stars"))
-    candidates = pairs.select(*PAIR).join(ratings, other)
-    if axis == "user":
-        candidates = candidates.filter(F.col("neighbor_id") != F.col("user_id"))
     membership = train.select(F.col(target).alias("_entity"), F.col(other).alias("_member"))
     stats = member_stats(train.select(F.col(target).alias("_entity"), "stars"), "_entity", "stars")
     needed = candidates.select(target, "neighbor_id").distinct()
@@ -63,7 +105,25 @@ def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str) -> DataFr
         jaccard(F.col("shared"), F.col("left_n"), F.col("right_n")).alias("similarity"),
         F.col("right_n").alias("nb_n"), F.col("right_sum").alias("nb_sum"),
         F.col("right_mean").alias("nb_mean"))
-    return candidates.join(weights, [target, "neighbor_id"]).filter(F.col("similarity") > 0)
+    return candidates.join(weights, [target, "neighbor_id"]).filter(F.col("similarity") > 0).select(
+        *PAIR, "neighbor_id", "neighbor_stars", "similarity", "nb_n", "nb_sum", "nb_mean")
+
+
+def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str) -> DataFrame:
+    """Candidate neighbours of each pair with weight and neighbour statistics.
+
+    ``axis='user'``: neighbours are other raters of the business.
+    ``axis='business'``: neighbours are the businesses the user rated.
+    Returns the pair, ``neighbor_id``, ``neighbor_stars``, ``similarity``,
+    and the neighbour's rating count ``nb_n``, sum ``nb_sum`` and mean
+    ``nb_mean``.
+    """
+    if axis == "user":
+        return _user_weighted_neighbors(pairs, train)
+    ratings = train.select("user_id", F.col("business_id").alias("neighbor_id"),
+                           F.col("stars").alias("neighbor_stars"))
+    candidates = pairs.select(*PAIR).join(ratings, "user_id")
+    return _overlap_weights(candidates, train, "business")
 
 
 def user_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
