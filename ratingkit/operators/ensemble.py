@@ -61,3 +61,32 @@ def fit_blend(stacked: DataFrame, labelled: DataFrame) -> list[tuple[str, float
 def predict_blend(stacked: DataFrame, coefficients: list[tuple[str, float | None]]) -> DataFrame:
     """intercept + Σ weight × input for every stacked pair; not clamped."""
     return stacked.select(*PAIR, linear_prediction(coefficients).alias("prediction"))
+
+
+def split_by_pair(labelled: DataFrame, fraction_fit: float = 0.5) -> tuple[DataFrame, DataFrame]:
+    """Split labelled rows into (fit, held out) by a hash of the pair.
+
+    All requests of one pair land on the same side, so a pair asked twice
+    never informs the weights that score it.
+    """
+    bucket = F.pmod(F.xxhash64(*PAIR), F.lit(1000))
+    cut = int(round(fraction_fit * 1000))
+    return labelled.filter(bucket < cut), labelled.filter(bucket >= cut)
+
+
+def holdout_scores(stacked: DataFrame, labelled: DataFrame,
+                   fraction_fit: float = 0.5) -> tuple[DataFrame, list[tuple[str, float | None]]]:
+    """Held-out labelled rows scored by a blend fitted on the other rows.
+
+    Returns the held-out rows (``stars``, ``prediction`` and
+    ``in_sample_prediction``, the latter from a blend fitted on all
+    labelled rows, as the in-sample protocol does) and the held-out fit's
+    coefficients.
+    """
+    fit_rows, held_out = split_by_pair(labelled, fraction_fit)
+    coefficients = fit_blend(stacked, fit_rows)
+    in_sample = fit_blend(stacked, labelled)
+    rows = held_out.select(*PAIR, "stars").join(stacked, PAIR)
+    return rows.select(*PAIR, "stars",
+                       linear_prediction(coefficients).alias("prediction"),
+                       linear_prediction(in_sample).alias("in_sample_prediction")), coefficients

@@ -99,3 +99,18 @@ def clamped_rmse(scored: DataFrame, prediction: str = "prediction", label: str =
         F.sqrt(F.avg(_squared_error(p, y))).alias("rmse"),
         F.sqrt(F.avg(_squared_error(clamped, y))).alias("clamped_rmse"),
         F.count(F.when((p < low) | (p > high), 1)).alias("n_clamped"))
+
+
+def holdout_rmse(scored: DataFrame, n_fit: int, label: str = "stars") -> DataFrame:
+    """``n_fit, n_scored, rmse, in_sample_rmse`` over held-out rows.
+
+    ``rmse`` uses ``prediction`` (fitted without these rows) and
+    ``in_sample_rmse`` uses ``in_sample_prediction`` (fitted with them), so
+    their gap is the optimism of scoring a blend on its own fitting rows.
+    """
+    y = F.col(label)
+    return scored.agg(
+        F.lit(n_fit).cast("bigint").alias("n_fit"),
+        F.count(F.col("prediction")).alias("n_scored"),
+        F.sqrt(F.avg(_squared_error(F.col("prediction"), y))).alias("rmse"),
+        F.sqrt(F.avg(_squared_error(F.col("in_sample_prediction"), y))).alias("in_sample_rmse"))

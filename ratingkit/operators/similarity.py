@@ -7,6 +7,8 @@ Two building blocks:
   one with a semi-join. Work per pair is bounded by the smaller set, and
   every step is an equi-join or an aggregation, so a hot entity never
   needs its members gathered into one row or one task.
+* ``prefix_candidates`` finds every pair that can reach a Jaccard
+  threshold by indexing each set only by its rarest members.
 * ``co_member_pairs`` enumerates all pairs that share a member through a
   self-join on the member, then counts the shared members per pair. The
   output is inherently the number of co-rating pairs; the hot-key join is
@@ -15,7 +17,7 @@ Two building blocks:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingkit.functions.expressions import jaccard
@@ -92,27 +94,70 @@ def business_similarity(train: DataFrame) -> DataFrame:
                            "business_a", "business_b")
 
 
+def prefix_candidates(membership: DataFrame, entity: str, member: str, threshold: float,
+                      left: str, right: str, sub_buckets: int = 64) -> DataFrame:
+    """Pairs ``left < right`` that may reach Jaccard >= ``threshold`` (prefix filtering).
+
+    Put all members in one global order, rare members first. If J(A, B) >= t
+    then the first |A| - ceil(t |A|) + 1 members of A and the first
+    |B| - ceil(t |B|) + 1 members of B share a member, so indexing each set
+    by such a prefix finds every qualifying pair. A member that occurs in
+    many sets sorts late and is left out of most prefixes, so it no longer
+    pairs every set it belongs to.
+
+    The order key is (frequency class, hash bucket), frequency class being
+    floor(log2(frequency)). Each set's prefix is widened to whole key
+    buckets: per set, the members are counted per bucket (a map-side
+    aggregate with at most ~64 x 40 rows per set, however large the set),
+    a running sum over those counts finds the bucket holding the last
+    prefix member, and every member up to that bucket is indexed. A
+    superset of the prefix keeps the search exact; only the candidate
+    count grows by at most one bucket per set.
+
+    ``membership`` holds unique ``(entity, member)`` rows. Returns distinct
+    ``left, right, left_n, right_n`` pairs whose sizes also pass the length
+    filter min(n) >= t max(n).
+    """
+    freq = membership.groupBy(member).agg(F.count(F.lit(1)).alias("_freq"))
+    klass = F.floor(F.log2(F.col("_freq").cast("double"))).cast("int")
+    bucket = klass * sub_buckets + F.pmod(F.xxhash64(F.col(member)), F.lit(sub_buckets)).cast("int")
+    keyed = membership.join(freq, member).select(entity, member, bucket.alias("_bucket"))
+    sizes = member_stats(membership, entity)
+    need = sizes.select(entity, "n", (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9))
+                                      + 1).alias("_prefix"))
+    per_bucket = keyed.groupBy(entity, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    boundary = (per_bucket.join(need, entity)
+                .select(entity, "_bucket", "n", "_prefix", F.sum("_c").over(running).alias("_cum"))
+                .filter(F.col("_cum") >= F.col("_prefix"))
+                .groupBy(entity, "n").agg(F.min("_bucket").alias("_last")))
+    prefix = keyed.join(boundary, entity).filter(F.col("_bucket") <= F.col("_last")).select(
+        entity, member, "n")
+    a = prefix.select(F.col(entity).alias(left), F.col(member).alias("_m"),
+                      F.col("n").alias(f"{left}_n"))
+    b = prefix.select(F.col(entity).alias(right), F.col(member).alias("_m"),
+                      F.col("n").alias(f"{right}_n"))
+    na, nb = F.col(f"{left}_n"), F.col(f"{right}_n")
+    size_ok = F.least(na, nb).cast("double") >= F.lit(threshold) * F.greatest(na, nb).cast("double")
+    return (a.join(b, "_m").filter((F.col(left) < F.col(right)) & size_ok)
+            .select(left, right, f"{left}_n", f"{right}_n").distinct())
+
+
 def exact_similar_business_pairs(train: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All business pairs with rater Jaccard >= threshold, found exactly.
 
-    Pairs whose sizes alone rule out the threshold (min/max < threshold)
-    are dropped before counting, which cuts the pair set without changing
-    the answer.
+    Candidates come from ``prefix_candidates``; each is verified by counting
+    its shared raters with ``pair_overlap`` (work bounded by the smaller
+    set of the pair). ``threshold`` must be positive.
     """
+    if not 0.0 < threshold <= 1.0:
+        raise ValueError("threshold must be in (0, 1]")
     membership = train.select("business_id", "user_id")
-    sizes = member_stats(membership, "business_id")
-    a = membership.join(sizes, "business_id").select(
-        F.col("business_id").alias("business_a"), F.col("user_id").alias("_m"),
-        F.col("n").alias("_na"))
-    b = membership.join(sizes, "business_id").select(
-        F.col("business_id").alias("business_b"), F.col("user_id").alias("_m"),
-        F.col("n").alias("_nb"))
-    size_ok = (F.least("_na", "_nb").cast("double")
-               >= F.lit(threshold) * F.greatest("_na", "_nb").cast("double"))
-    shared = (a.join(b, "_m")
-              .filter((F.col("business_a") < F.col("business_b")) & size_ok)
-              .groupBy("business_a", "business_b", "_na", "_nb")
-              .agg(F.count(F.lit(1)).alias("shared")))
-    scored = shared.select("business_a", "business_b",
-                           jaccard(F.col("shared"), F.col("_na"), F.col("_nb")).alias("jaccard"))
+    candidates = prefix_candidates(membership, "business_id", "user_id", threshold,
+                                   "business_a", "business_b")
+    overlap = pair_overlap(candidates.select("business_a", "business_b"), "business_a",
+                           "business_b", membership, "business_id", "user_id")
+    scored = overlap.select("business_a", "business_b",
+                            jaccard(F.col("shared"), F.col("left_n"), F.col("right_n")).alias("jaccard"))
     return scored.filter(F.col("jaccard") >= threshold)

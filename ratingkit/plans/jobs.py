@@ -422,6 +422,18 @@ def clamped_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.clamped_rmse(_labelled_blend(spark, data_dir), "blend")
 
 
+def blend_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-sample blend error: fit on half of the labelled pairs, score the other half.
+
+    The in-sample figure of ``validation_rmse`` is reported beside it, over
+    the same held-out rows.
+    """
+    run = HybridRun.from_folder(spark, data_dir)
+    fit_rows, _ = ensemble.split_by_pair(run.labelled)
+    scored, _ = ensemble.holdout_scores(run.stacked, run.labelled)
+    return evaluation.holdout_rmse(scored, fit_rows.count())
+
+
 REPORTED_MODELS = ["global_mean", *ensemble.STACK_INPUTS, "blend"]
 
 

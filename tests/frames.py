@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference result, ignoring row order."""
+"""Compare a Spark result with an expected result, ignoring row order."""
 
 from __future__ import annotations
 
