@@ -15,7 +15,8 @@ with md5, and no user index is needed.
 
 Signatures are one aggregation of ``min`` values per business (combined
 map-side, so a popular business is no harder than any other); bands and
-buckets are projections and equi-joins.
+buckets are projections and equi-joins, and the pairs of a large bucket are
+spread over several tasks (``pairs_within_groups``).
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from ratingkit.functions.expressions import jaccard, md5_prefix_int
 from ratingkit.operators.pairs import PAIR
 from ratingkit.operators.similarity import member_stats, pair_overlap
+from ratingkit.operators.skew import pairs_within_groups
 
 PRIME = 2 ** 31 - 1
 NUM_HASHES = 40
@@ -78,11 +80,9 @@ def lsh_buckets(bands: DataFrame) -> DataFrame:
 def lsh_candidate_pairs(bands: DataFrame) -> DataFrame:
     """Distinct ``business_a < business_b`` that share at least one bucket."""
     members = lsh_buckets(bands).select("band", "band_key", "business_id")
-    a = members.select("band", "band_key", F.col("business_id").alias("business_a"))
-    b = members.select("band", "band_key", F.col("business_id").alias("business_b"))
-    return (a.join(b, ["band", "band_key"])
-            .filter(F.col("business_a") < F.col("business_b"))
-            .select("business_a", "business_b").distinct())
+    both = pairs_within_groups(members, ["band", "band_key"], "business_id",
+                               "business_a", "business_b")
+    return both.select("business_a", "business_b").distinct()
 
 
 def verify_pairs(candidates: DataFrame, train: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -11,8 +11,8 @@ Two building blocks:
   threshold by indexing each set only by its rarest members.
 * ``co_member_pairs`` enumerates all pairs that share a member through a
   self-join on the member, then counts the shared members per pair. The
-  output is inherently the number of co-rating pairs; the hot-key join is
-  left to adaptive skew-join splitting.
+  output is inherently the number of co-rating pairs; a member shared by
+  many entities is split over many tasks (``pairs_within_groups``).
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingkit.functions.expressions import jaccard
+from ratingkit.operators.skew import pairs_within_groups
 
 
 def member_stats(membership: DataFrame, entity: str, value: str | None = None) -> DataFrame:
@@ -71,10 +72,9 @@ def co_member_pairs(membership: DataFrame, entity: str, member: str,
     Returns ``left, right, shared, jaccard``.
     """
     sizes = member_stats(membership, entity)
-    a = membership.select(F.col(entity).alias(left), F.col(member).alias("_m"))
-    b = membership.select(F.col(entity).alias(right), F.col(member).alias("_m"))
-    shared = (a.join(b, "_m").filter(F.col(left) < F.col(right))
-              .groupBy(left, right).agg(F.count(F.lit(1)).alias("shared")))
+    both = pairs_within_groups(membership.select(F.col(member).alias("_m"), entity),
+                               ["_m"], entity, left, right)
+    shared = both.groupBy(left, right).agg(F.count(F.lit(1)).alias("shared"))
     with_sizes = (shared
                   .join(sizes.select(F.col(entity).alias(left), F.col("n").alias("_na")), left)
                   .join(sizes.select(F.col(entity).alias(right), F.col("n").alias("_nb")), right))
@@ -133,15 +133,11 @@ def prefix_candidates(membership: DataFrame, entity: str, member: str, threshold
                 .filter(F.col("_cum") >= F.col("_prefix"))
                 .groupBy(entity, "n").agg(F.min("_bucket").alias("_last")))
     prefix = keyed.join(boundary, entity).filter(F.col("_bucket") <= F.col("_last")).select(
-        entity, member, "n")
-    a = prefix.select(F.col(entity).alias(left), F.col(member).alias("_m"),
-                      F.col("n").alias(f"{left}_n"))
-    b = prefix.select(F.col(entity).alias(right), F.col(member).alias("_m"),
-                      F.col("n").alias(f"{right}_n"))
+        F.col(member).alias("_m"), entity, "n")
+    both = pairs_within_groups(prefix, ["_m"], entity, left, right, carry=["n"])
     na, nb = F.col(f"{left}_n"), F.col(f"{right}_n")
     size_ok = F.least(na, nb).cast("double") >= F.lit(threshold) * F.greatest(na, nb).cast("double")
-    return (a.join(b, "_m").filter((F.col(left) < F.col(right)) & size_ok)
-            .select(left, right, f"{left}_n", f"{right}_n").distinct())
+    return both.filter(size_ok).select(left, right, f"{left}_n", f"{right}_n").distinct()
 
 
 def exact_similar_business_pairs(train: DataFrame, threshold: float = 0.5) -> DataFrame:

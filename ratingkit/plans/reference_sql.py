@@ -217,6 +217,95 @@ LEFT JOIN train t ON t.user_id = r.user_id AND t.business_id = r.business_id
 LEFT JOIN means ON means.business_id = r.business_id"""
 
 
+# MinHash banding as the LSH jobs do it: H(s) = first 8 hex digits of md5(s),
+# P = 2^31 - 1, x = H(user_id) mod P, a_k = 1 + H('a' || k) mod (P - 1),
+# b_k = H('b' || k) mod P, h_k = (a_k x + b_k) mod P, k = 0..39, 20 bands of 2.
+MINHASH_CTE = """
+coef AS (
+  SELECT range AS k,
+         1 + ('0x' || substr(md5('a' || range), 1, 8))::BIGINT % 2147483646 AS a,
+         ('0x' || substr(md5('b' || range), 1, 8))::BIGINT % 2147483647 AS b
+  FROM range(40)),
+hashed AS (
+  SELECT business_id, ('0x' || substr(md5(user_id), 1, 8))::BIGINT % 2147483647 AS x FROM train),
+sig AS (
+  SELECT business_id, k, min((a * x + b) % 2147483647) AS h
+  FROM hashed, coef GROUP BY business_id, k),
+bands AS (
+  SELECT business_id, k // 2 AS band, list(h ORDER BY k) AS band_key FROM sig GROUP BY 1, 2),
+buckets AS (
+  SELECT band, band_key, count(*) AS bucket_size FROM bands GROUP BY 1, 2 HAVING count(*) > 1),
+members AS (SELECT b.* , k.bucket_size FROM bands b JOIN buckets k USING (band, band_key)),
+candidates AS (
+  SELECT DISTINCT m1.business_id AS business_a, m2.business_id AS business_b
+  FROM members m1 JOIN members m2
+    ON m1.band = m2.band AND m1.band_key = m2.band_key AND m1.business_id < m2.business_id),
+sizes AS (SELECT business_id, count(*) AS n FROM train GROUP BY business_id),
+verified AS (
+  SELECT c.business_a, c.business_b,
+         count(*)::DOUBLE / (sa.n + sb.n - count(*)) AS jaccard
+  FROM candidates c
+  JOIN train t1 ON t1.business_id = c.business_a
+  JOIN train t2 ON t2.business_id = c.business_b AND t2.user_id = t1.user_id
+  JOIN sizes sa ON sa.business_id = c.business_a
+  JOIN sizes sb ON sb.business_id = c.business_b
+  GROUP BY c.business_a, c.business_b, sa.n, sb.n
+  HAVING count(*)::DOUBLE / (sa.n + sb.n - count(*)) >= 0.5),
+symmetric AS (
+  SELECT business_a AS business_id, business_b AS partner_id, jaccard FROM verified
+  UNION ALL SELECT business_b, business_a, jaccard FROM verified)"""
+
+MINHASH_SIGNATURES_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
+SELECT business_id, list(h ORDER BY k) AS signature FROM sig GROUP BY business_id"""
+
+LSH_BANDS_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
+SELECT business_id, band::INTEGER AS band, band_key FROM bands"""
+
+LSH_BUCKETS_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
+SELECT band::INTEGER AS band, band_key, business_id, bucket_size FROM members"""
+
+LSH_CANDIDATE_PAIRS_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
+SELECT business_a, business_b FROM candidates"""
+
+LSH_SIMILAR_PAIRS_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
+SELECT business_a, business_b, jaccard FROM verified"""
+
+SYMMETRIC_BUSINESS_PAIRS_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
+SELECT business_id, partner_id, jaccard FROM symmetric"""
+
+LSH_RECALL_SQL = f"""WITH exact AS ({EXACT_SIMILAR_BUSINESS_PAIRS_SQL}),
+found AS ({LSH_SIMILAR_PAIRS_SQL})
+SELECT count(*) AS true_pairs, count(f.business_a) AS found_pairs,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(f.business_a)::DOUBLE / count(*) END AS recall
+FROM exact e LEFT JOIN found f USING (business_a, business_b)"""
+
+LSH_NEIGHBORS_CTE = """
+lsh_nb AS (
+  SELECT p.user_id, p.business_id, coalesce(s.partner_id, p.business_id) AS neighbor_id,
+         coalesce(s.jaccard, 1.0) AS similarity
+  FROM pairs p LEFT JOIN symmetric s ON s.business_id = p.business_id)"""
+
+LSH_BUSINESS_NEIGHBORS_SQL = f"""WITH {TRAIN_CTE}, {PAIRS_CTE}, {MINHASH_CTE}, {LSH_NEIGHBORS_CTE}
+SELECT user_id, business_id, neighbor_id, similarity FROM lsh_nb"""
+
+PREDICT_LSH_ITEM_CF_SQL = f"""WITH {TRAIN_CTE}, {PAIRS_CTE}, {MINHASH_CTE}, {LSH_NEIGHBORS_CTE},
+means AS (SELECT business_id, avg(stars) AS m FROM train GROUP BY business_id),
+agg AS (
+  SELECT n.user_id, n.business_id,
+         sum(n.similarity * (t.stars - nm.m)) AS num, sum(abs(n.similarity)) AS den
+  FROM lsh_nb n
+  JOIN train t ON t.user_id = n.user_id AND t.business_id = n.neighbor_id
+  JOIN means nm ON nm.business_id = n.neighbor_id
+  GROUP BY 1, 2)
+SELECT p.user_id, p.business_id,
+       CASE WHEN m.m IS NULL THEN 0.0
+            WHEN coalesce(a.den, 0) = 0 THEN m.m
+            ELSE m.m + a.num / a.den END AS prediction
+FROM pairs p
+LEFT JOIN means m ON m.business_id = p.business_id
+LEFT JOIN agg a ON a.user_id = p.user_id AND a.business_id = p.business_id"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name → reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -252,4 +341,13 @@ def reference_queries() -> dict[str, str]:
         "encode_ids": ENCODE_IDS_SQL,
         "decode_ids": DECODE_IDS_SQL,
         "streaming_baseline_scoring": STREAMING_BASELINE_SCORING_SQL,
+        "minhash_signatures": MINHASH_SIGNATURES_SQL,
+        "lsh_bands": LSH_BANDS_SQL,
+        "lsh_buckets": LSH_BUCKETS_SQL,
+        "lsh_candidate_pairs": LSH_CANDIDATE_PAIRS_SQL,
+        "lsh_similar_pairs": LSH_SIMILAR_PAIRS_SQL,
+        "symmetric_business_pairs": SYMMETRIC_BUSINESS_PAIRS_SQL,
+        "lsh_recall": LSH_RECALL_SQL,
+        "lsh_business_neighbors": LSH_BUSINESS_NEIGHBORS_SQL,
+        "predict_lsh_item_cf": PREDICT_LSH_ITEM_CF_SQL,
     }

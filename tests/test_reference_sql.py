@@ -10,9 +10,10 @@ from ratingkit.plans.reference_sql import reference_queries
 TABLES = ["reviews", "reviewers", "businesses", "review_requests"]
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(data_root, request):
+    """The sf0.01 tables, and a copy of them with extra nulls, copies and repeated keys."""
+    return str(data_root / request.param)
 
 
 @pytest.fixture(scope="module")
