@@ -251,7 +251,7 @@ verified AS (
   JOIN sizes sb ON sb.business_id = c.business_b
   GROUP BY c.business_a, c.business_b, sa.n, sb.n
   HAVING count(*)::DOUBLE / (sa.n + sb.n - count(*)) >= 0.5),
-symmetric AS (
+sym_pairs AS (
   SELECT business_a AS business_id, business_b AS partner_id, jaccard FROM verified
   UNION ALL SELECT business_b, business_a, jaccard FROM verified)"""
 
@@ -271,7 +271,7 @@ LSH_SIMILAR_PAIRS_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
 SELECT business_a, business_b, jaccard FROM verified"""
 
 SYMMETRIC_BUSINESS_PAIRS_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
-SELECT business_id, partner_id, jaccard FROM symmetric"""
+SELECT business_id, partner_id, jaccard FROM sym_pairs"""
 
 LSH_RECALL_SQL = f"""WITH exact AS ({EXACT_SIMILAR_BUSINESS_PAIRS_SQL}),
 found AS ({LSH_SIMILAR_PAIRS_SQL})
@@ -283,7 +283,7 @@ LSH_NEIGHBORS_CTE = """
 lsh_nb AS (
   SELECT p.user_id, p.business_id, coalesce(s.partner_id, p.business_id) AS neighbor_id,
          coalesce(s.jaccard, 1.0) AS similarity
-  FROM pairs p LEFT JOIN symmetric s ON s.business_id = p.business_id)"""
+  FROM pairs p LEFT JOIN sym_pairs s ON s.business_id = p.business_id)"""
 
 LSH_BUSINESS_NEIGHBORS_SQL = f"""WITH {TRAIN_CTE}, {PAIRS_CTE}, {MINHASH_CTE}, {LSH_NEIGHBORS_CTE}
 SELECT user_id, business_id, neighbor_id, similarity FROM lsh_nb"""
