@@ -130,7 +130,7 @@ class HybridRun:
 
 
 def write_predictions_csv(predictions: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``user_id,business_id,prediction`` sorted by both ids, replacing earlier output.
+    """Write ``user_id,business_id,prediction`` sorted by both ids into the new folder ``path``.
 
     Values are written with full precision (Spark writes doubles in their
     shortest round-trip form). The sort is a range-partitioned global sort,
@@ -142,7 +142,7 @@ def write_predictions_csv(predictions: DataFrame, path: str, single_file: bool =
         "user_id", "business_id")
     if single_file:
         ordered = ordered.coalesce(1)
-    (ordered.write.mode("overwrite")
+    (ordered.write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("quoteAll", False).option("emptyValue", '""')
      .csv(path))

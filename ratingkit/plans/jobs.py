@@ -30,7 +30,7 @@ from ratingkit.operators import (
 )
 from ratingkit.plans import upsert
 from ratingkit.plans.hybrid import HybridRun, read_predictions_csv, write_predictions_csv
-from ratingkit.session import materialize, output_folder, run_folder
+from ratingkit.session import mark_complete, materialize, new_version, output_folder, run_folder
 from ratingkit.sources import raw_lines as raw
 from ratingkit.sources import tables
 from ratingkit.streaming import feeds
@@ -39,7 +39,12 @@ PAIR = ["user_id", "business_id"]
 
 
 def _out(spark: SparkSession, name: str, output_dir: str | None) -> str:
-    return output_dir.rstrip("/") if output_dir else output_folder(spark, name)
+    """A new version folder under ``output_dir`` (default: the job's output folder).
+
+    A rerun writes a new version beside the earlier ones, which
+    ``ratingkit.session.current_version`` then returns; nothing is deleted.
+    """
+    return new_version(output_dir or output_folder(spark, name))
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +96,10 @@ def upsert_ratings_table(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def _parse_and_store(spark, parsed, quarantine, name, output_dir):
     root = _out(spark, name, output_dir)
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return materialize(parsed, f"{root}/rows")
+    quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    rows = materialize(parsed, f"{root}/rows")
+    mark_complete(spark, root)
+    return rows
 
 
 def load_training_ratings(spark: SparkSession, data_dir: str,

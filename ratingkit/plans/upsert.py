@@ -78,7 +78,7 @@ def merge_feed_by_day(reviews: DataFrame, root: str, max_days: int | None = None
     wins = incoming.join(current, PAIR, "left").filter(
         F.col("_stored").isNull() | (F.col("_order") > F.col("_stored")))
     run_id = uuid.uuid4().hex[:12]
-    wins.select(*RATING_COLUMNS, "day").write.mode("overwrite").parquet(
+    wins.select(*RATING_COLUMNS, "day").write.mode("errorifexists").parquet(
         f"{root}/changes/run={run_id}")
     record = spark.createDataFrame([(d,) for d in pending], "day DATE").withColumn(
         "merged_at", F.current_timestamp())

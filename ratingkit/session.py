@@ -8,6 +8,7 @@ so a table written there survives the loss of any executor.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -69,17 +70,59 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
-    """The stable folder where a job writes its named output by default."""
+    """The stable folder where a job keeps the versions of its named output by default."""
     return f"{work_root(spark)}/ratingkit-output/{name}"
 
 
+VERSION_PREFIX = "v-"
+
+
+def new_version(root: str) -> str:
+    """A new folder under ``root`` for one run's output.
+
+    Versions are named by UTC time (microseconds) and a random suffix, so a
+    later run sorts after an earlier one. Nothing is overwritten or
+    deleted: a rerun adds a version, and readers take the newest complete
+    one (``current_version``). Pruning old versions is left to the owner
+    of the folder.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest version folder under ``root`` whose write completed (holds _SUCCESS)."""
+    jvm = spark.sparkContext._jvm
+    root_path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root_path):
+        return None
+    names = sorted((status.getPath().getName() for status in fs.listStatus(root_path)
+                    if status.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith(VERSION_PREFIX) and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{root.rstrip('/')}/{name}"
+    return None
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Add an empty _SUCCESS file to ``folder`` once all of its parts are written."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker):
+        fs.create(marker, False).close()
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet to ``path`` and read it back.
+    """Write ``df`` as parquet to the new folder ``path`` and read it back.
 
     Used where a result feeds several later steps: it is computed once,
-    its lineage is cut, and the copy lives on shared storage.
+    its lineage is cut, and the copy lives on shared storage. The folder
+    must not exist yet; nothing is overwritten.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
