@@ -306,6 +306,199 @@ LEFT JOIN means m ON m.business_id = p.business_id
 LEFT JOIN agg a ON a.user_id = p.user_id AND a.business_id = p.business_id"""
 
 
+def _ols_ctes(name: str, fit: str, features: list[str], label: str) -> tuple[str, dict]:
+    """Least squares with intercept as a chain of one-row CTEs (modified Gram-Schmidt).
+
+    ``fit`` is a relation holding the features and the label. The chain
+    ends in CTE ``{name}_k{p}`` holding every constant. Returns the CTE text
+    and a dict with ``predict(alias)`` (a row-level prediction expression
+    over columns of ``alias``) and ``coefficients`` (expressions over the
+    last CTE, intercept first).
+    """
+    p = len(features)
+    means = ", ".join([f"avg({f}) AS m_{i}" for i, f in enumerate(features)] + [f"avg({label}) AS m_y"])
+    ctes = [f"{name}_k0 AS (SELECT {means} FROM {fit})"]
+
+    def z(j: int, row: str) -> str:
+        return residual(j, j, row)
+
+    def residual(k: int, j: int, row: str) -> str:
+        # x_k centred, minus its projections on z_0 .. z_{j-1}
+        base = f"({row}.{features[k]} - m_{k})"
+        for i in range(j):
+            base = f"({base} - c_{k}_{i} * {z(i, row)})"
+        return base
+
+    def y_residual(j: int, row: str) -> str:
+        base = f"({row}.{label} - m_y)"
+        for i in range(j):
+            base = f"({base} - g_{i} * {z(i, row)})"
+        return base
+
+    for j in range(p):
+        zj = z(j, "f")
+        cols = [f"sum({zj} * {residual(k, j, 'f')}) / sum({zj} * {zj}) AS c_{k}_{j}"
+                for k in range(j + 1, p)]
+        cols.append(f"sum({zj} * {y_residual(j, 'f')}) / sum({zj} * {zj}) AS g_{j}")
+        ctes.append(f"{name}_k{j + 1} AS (SELECT {name}_k{j}.*, {', '.join(cols)} "
+                    f"FROM {fit} f, {name}_k{j} GROUP BY ALL)")
+
+    def predict(row: str) -> str:
+        return " + ".join(["m_y"] + [f"g_{j} * {z(j, row)}" for j in range(p)])
+
+    # z_k = sum_i T[k][i] (x_i - m_i), so beta_i = sum_k g_k T[k][i].
+    t = [[None] * p for _ in range(p)]
+    for k in range(p):
+        for i in range(p):
+            if i > k:
+                t[k][i] = "0"
+            elif i == k:
+                t[k][i] = "1"
+            else:
+                t[k][i] = "(-(" + " + ".join(f"c_{k}_{j} * {t[j][i]}" for j in range(i, k)) + "))"
+    betas = ["(" + " + ".join(f"g_{k} * {t[k][i]}" for k in range(i, p)) + ")" for i in range(p)]
+    intercept = "(m_y - (" + " + ".join(f"{b} * m_{i}" for i, b in enumerate(betas)) + "))"
+    return ",\n".join(ctes), {"predict": predict, "coefficients": [intercept, *betas],
+                              "last": f"{name}_k{p}"}
+
+
+FEATURE_NAMES = ["user_review_count", "user_useful", "user_average_stars",
+                 "business_stars", "business_review_count"]
+BLEND_INPUTS = ["item_baseline", "user_cf", "item_cf", "feature_regression", "user_mean"]
+
+_FR_CTES, _FR = _ols_ctes("fr", "fr_fit", FEATURE_NAMES, "stars")
+_BL_CTES, _BL = _ols_ctes("bl", "bl_fit", BLEND_INPUTS, "stars")
+
+
+def _coefficient_rows(ols: dict, names: list[str]) -> str:
+    rows = ", ".join(f"('{n}', {c})" for n, c in zip(["intercept", *names], ols["coefficients"]))
+    return f"SELECT t.term, t.coefficient FROM {ols['last']}, (VALUES {rows}) AS t(term, coefficient)"
+
+
+def _hybrid_ctes(first_input_sql: str) -> str:
+    """The whole blend: stacked inputs, feature regression and blend fit, as CTEs."""
+    return f"""{TRAIN_CTE}, {PAIRS_CTE}, {LATEST_PROFILE_CTE},
+first_input AS ({first_input_sql}),
+ucf AS ({PREDICT_USER_CF_SQL}),
+icf AS ({PREDICT_ITEM_CF_SQL}),
+features AS (
+  SELECT x.user_id, x.business_id, pr.review_count AS user_review_count, pr.useful AS user_useful,
+         pr.average_stars AS user_average_stars, b.stars AS business_stars,
+         b.review_count AS business_review_count
+  FROM (SELECT user_id, business_id FROM train UNION SELECT user_id, business_id FROM pairs) x
+  LEFT JOIN profiles pr ON pr.user_id = x.user_id
+  LEFT JOIN businesses b ON b.business_id = x.business_id),
+fr_fit AS (
+  SELECT t.stars, f.* FROM train t JOIN features f USING (user_id, business_id)
+  WHERE f.user_review_count IS NOT NULL AND f.user_useful IS NOT NULL
+    AND f.user_average_stars IS NOT NULL AND f.business_stars IS NOT NULL
+    AND f.business_review_count IS NOT NULL),
+{_FR_CTES},
+fr AS (
+  SELECT p.user_id, p.business_id, {_FR["predict"]("f")} AS prediction
+  FROM pairs p JOIN features f USING (user_id, business_id), {_FR["last"]}),
+gm AS (SELECT avg(stars) AS m FROM train),
+um AS (SELECT user_id, avg(stars) AS m FROM train GROUP BY user_id),
+stacked AS (
+  SELECT p.user_id, p.business_id, fi.prediction AS item_baseline, u.prediction AS user_cf,
+         i.prediction AS item_cf, coalesce(fr.prediction, gm.m) AS feature_regression,
+         coalesce(um.m, 0.0) AS user_mean
+  FROM pairs p
+  JOIN first_input fi USING (user_id, business_id)
+  JOIN ucf u USING (user_id, business_id)
+  JOIN icf i USING (user_id, business_id)
+  JOIN fr USING (user_id, business_id)
+  LEFT JOIN um USING (user_id), gm),
+labelled AS (
+  SELECT user_id, business_id, stars FROM review_requests
+  WHERE holdout = 'validation' AND stars IS NOT NULL),
+bl_fit AS (SELECT l.stars, s.* EXCLUDE (user_id, business_id)
+           FROM labelled l JOIN stacked s USING (user_id, business_id)),
+{_BL_CTES},
+blended AS (
+  SELECT f.user_id, f.business_id, {_BL["predict"]("f")} AS prediction FROM stacked f, {_BL["last"]}),
+scored AS (
+  SELECT l.stars, s.*, b.prediction AS blend, gm.m AS global_mean,
+         CASE WHEN s.user_id IN (SELECT user_id FROM train) AND s.business_id IN
+                   (SELECT business_id FROM train) THEN 'warm'
+              WHEN s.business_id IN (SELECT business_id FROM train) THEN 'cold_user'
+              WHEN s.user_id IN (SELECT user_id FROM train) THEN 'cold_business'
+              ELSE 'cold_both' END AS segment
+  FROM labelled l JOIN stacked s USING (user_id, business_id)
+  JOIN blended b USING (user_id, business_id), gm)"""
+
+
+HYBRID_CTES = _hybrid_ctes(PREDICT_ITEM_BASELINE_SQL)
+HYBRID_LSH_CTES = _hybrid_ctes(PREDICT_LSH_ITEM_CF_SQL)
+
+FIT_FEATURE_REGRESSION_SQL = f"""WITH {HYBRID_CTES}
+{_coefficient_rows(_FR, FEATURE_NAMES)}"""
+
+PREDICT_FEATURE_REGRESSION_SQL = f"""WITH {HYBRID_CTES}
+SELECT user_id, business_id, prediction FROM fr"""
+
+STACK_PREDICTIONS_SQL = f"""WITH {HYBRID_CTES}
+SELECT * FROM stacked"""
+
+FIT_BLEND_SQL = f"""WITH {HYBRID_CTES}
+{_coefficient_rows(_BL, BLEND_INPUTS)}"""
+
+PREDICT_BLEND_SQL = f"""WITH {HYBRID_CTES}
+SELECT user_id, business_id, prediction FROM blended"""
+
+HYBRID_LSH_PREDICTIONS_SQL = f"""WITH {HYBRID_LSH_CTES}
+SELECT user_id, business_id, prediction FROM blended"""
+
+CLAMP_PREDICTIONS_SQL = f"""WITH {HYBRID_CTES}
+SELECT user_id, business_id,
+       CASE WHEN prediction IS NULL OR isnan(prediction) THEN NULL
+            ELSE least(greatest(prediction, 1.0), 5.0) END AS prediction
+FROM blended"""
+
+VALIDATION_RMSE_SQL = f"""WITH {HYBRID_CTES}
+SELECT count(blend) AS n_scored, count(*) - count(blend) AS n_unscored,
+       sqrt(avg((blend - stars) ^ 2)) AS rmse
+FROM scored"""
+
+# The five absolute-error bins of the error histogram, as reported.
+ERROR_BINS_CTE = """
+bins AS (SELECT * FROM (VALUES (0, '>=0 and <1'), (1, '>=1 and <2'), (2, '>=2 and <3'),
+                               (3, '>=3 and <4'), (4, '>=4')) AS t(idx, bin))"""
+
+ERROR_DISTRIBUTION_SQL = f"""WITH {HYBRID_CTES}, {ERROR_BINS_CTE}
+SELECT bins.bin, count(s.stars) AS n
+FROM bins LEFT JOIN scored s ON least(floor(abs(s.blend - s.stars)), 4) = bins.idx
+GROUP BY bins.bin"""
+
+_MODELS = ["global_mean", *BLEND_INPUTS, "blend"]
+_LONG = " UNION ALL ".join(f"SELECT '{m}' AS model, {m} AS prediction, stars FROM scored"
+                           for m in _MODELS)
+
+MODEL_RMSE_COMPARISON_SQL = f"""WITH {HYBRID_CTES}, long AS ({_LONG})
+SELECT model, count(prediction) AS n_scored, sqrt(avg((prediction - stars) ^ 2)) AS rmse
+FROM long GROUP BY model"""
+
+ERROR_DISTRIBUTION_BY_MODEL_SQL = f"""WITH {HYBRID_CTES}, {ERROR_BINS_CTE}, long AS ({_LONG}),
+models AS (SELECT DISTINCT model FROM long)
+SELECT m.model, bins.bin, count(l.stars) AS n
+FROM models m CROSS JOIN bins
+LEFT JOIN long l ON l.model = m.model AND least(floor(abs(l.prediction - l.stars)), 4) = bins.idx
+GROUP BY m.model, bins.bin"""
+
+RMSE_BY_COLD_START_SEGMENT_SQL = f"""WITH {HYBRID_CTES},
+segments AS (SELECT * FROM (VALUES ('warm'), ('cold_user'), ('cold_business'), ('cold_both'))
+             AS t(segment))
+SELECT g.segment, count(s.blend) AS n_scored, sqrt(avg((s.blend - s.stars) ^ 2)) AS rmse
+FROM segments g LEFT JOIN scored s ON s.segment = g.segment
+GROUP BY g.segment"""
+
+CLAMPED_VALIDATION_RMSE_SQL = f"""WITH {HYBRID_CTES}
+SELECT count(blend) AS n_scored, sqrt(avg((blend - stars) ^ 2)) AS rmse,
+       sqrt(avg((least(greatest(blend, 1.0), 5.0) - stars) ^ 2)) AS clamped_rmse,
+       count(*) FILTER (WHERE blend < 1 OR blend > 5) AS n_clamped
+FROM scored"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name → reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -350,4 +543,19 @@ def reference_queries() -> dict[str, str]:
         "lsh_recall": LSH_RECALL_SQL,
         "lsh_business_neighbors": LSH_BUSINESS_NEIGHBORS_SQL,
         "predict_lsh_item_cf": PREDICT_LSH_ITEM_CF_SQL,
+        "fit_feature_regression": FIT_FEATURE_REGRESSION_SQL,
+        "predict_feature_regression": PREDICT_FEATURE_REGRESSION_SQL,
+        "stack_predictions": STACK_PREDICTIONS_SQL,
+        "fit_blend": FIT_BLEND_SQL,
+        "predict_blend": PREDICT_BLEND_SQL,
+        "hybrid_rating_predictions": PREDICT_BLEND_SQL,
+        "write_predictions_csv": PREDICT_BLEND_SQL,
+        "hybrid_lsh_predictions": HYBRID_LSH_PREDICTIONS_SQL,
+        "clamp_predictions": CLAMP_PREDICTIONS_SQL,
+        "validation_rmse": VALIDATION_RMSE_SQL,
+        "error_distribution": ERROR_DISTRIBUTION_SQL,
+        "model_rmse_comparison": MODEL_RMSE_COMPARISON_SQL,
+        "error_distribution_by_model": ERROR_DISTRIBUTION_BY_MODEL_SQL,
+        "rmse_by_cold_start_segment": RMSE_BY_COLD_START_SEGMENT_SQL,
+        "clamped_validation_rmse": CLAMPED_VALIDATION_RMSE_SQL,
     }
