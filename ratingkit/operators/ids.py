@@ -69,3 +69,17 @@ def decode_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
                .join(_axis(dictionary, "business", "business_id", "business_idx"), "business_idx"))
     rest = [c for c in rows.columns if c not in ("user_idx", "business_idx")]
     return decoded.select(*PAIR, *[c for c in rest if c not in PAIR])
+
+
+def surrogate_keys(ids: DataFrame, column: str, path: str) -> DataFrame:
+    """Distinct values of ``column`` with a unique BIGINT ``key``, written once to ``path``.
+
+    Unlike ``dense_index`` the keys are not consecutive, so no range
+    partitioning or offsets are needed: one aggregation and one write. The
+    keys come from ``monotonically_increasing_id``, which depends on the
+    partitioning, so the table is written to shared storage and read back:
+    every later step (and every retried task) sees the same keys.
+    """
+    distinct = ids.select(column).filter(F.col(column).isNotNull()).distinct()
+    return materialize(distinct.select(column, F.monotonically_increasing_id().alias("key")), path)
+

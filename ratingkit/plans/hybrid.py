@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.operators import cf, ensemble, lsh, ratings, regression, stats
+from ratingkit.operators import cf, ensemble, ids, lsh, ratings, regression, stats
 from ratingkit.operators.pairs import distinct_pairs, labelled_requests
 from ratingkit.session import materialize, run_folder
 from ratingkit.sources import tables
@@ -41,13 +41,15 @@ class HybridRun:
     requests: DataFrame
     folder: str
     use_lsh: bool = False
+    compact_ids: bool = True
     _cache: dict = field(default_factory=dict)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, use_lsh: bool = False) -> "HybridRun":
+    def from_folder(cls, spark: SparkSession, data_dir: str, use_lsh: bool = False,
+                    compact_ids: bool = True) -> "HybridRun":
         return cls(spark, tables.reviews(spark, data_dir), tables.reviewers(spark, data_dir),
                    tables.businesses(spark, data_dir), tables.review_requests(spark, data_dir),
-                   run_folder(spark, "hybrid"), use_lsh)
+                   run_folder(spark, "hybrid"), use_lsh, compact_ids)
 
     def _once(self, key, build):
         if key not in self._cache:
@@ -89,18 +91,77 @@ class HybridRun:
             lsh.symmetric_business_pairs(lsh.lsh_similar_pairs(self.train)),
             f"{self.folder}/lsh_pairs"))
 
+    @property
+    def keys(self) -> tuple[DataFrame, DataFrame]:
+        """BIGINT surrogate keys of the users and businesses of training and requests."""
+        def build():
+            users = self.train.select("user_id").unionByName(self.pairs.select("user_id"))
+            items = self.train.select("business_id").unionByName(self.pairs.select("business_id"))
+            return (ids.surrogate_keys(users, "user_id", f"{self.folder}/user_keys"),
+                    ids.surrogate_keys(items, "business_id", f"{self.folder}/business_keys"))
+        return self._once("keys", build)
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``user_id`` and ``business_id`` replaced by their keys."""
+        user_keys, item_keys = self.keys
+        return (rows.join(user_keys.withColumnRenamed("key", "_user_key"), "user_id")
+                .join(item_keys.withColumnRenamed("key", "_business_key"), "business_id")
+                .drop("user_id", "business_id")
+                .withColumnRenamed("_user_key", "user_id")
+                .withColumnRenamed("_business_key", "business_id"))
+
+    def _encode_partners(self, partners: DataFrame) -> DataFrame:
+        _, item_keys = self.keys
+        own = item_keys.select("business_id", F.col("key").alias("_own"))
+        other = item_keys.select(F.col("business_id").alias("partner_id"), F.col("key").alias("_other"))
+        return partners.join(own, "business_id").join(other, "partner_id").select(
+            F.col("_own").alias("business_id"), F.col("_other").alias("partner_id"), "jaccard")
+
+    @property
+    def keyed_train(self) -> DataFrame:
+        return self._once("keyed_train", lambda: materialize(
+            self._encode(self.train.select("user_id", "business_id", "stars")),
+            f"{self.folder}/keyed_train"))
+
+    @property
+    def keyed_pairs(self) -> DataFrame:
+        """The pairs with both their keys (``user_id``, ``business_id``) and string ids."""
+        def build():
+            named = self.pairs.select("user_id", "business_id",
+                                      F.col("user_id").alias("_user"),
+                                      F.col("business_id").alias("_business"))
+            return materialize(self._encode(named), f"{self.folder}/keyed_pairs")
+        return self._once("keyed_pairs", build)
+
+    def _decode(self, predictions: DataFrame) -> DataFrame:
+        return predictions.join(self.keyed_pairs, ["user_id", "business_id"]).select(
+            F.col("_user").alias("user_id"), F.col("_business").alias("business_id"), "prediction")
+
     def base_predictions(self) -> dict[str, DataFrame]:
-        pairs, train = self.pairs, self.train
+        """The four base predictions per pair.
+
+        With ``compact_ids`` the neighbourhood predictors run on BIGINT keys
+        (their joins and aggregations move 8-byte keys instead of 22-byte
+        strings) and are turned back into string ids on the pairs alone.
+        """
+        if self.compact_ids:
+            pairs = self.keyed_pairs.select("user_id", "business_id")
+            train, restore = self.keyed_train, self._decode
+        else:
+            pairs, train, restore = self.pairs, self.train, (lambda df: df)
         if self.use_lsh:
-            first = lsh.predict_lsh_item_cf(pairs, train, self.symmetric_pairs)
+            partners = self.symmetric_pairs
+            if self.compact_ids:
+                partners = self._encode_partners(partners)
+            first = lsh.predict_lsh_item_cf(pairs, train, partners)
         else:
             first = cf.predict_item_baseline(pairs, train)
         return {
-            "item_baseline": first,
-            "user_cf": cf.predict_user_cf(pairs, train),
-            "item_cf": cf.predict_item_cf(pairs, train),
+            "item_baseline": restore(first),
+            "user_cf": restore(cf.predict_user_cf(pairs, train)),
+            "item_cf": restore(cf.predict_item_cf(pairs, train)),
             "feature_regression": regression.predict_feature_regression(
-                pairs, self.reviewer_profiles, self.businesses, self.regression_coefficients),
+                self.pairs, self.reviewer_profiles, self.businesses, self.regression_coefficients),
         }
 
     @property

@@ -28,8 +28,8 @@ from ratingkit.operators import (
     similarity,
     stats,
 )
-from ratingkit.plans import upsert
-from ratingkit.plans.hybrid import HybridRun, read_predictions_csv, write_predictions_csv
+from ratingkit.plans import hybrid, upsert
+from ratingkit.plans.hybrid import HybridRun, read_predictions_csv
 from ratingkit.session import mark_complete, materialize, new_version, output_folder, run_folder
 from ratingkit.sources import raw_lines as raw
 from ratingkit.sources import tables
@@ -386,7 +386,7 @@ def _hybrid_to_csv(spark: SparkSession, data_dir: str, use_lsh: bool, name: str,
                    output_dir: str | None) -> DataFrame:
     path = _out(spark, name, output_dir)
     run = HybridRun.from_folder(spark, data_dir, use_lsh=use_lsh)
-    write_predictions_csv(run.predictions, path)
+    hybrid.write_predictions_csv(run.predictions, path)
     return read_predictions_csv(spark, path)
 
 
@@ -402,7 +402,7 @@ def hybrid_lsh_predictions(spark: SparkSession, data_dir: str,
     return _hybrid_to_csv(spark, data_dir, True, "hybrid_lsh_predictions", output_dir)
 
 
-def write_predictions_csv_job(spark: SparkSession, data_dir: str,
+def write_predictions_csv(spark: SparkSession, data_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """Blended predictions written as the headed, sorted CSV, returned as read back."""
     return _hybrid_to_csv(spark, data_dir, False, "predictions_csv", output_dir)

@@ -25,7 +25,7 @@ def test_parsed_exports_are_marked_complete(spark, data_root, scratch):
 
 
 def test_prediction_csv_is_headed_and_sorted(spark, data_root, scratch):
-    result = jobs.write_predictions_csv_job(spark, str(data_root / "sf0.001"), output_dir=scratch)
+    result = jobs.write_predictions_csv(spark, str(data_root / "sf0.001"), output_dir=scratch)
     version = current_version(spark, scratch)
     parts = sorted(p for p in os.listdir(version) if p.startswith("part-"))
     lines = []
