@@ -11,6 +11,8 @@ bounded by the partition count) supplies the offsets.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,3 +85,58 @@ def surrogate_keys(ids: DataFrame, column: str, path: str) -> DataFrame:
     distinct = ids.select(column).filter(F.col(column).isNotNull()).distinct()
     return materialize(distinct.select(column, F.monotonically_increasing_id().alias("key")), path)
 
+
+
+@dataclass
+class KeyedRatings:
+    """Ratings and pairs with BIGINT keys in place of the string ids.
+
+    Neighbourhood joins and aggregations then move 8-byte keys instead of
+    22-byte strings. ``pairs`` keeps the string ids beside the keys (as
+    ``_user`` and ``_business``), so results keyed by pair are turned back
+    into string ids with one join on the pairs alone.
+    """
+
+    user_keys: DataFrame
+    business_keys: DataFrame
+    train: DataFrame
+    pairs: DataFrame
+
+    @classmethod
+    def build(cls, train: DataFrame, pairs: DataFrame, folder: str) -> "KeyedRatings":
+        """Key the users and businesses of ``train`` and ``pairs``; tables go under ``folder``."""
+        users = train.select("user_id").unionByName(pairs.select("user_id"))
+        items = train.select("business_id").unionByName(pairs.select("business_id"))
+        user_keys = surrogate_keys(users, "user_id", f"{folder}/user_keys")
+        business_keys = surrogate_keys(items, "business_id", f"{folder}/business_keys")
+        keyed = cls(user_keys, business_keys, train, pairs)
+        keyed.train = materialize(keyed.encode(train.select(*PAIR, "stars")),
+                                  f"{folder}/keyed_train")
+        named = pairs.select(*PAIR, F.col("user_id").alias("_user"),
+                             F.col("business_id").alias("_business"))
+        keyed.pairs = materialize(keyed.encode(named), f"{folder}/keyed_pairs")
+        return keyed
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``user_id`` and ``business_id`` replaced by their keys."""
+        return (rows.join(self.user_keys.withColumnRenamed("key", "_user_key"), "user_id")
+                .join(self.business_keys.withColumnRenamed("key", "_business_key"), "business_id")
+                .drop("user_id", "business_id")
+                .withColumnRenamed("_user_key", "user_id")
+                .withColumnRenamed("_business_key", "business_id"))
+
+    def encode_partners(self, partners: DataFrame) -> DataFrame:
+        """``business_id, partner_id, jaccard`` with both businesses keyed."""
+        own = self.business_keys.select("business_id", F.col("key").alias("_own"))
+        other = self.business_keys.select(F.col("business_id").alias("partner_id"),
+                                          F.col("key").alias("_other"))
+        return partners.join(own, "business_id").join(other, "partner_id").select(
+            F.col("_own").alias("business_id"), F.col("_other").alias("partner_id"), "jaccard")
+
+    def key_pairs(self) -> DataFrame:
+        return self.pairs.select(*PAIR)
+
+    def restore(self, predictions: DataFrame) -> DataFrame:
+        """Keyed ``user_id, business_id, prediction`` rows back to string ids."""
+        return predictions.join(self.pairs, PAIR).select(
+            F.col("_user").alias("user_id"), F.col("_business").alias("business_id"), "prediction")

@@ -79,9 +79,9 @@ def lsh_buckets(bands: DataFrame) -> DataFrame:
 
 def lsh_candidate_pairs(bands: DataFrame) -> DataFrame:
     """Distinct ``business_a < business_b`` that share at least one bucket."""
-    members = lsh_buckets(bands).select("band", "band_key", "business_id")
+    members = lsh_buckets(bands).select("band", "band_key", "business_id", "bucket_size")
     both = pairs_within_groups(members, ["band", "band_key"], "business_id",
-                               "business_a", "business_b")
+                               "business_a", "business_b", group_size="bucket_size")
     return both.select("business_a", "business_b").distinct()
 
 

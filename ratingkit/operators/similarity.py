@@ -121,7 +121,7 @@ def prefix_candidates(membership: DataFrame, entity: str, member: str, threshold
     freq = membership.groupBy(member).agg(F.count(F.lit(1)).alias("_freq"))
     klass = F.floor(F.log2(F.col("_freq").cast("double"))).cast("int")
     bucket = klass * sub_buckets + F.pmod(F.xxhash64(F.col(member)), F.lit(sub_buckets)).cast("int")
-    keyed = membership.join(freq, member).select(entity, member, bucket.alias("_bucket"))
+    keyed = membership.join(freq, member).select(entity, member, "_freq", bucket.alias("_bucket"))
     sizes = member_stats(membership, entity)
     need = sizes.select(entity, "n", (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9))
                                       + 1).alias("_prefix"))
@@ -133,8 +133,9 @@ def prefix_candidates(membership: DataFrame, entity: str, member: str, threshold
                 .filter(F.col("_cum") >= F.col("_prefix"))
                 .groupBy(entity, "n").agg(F.min("_bucket").alias("_last")))
     prefix = keyed.join(boundary, entity).filter(F.col("_bucket") <= F.col("_last")).select(
-        F.col(member).alias("_m"), entity, "n")
-    both = pairs_within_groups(prefix, ["_m"], entity, left, right, carry=["n"])
+        F.col(member).alias("_m"), entity, "n", "_freq")
+    # A member's frequency bounds the number of prefixes it is in, so it sizes the salting.
+    both = pairs_within_groups(prefix, ["_m"], entity, left, right, carry=["n"], group_size="_freq")
     na, nb = F.col(f"{left}_n"), F.col(f"{right}_n")
     size_ok = F.least(na, nb).cast("double") >= F.lit(threshold) * F.greatest(na, nb).cast("double")
     return both.filter(size_ok).select(left, right, f"{left}_n", f"{right}_n").distinct()

@@ -28,19 +28,24 @@ MAX_SALTS = 512
 
 
 def pairs_within_groups(rows: DataFrame, group: Sequence[str], item: str, left: str, right: str,
-                        carry: Sequence[str] = (), rows_per_salt: int = ROWS_PER_SALT,
-                        max_salts: int = MAX_SALTS) -> DataFrame:
+                        carry: Sequence[str] = (), group_size: str | None = None,
+                        rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALTS) -> DataFrame:
     """One row per group and pair of its items with ``left < right``.
 
-    ``rows`` holds unique ``(group..., item)`` rows. Returns the group
-    columns, ``left``, ``right`` and each ``carry`` column twice, named
-    ``{left}_{c}`` and ``{right}_{c}``.
+    ``rows`` holds unique ``(group..., item)`` rows. When the rows already
+    carry their group's row count in column ``group_size`` it is used as
+    is; otherwise it is counted (one aggregation and one join). Returns the
+    group columns, ``left``, ``right`` and each ``carry`` column twice,
+    named ``{left}_{c}`` and ``{right}_{c}``.
     """
     group = list(group)
-    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_group_n"))
+    if group_size is None:
+        sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_group_n"))
+        rows = rows.join(sizes, group)
+        group_size = "_group_n"
     salts = F.least(F.lit(max_salts),
-                    F.greatest(F.lit(1), F.ceil(F.col("_group_n") / F.lit(rows_per_salt))))
-    sized = rows.join(sizes.select(*group, salts.cast("int").alias("_salts")), group)
+                    F.greatest(F.lit(1), F.ceil(F.col(group_size) / F.lit(rows_per_salt))))
+    sized = rows.withColumn("_salts", salts.cast("int"))
     a = sized.select(*group, F.col(item).alias(left),
                      *[F.col(c).alias(f"{left}_{c}") for c in carry],
                      F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int").alias("_salt"))

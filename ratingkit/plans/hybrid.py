@@ -92,50 +92,9 @@ class HybridRun:
             f"{self.folder}/lsh_pairs"))
 
     @property
-    def keys(self) -> tuple[DataFrame, DataFrame]:
-        """BIGINT surrogate keys of the users and businesses of training and requests."""
-        def build():
-            users = self.train.select("user_id").unionByName(self.pairs.select("user_id"))
-            items = self.train.select("business_id").unionByName(self.pairs.select("business_id"))
-            return (ids.surrogate_keys(users, "user_id", f"{self.folder}/user_keys"),
-                    ids.surrogate_keys(items, "business_id", f"{self.folder}/business_keys"))
-        return self._once("keys", build)
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``user_id`` and ``business_id`` replaced by their keys."""
-        user_keys, item_keys = self.keys
-        return (rows.join(user_keys.withColumnRenamed("key", "_user_key"), "user_id")
-                .join(item_keys.withColumnRenamed("key", "_business_key"), "business_id")
-                .drop("user_id", "business_id")
-                .withColumnRenamed("_user_key", "user_id")
-                .withColumnRenamed("_business_key", "business_id"))
-
-    def _encode_partners(self, partners: DataFrame) -> DataFrame:
-        _, item_keys = self.keys
-        own = item_keys.select("business_id", F.col("key").alias("_own"))
-        other = item_keys.select(F.col("business_id").alias("partner_id"), F.col("key").alias("_other"))
-        return partners.join(own, "business_id").join(other, "partner_id").select(
-            F.col("_own").alias("business_id"), F.col("_other").alias("partner_id"), "jaccard")
-
-    @property
-    def keyed_train(self) -> DataFrame:
-        return self._once("keyed_train", lambda: materialize(
-            self._encode(self.train.select("user_id", "business_id", "stars")),
-            f"{self.folder}/keyed_train"))
-
-    @property
-    def keyed_pairs(self) -> DataFrame:
-        """The pairs with both their keys (``user_id``, ``business_id``) and string ids."""
-        def build():
-            named = self.pairs.select("user_id", "business_id",
-                                      F.col("user_id").alias("_user"),
-                                      F.col("business_id").alias("_business"))
-            return materialize(self._encode(named), f"{self.folder}/keyed_pairs")
-        return self._once("keyed_pairs", build)
-
-    def _decode(self, predictions: DataFrame) -> DataFrame:
-        return predictions.join(self.keyed_pairs, ["user_id", "business_id"]).select(
-            F.col("_user").alias("user_id"), F.col("_business").alias("business_id"), "prediction")
+    def keyed(self) -> ids.KeyedRatings:
+        return self._once("keyed", lambda: ids.KeyedRatings.build(
+            self.train, self.pairs, f"{self.folder}/keyed"))
 
     def base_predictions(self) -> dict[str, DataFrame]:
         """The four base predictions per pair.
@@ -145,14 +104,14 @@ class HybridRun:
         strings) and are turned back into string ids on the pairs alone.
         """
         if self.compact_ids:
-            pairs = self.keyed_pairs.select("user_id", "business_id")
-            train, restore = self.keyed_train, self._decode
+            keyed = self.keyed
+            pairs, train, restore = keyed.key_pairs(), keyed.train, keyed.restore
         else:
             pairs, train, restore = self.pairs, self.train, (lambda df: df)
         if self.use_lsh:
             partners = self.symmetric_pairs
             if self.compact_ids:
-                partners = self._encode_partners(partners)
+                partners = self.keyed.encode_partners(partners)
             first = lsh.predict_lsh_item_cf(pairs, train, partners)
         else:
             first = cf.predict_item_baseline(pairs, train)

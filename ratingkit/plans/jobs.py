@@ -257,24 +257,31 @@ def lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- predictors
 
+def _keyed(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, ids.KeyedRatings]:
+    """The training ratings, and the ratings and pairs with BIGINT keys for the CF joins."""
+    train = _materialized_train(spark, data_dir, name)
+    keyed = ids.KeyedRatings.build(train, _pairs(spark, data_dir), f"{run_folder(spark, name)}/keyed")
+    return train, keyed
+
+
 def predict_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _materialized_train(spark, data_dir, "predict_user_cf")
-    return cf.predict_user_cf(_pairs(spark, data_dir), train)
+    _, keyed = _keyed(spark, data_dir, "predict_user_cf")
+    return keyed.restore(cf.predict_user_cf(keyed.key_pairs(), keyed.train))
 
 
 def predict_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _materialized_train(spark, data_dir, "predict_item_cf")
-    return cf.predict_item_cf(_pairs(spark, data_dir), train)
+    _, keyed = _keyed(spark, data_dir, "predict_item_cf")
+    return keyed.restore(cf.predict_item_cf(keyed.key_pairs(), keyed.train))
 
 
 def predict_user_cf_loo(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _materialized_train(spark, data_dir, "predict_user_cf_loo")
-    return cf.predict_user_cf(_pairs(spark, data_dir), train, leave_one_out=True)
+    _, keyed = _keyed(spark, data_dir, "predict_user_cf_loo")
+    return keyed.restore(cf.predict_user_cf(keyed.key_pairs(), keyed.train, leave_one_out=True))
 
 
 def predict_item_cf_loo(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _materialized_train(spark, data_dir, "predict_item_cf_loo")
-    return cf.predict_item_cf(_pairs(spark, data_dir), train, leave_one_out=True)
+    _, keyed = _keyed(spark, data_dir, "predict_item_cf_loo")
+    return keyed.restore(cf.predict_item_cf(keyed.key_pairs(), keyed.train, leave_one_out=True))
 
 
 def predict_item_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,9 +289,11 @@ def predict_item_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_lsh_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _materialized_train(spark, data_dir, "predict_lsh_item_cf")
+    """Item CF over the verified MinHash partners (found on the string ids, as ``lsh_similar_pairs``)."""
+    train, keyed = _keyed(spark, data_dir, "predict_lsh_item_cf")
     symmetric = lsh.symmetric_business_pairs(lsh.lsh_similar_pairs(train))
-    return lsh.predict_lsh_item_cf(_pairs(spark, data_dir), train, symmetric)
+    return keyed.restore(lsh.predict_lsh_item_cf(keyed.key_pairs(), keyed.train,
+                                                 keyed.encode_partners(symmetric)))
 
 
 # ---------------------------------------------------------------- factorisation
