@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingkit.functions.expressions import md5_prefix_int
 from ratingkit.operators.pairs import PAIR
 from ratingkit.operators.regression import linear_prediction, ols_fit
 
@@ -67,9 +68,11 @@ def split_by_pair(labelled: DataFrame, fraction_fit: float = 0.5) -> tuple[DataF
     """Split labelled rows into (fit, held out) by a hash of the pair.
 
     All requests of one pair land on the same side, so a pair asked twice
-    never informs the weights that score it.
+    never informs the weights that score it. The hash is the first 8 hex
+    digits of md5(user_id || '|' || business_id), so any SQL engine with
+    md5 reproduces the split.
     """
-    bucket = F.pmod(F.xxhash64(*PAIR), F.lit(1000))
+    bucket = F.pmod(md5_prefix_int(F.concat_ws("|", *PAIR)), F.lit(1000))
     cut = int(round(fraction_fit * 1000))
     return labelled.filter(bucket < cut), labelled.filter(bucket >= cut)
 

@@ -310,13 +310,19 @@ def _ols_ctes(name: str, fit: str, features: list[str], label: str) -> tuple[str
     """Least squares with intercept as a chain of one-row CTEs (modified Gram-Schmidt).
 
     ``fit`` is a relation holding the features and the label. The chain
-    ends in CTE ``{name}_k{p}`` holding every constant. Returns the CTE text
-    and a dict with ``predict(alias)`` (a row-level prediction expression
-    over columns of ``alias``) and ``coefficients`` (expressions over the
-    last CTE, intercept first).
+    ends in CTE ``{name}_k{p}`` holding every constant, each named with the
+    prefix ``{name}_``. Returns the CTE text and a dict with
+    ``predict(alias)`` (a row-level prediction expression over columns of
+    ``alias``), ``coefficients`` (expressions over the last CTE, intercept
+    first) and ``last`` (the name of the last CTE).
     """
     p = len(features)
-    means = ", ".join([f"avg({f}) AS m_{i}" for i, f in enumerate(features)] + [f"avg({label}) AS m_y"])
+
+    def c(const: str) -> str:
+        return f"{name}_{const}"
+
+    means = ", ".join([f"avg({f}) AS {c(f'm_{i}')}" for i, f in enumerate(features)]
+                      + [f"avg({label}) AS {c('m_y')}"])
     ctes = [f"{name}_k0 AS (SELECT {means} FROM {fit})"]
 
     def z(j: int, row: str) -> str:
@@ -324,27 +330,27 @@ def _ols_ctes(name: str, fit: str, features: list[str], label: str) -> tuple[str
 
     def residual(k: int, j: int, row: str) -> str:
         # x_k centred, minus its projections on z_0 .. z_{j-1}
-        base = f"({row}.{features[k]} - m_{k})"
+        base = f"({row}.{features[k]} - {c(f'm_{k}')})"
         for i in range(j):
-            base = f"({base} - c_{k}_{i} * {z(i, row)})"
+            base = f"({base} - {c(f'c_{k}_{i}')} * {z(i, row)})"
         return base
 
     def y_residual(j: int, row: str) -> str:
-        base = f"({row}.{label} - m_y)"
+        base = f"({row}.{label} - {c('m_y')})"
         for i in range(j):
-            base = f"({base} - g_{i} * {z(i, row)})"
+            base = f"({base} - {c(f'g_{i}')} * {z(i, row)})"
         return base
 
     for j in range(p):
         zj = z(j, "f")
-        cols = [f"sum({zj} * {residual(k, j, 'f')}) / sum({zj} * {zj}) AS c_{k}_{j}"
+        cols = [f"sum({zj} * {residual(k, j, 'f')}) / sum({zj} * {zj}) AS {c(f'c_{k}_{j}')}"
                 for k in range(j + 1, p)]
-        cols.append(f"sum({zj} * {y_residual(j, 'f')}) / sum({zj} * {zj}) AS g_{j}")
+        cols.append(f"sum({zj} * {y_residual(j, 'f')}) / sum({zj} * {zj}) AS {c(f'g_{j}')}")
         ctes.append(f"{name}_k{j + 1} AS (SELECT {name}_k{j}.*, {', '.join(cols)} "
                     f"FROM {fit} f, {name}_k{j} GROUP BY ALL)")
 
     def predict(row: str) -> str:
-        return " + ".join(["m_y"] + [f"g_{j} * {z(j, row)}" for j in range(p)])
+        return " + ".join([c("m_y")] + [f"{c(f'g_{j}')} * {z(j, row)}" for j in range(p)])
 
     # z_k = sum_i T[k][i] (x_i - m_i), so beta_i = sum_k g_k T[k][i].
     t = [[None] * p for _ in range(p)]
@@ -355,9 +361,12 @@ def _ols_ctes(name: str, fit: str, features: list[str], label: str) -> tuple[str
             elif i == k:
                 t[k][i] = "1"
             else:
-                t[k][i] = "(-(" + " + ".join(f"c_{k}_{j} * {t[j][i]}" for j in range(i, k)) + "))"
-    betas = ["(" + " + ".join(f"g_{k} * {t[k][i]}" for k in range(i, p)) + ")" for i in range(p)]
-    intercept = "(m_y - (" + " + ".join(f"{b} * m_{i}" for i, b in enumerate(betas)) + "))"
+                t[k][i] = "(-(" + " + ".join(f"{c(f'c_{k}_{j}')} * {t[j][i]}"
+                                             for j in range(i, k)) + "))"
+    betas = ["(" + " + ".join(f"{c(f'g_{k}')} * {t[k][i]}" for k in range(i, p)) + ")"
+             for i in range(p)]
+    intercept = ("(" + c("m_y") + " - ("
+                 + " + ".join(f"{b} * {c(f'm_{i}')}" for i, b in enumerate(betas)) + "))")
     return ",\n".join(ctes), {"predict": predict, "coefficients": [intercept, *betas],
                               "last": f"{name}_k{p}"}
 
@@ -499,6 +508,27 @@ SELECT count(blend) AS n_scored, sqrt(avg((blend - stars) ^ 2)) AS rmse,
 FROM scored"""
 
 
+_HO_CTES, _HO = _ols_ctes("ho", "ho_fit", BLEND_INPUTS, "stars")
+
+# Labelled rows split by pair: the first 8 hex digits of md5(user_id || '|' || business_id),
+# modulo 1000, below 500 fit the blend and the rest are held out.
+BLEND_HOLDOUT_RMSE_SQL = f"""WITH {HYBRID_CTES},
+split AS (
+  SELECT l.*, (('0x' || substr(md5(l.user_id || '|' || l.business_id), 1, 8))::BIGINT % 1000) < 500
+              AS in_fit
+  FROM labelled l),
+ho_fit AS (SELECT sp.stars, s.* EXCLUDE (user_id, business_id)
+           FROM split sp JOIN stacked s USING (user_id, business_id) WHERE sp.in_fit),
+{_HO_CTES},
+held AS (
+  SELECT sp.stars, {_HO["predict"]("s")} AS prediction, {_BL["predict"]("s")} AS in_sample
+  FROM split sp JOIN stacked s USING (user_id, business_id), {_HO["last"]}, {_BL["last"]}
+  WHERE NOT sp.in_fit)
+SELECT (SELECT count(*) FROM split WHERE in_fit) AS n_fit, count(prediction) AS n_scored,
+       sqrt(avg((prediction - stars) ^ 2)) AS rmse, sqrt(avg((in_sample - stars) ^ 2)) AS in_sample_rmse
+FROM held"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name → reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -558,4 +588,5 @@ def reference_queries() -> dict[str, str]:
         "error_distribution_by_model": ERROR_DISTRIBUTION_BY_MODEL_SQL,
         "rmse_by_cold_start_segment": RMSE_BY_COLD_START_SEGMENT_SQL,
         "clamped_validation_rmse": CLAMPED_VALIDATION_RMSE_SQL,
+        "blend_holdout_rmse": BLEND_HOLDOUT_RMSE_SQL,
     }

@@ -1,13 +1,15 @@
 """Streaming jobs over the review feed and the request stream.
 
-The review feed is consumed with ``foreachBatch``. Each micro-batch writes,
-into partition ``batch_id=N`` of a change log, the ratings that win over
-everything logged by earlier batches, together with the rating they
-replace. Because a batch compares only against partitions with a smaller
-batch id, a batch replayed after a restart writes exactly the same rows
-again (its partition is overwritten), so nothing is lost or counted twice.
-No watermark is used: a late row is never dropped, it simply loses against
-a newer rating of the same pair.
+The review feed keeps, per (user, business), the winning rating (greatest
+``(created_at, review_id)``) in Structured Streaming state, with
+``applyInPandasWithState`` keyed by the pair. When an arriving row beats
+the stored winner, the operator emits one change row: the new rating and
+the stars it replaces. The changes go to an append-only parquet change log
+through the exactly-once file sink, so a restart from the checkpoint
+neither loses nor repeats a change, and no micro-batch ever re-reads the
+log: the comparison is against the state store, which holds one small row
+per pair. No watermark is used: a late row is never dropped, it simply
+loses against a newer rating of the same pair.
 
 From the change log:
 
@@ -23,12 +25,13 @@ exactly-once file sink.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratingkit.functions.expressions import is_valid_stars
 from ratingkit.operators.ratings import RATING_COLUMNS, latest_by_key
-from ratingkit.session import path_exists
 
 PAIR = ["user_id", "business_id"]
 REVIEW_SCHEMA = ("review_id STRING, user_id STRING, business_id STRING, stars DOUBLE, "
@@ -47,41 +50,44 @@ def read_stream(spark: SparkSession, folder: str, file_glob: str, schema: str,
     return reader.parquet(folder)
 
 
-def _logged_ratings(spark: SparkSession, log_path: str, before_batch: int | None) -> DataFrame:
-    if not path_exists(spark, log_path):
-        return spark.createDataFrame([], "user_id STRING, business_id STRING, stars DOUBLE, "
-                                         "review_id STRING, created_at TIMESTAMP")
-    log = spark.read.parquet(log_path)
-    if before_batch is not None:
-        log = log.filter(F.col("batch_id") < before_batch)
-    return latest_by_key(log.select(*RATING_COLUMNS), PAIR, ["created_at", "review_id"], ["stars"])
+CHANGE_SCHEMA = ("user_id STRING, business_id STRING, stars DOUBLE, review_id STRING, "
+                 "created_us BIGINT, replaced_stars DOUBLE")
+WINNER_STATE_SCHEMA = "created_us BIGINT, review_id STRING, stars DOUBLE"
 
 
-def change_log_writer(log_path: str):
-    """A ``foreachBatch`` function that appends winning ratings to the change log."""
+def _keep_winner(key, batches, state):
+    """Fold the pair's new rows into its stored winner; emit a change if the winner moved."""
+    stored = state.get if state.exists else None
+    best = stored
+    for pdf in batches:
+        for created_us, review_id, stars in zip(pdf["created_us"], pdf["review_id"], pdf["stars"]):
+            if best is None or (int(created_us), review_id) > (best[0], best[1]):
+                best = (int(created_us), review_id, float(stars))
+    if best is not None and best != stored:
+        state.update(best)
+        yield pd.DataFrame({
+            "user_id": [key[0]], "business_id": [key[1]], "stars": [best[2]],
+            "review_id": [best[1]], "created_us": [best[0]],
+            "replaced_stars": [None if stored is None else float(stored[2])]},
+        ).astype({"replaced_stars": "float64"})
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = batch.filter(is_valid_stars(F.col("stars"))).select(*RATING_COLUMNS)
-        latest = latest_by_key(valid, PAIR, ["created_at", "review_id"], ["stars"])
-        stored = _logged_ratings(spark, log_path, batch_id).select(
-            *PAIR, F.struct("created_at", "review_id").alias("_stored"),
-            F.col("stars").alias("replaced_stars"))
-        wins = (latest.join(stored, PAIR, "left")
-                .filter(F.col("_stored").isNull()
-                        | (F.struct("created_at", "review_id") > F.col("_stored"))))
-        (wins.select(*CHANGE_COLUMNS, F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_path))
 
-    return write_batch
+def rating_changes(reviews_stream: DataFrame) -> DataFrame:
+    """Stream of winning-rating changes (``CHANGE_COLUMNS``) from a review stream."""
+    valid = reviews_stream.filter(is_valid_stars(F.col("stars"))).select(
+        *PAIR, "stars", "review_id", F.unix_micros("created_at").alias("created_us"))
+    changes = valid.groupBy(*PAIR).applyInPandasWithState(
+        _keep_winner, CHANGE_SCHEMA, WINNER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return changes.select(*PAIR, "stars", "review_id",
+                          F.timestamp_micros("created_us").alias("created_at"), "replaced_stars")
 
 
 def run_review_stream(reviews_stream: DataFrame, log_path: str, checkpoint_path: str,
                       available_now: bool = True):
     """Start (and, with ``available_now``, finish) the change-log stream."""
-    writer = (reviews_stream.writeStream.foreachBatch(change_log_writer(log_path))
-              .option("checkpointLocation", checkpoint_path))
+    writer = (rating_changes(reviews_stream).writeStream.format("parquet")
+              .option("path", log_path).option("checkpointLocation", checkpoint_path)
+              .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -91,16 +97,16 @@ def run_review_stream(reviews_stream: DataFrame, log_path: str, checkpoint_path:
 
 def ratings_from_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The ratings table: the latest valid rating per pair."""
-    return _logged_ratings(spark, log_path, None).select(*RATING_COLUMNS)
+    log = spark.read.parquet(log_path).select(*RATING_COLUMNS)
+    return latest_by_key(log, PAIR, ["created_at", "review_id"], ["stars"]).select(*RATING_COLUMNS)
 
 
 def means_from_log(spark: SparkSession, log_path: str, key: str) -> DataFrame:
     """``key, mean_stars, rating_count`` from the rating deltas of the change log.
 
     Each change adds ``stars - replaced_stars`` to the sum and counts once
-    when it is the pair's first rating. Changes of one batch never stack on
-    each other (one per pair), and each later change replaces exactly the
-    previous winner, so the sums telescope to the final ratings.
+    when it is the pair's first rating. Each change replaces exactly the
+    previous winner of its pair, so the sums telescope to the final ratings.
     """
     log = spark.read.parquet(log_path)
     deltas = log.select(
