@@ -109,7 +109,8 @@ def _overlap_weights(candidates: DataFrame, train: DataFrame, axis: str) -> Data
         *PAIR, "neighbor_id", "neighbor_stars", "similarity", "nb_n", "nb_sum", "nb_mean")
 
 
-def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str) -> DataFrame:
+def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str,
+                        dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
     """Candidate neighbours of each pair with weight and neighbour statistics.
 
     ``axis='user'``: neighbours are other raters of the business.
@@ -119,16 +120,17 @@ def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str) -> DataFr
     ``nb_mean``.
     """
     if axis == "user":
-        return _user_weighted_neighbors(pairs, train)
+        return _user_weighted_neighbors(pairs, train, dense_user_limit)
     ratings = train.select("user_id", F.col("business_id").alias("neighbor_id"),
                            F.col("stars").alias("neighbor_stars"))
     candidates = pairs.select(*PAIR).join(ratings, "user_id")
     return _overlap_weights(candidates, train, "business")
 
 
-def user_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
+def user_neighbors(pairs: DataFrame, train: DataFrame,
+                   dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
     """Per requested pair (u, i): the other raters v of i with Jaccard w(u, v) > 0."""
-    return _weighted_neighbors(pairs, train, "user").select(*NEIGHBOR_COLUMNS)
+    return _weighted_neighbors(pairs, train, "user", dense_user_limit).select(*NEIGHBOR_COLUMNS)
 
 
 def business_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
@@ -166,9 +168,13 @@ def _target_means(train: DataFrame, target: str) -> DataFrame:
 
 
 def predict_user_cf(pairs: DataFrame, train: DataFrame, leave_one_out: bool = False,
-                    cold_value: float = 0.0) -> DataFrame:
-    """User-based CF; unknown users get ``cold_value``, no neighbour gives mean(u)."""
-    neighbors = _weighted_neighbors(pairs, train, "user")
+                    cold_value: float = 0.0, dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
+    """User-based CF; unknown users get ``cold_value``, no neighbour gives mean(u).
+
+    ``dense_user_limit`` only chooses how the weights of very active
+    raters are computed; the result does not depend on it.
+    """
+    neighbors = _weighted_neighbors(pairs, train, "user", dense_user_limit)
     return combine_neighbors(pairs, neighbors, _target_means(train, "user_id"), "user_id",
                              leave_one_out, cold_value)
 
