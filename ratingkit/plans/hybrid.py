@@ -35,8 +35,8 @@ class HybridRun:
     """Inputs and intermediate results of one run of the hybrid job."""
 
     spark: SparkSession
-    reviews: DataFrame
-    reviewers: DataFrame
+    reviews: DataFrame | None
+    reviewers: DataFrame | None
     businesses: DataFrame
     requests: DataFrame
     folder: str
@@ -51,6 +51,24 @@ class HybridRun:
                    tables.businesses(spark, data_dir), tables.review_requests(spark, data_dir),
                    run_folder(spark, "hybrid"), use_lsh, compact_ids)
 
+    @classmethod
+    def from_ratings(cls, spark: SparkSession, train: DataFrame, requests: DataFrame,
+                     reviewer_profiles: DataFrame, businesses: DataFrame,
+                     use_lsh: bool = False) -> "HybridRun":
+        """A run over prepared inputs instead of the review feed and snapshots.
+
+        ``train`` holds one ``user_id, business_id, stars`` row per pair;
+        ``requests`` holds ``request_id, user_id, business_id, stars,
+        holdout``; ``reviewer_profiles`` one ``user_id, review_count,
+        useful, average_stars`` row per person; ``businesses`` at least
+        ``business_id, stars, review_count``.
+        """
+        run = cls(spark, None, None, businesses, requests, run_folder(spark, "hybrid"), use_lsh)
+        run._cache["train"] = materialize(train.select("user_id", "business_id", "stars"),
+                                          f"{run.folder}/train")
+        run._cache["profiles"] = reviewer_profiles
+        return run
+
     def _once(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.functions.expressions import clamp_to_scale
+from ratingkit.functions.expressions import clamp_to_scale, is_valid_stars
 from ratingkit.operators import (
     cf,
     ensemble,
@@ -31,6 +31,7 @@ from ratingkit.operators import (
 from ratingkit.plans import hybrid, upsert
 from ratingkit.plans.hybrid import HybridRun, read_predictions_csv
 from ratingkit.session import mark_complete, materialize, new_version, output_folder, run_folder
+from ratingkit.sources import files
 from ratingkit.sources import raw_lines as raw
 from ratingkit.sources import tables
 from ratingkit.streaming import feeds
@@ -411,6 +412,37 @@ def hybrid_lsh_predictions(spark: SparkSession, data_dir: str,
     return _hybrid_to_csv(spark, data_dir, True, "hybrid_lsh_predictions", output_dir)
 
 
+def hybrid_from_exports(spark: SparkSession, train_paths, validation_paths, user_paths,
+                        business_paths, output_dir: str | None = None,
+                        use_lsh: bool = False) -> DataFrame:
+    """The whole job from export files, as the original command line took them.
+
+    ``train_paths``: headed rating CSV files (``user_id, business_id, stars``);
+    ``validation_paths``: headed CSV files of the pairs to score, with the
+    label where it is known; ``user_paths`` and ``business_paths``:
+    JSON-lines profiles. A pair rated on several lines keeps its last line;
+    a profile listed twice keeps its last valid line. Labelled pairs fit
+    the blend, every listed pair is scored, and the predictions are written
+    as the headed CSV sorted by both ids (a new version under
+    ``output_dir``) and returned as read back. Unreadable lines are left out,
+    as the loaders' quarantines list them.
+    """
+    ratings_rows, _ = raw.parse_training_lines(files.read_lines(spark, train_paths), prefix=None)
+    train = ratings.latest_by_key(
+        ratings_rows.filter(is_valid_stars(F.col("stars"))),
+        PAIR, ["file_name", "line_no"], ["stars"]).select(*PAIR, "stars")
+    scoring_rows, _ = raw.parse_scoring_lines(files.read_lines(spark, validation_paths), prefix=None)
+    requests = scoring_rows.select(
+        F.xxhash64("file_name", "line_no").alias("request_id"), *PAIR, "stars",
+        F.lit("validation").alias("holdout"))
+    profiles, _ = raw.parse_reviewer_lines(files.read_lines(spark, user_paths), prefix=None)
+    businesses, _ = raw.parse_business_lines(files.read_lines(spark, business_paths), prefix=None)
+    run = HybridRun.from_ratings(spark, train, requests, profiles, businesses, use_lsh=use_lsh)
+    path = _out(spark, "hybrid_from_exports", output_dir)
+    hybrid.write_predictions_csv(run.predictions, path)
+    return read_predictions_csv(spark, path)
+
+
 def write_predictions_csv(spark: SparkSession, data_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """Blended predictions written as the headed, sorted CSV, returned as read back."""
