@@ -69,17 +69,21 @@ def co_member_pairs(membership: DataFrame, entity: str, member: str,
                     left: str, right: str) -> DataFrame:
     """All pairs ``left < right`` of entities sharing a member, with Jaccard.
 
+    Each membership row carries its entity's set size into the self-join,
+    so the pair counts come out with both sizes attached (grouping by a
+    size that the pair determines adds no groups), and the output, the
+    largest table here, is never joined again.
+
     Returns ``left, right, shared, jaccard``.
     """
     sizes = member_stats(membership, entity)
-    both = pairs_within_groups(membership.select(F.col(member).alias("_m"), entity),
-                               ["_m"], entity, left, right)
-    shared = both.groupBy(left, right).agg(F.count(F.lit(1)).alias("shared"))
-    with_sizes = (shared
-                  .join(sizes.select(F.col(entity).alias(left), F.col("n").alias("_na")), left)
-                  .join(sizes.select(F.col(entity).alias(right), F.col("n").alias("_nb")), right))
-    return with_sizes.select(left, right, "shared",
-                             jaccard(F.col("shared"), F.col("_na"), F.col("_nb")).alias("jaccard"))
+    rows = membership.join(sizes, entity).select(F.col(member).alias("_m"), entity, "n")
+    both = pairs_within_groups(rows, ["_m"], entity, left, right, carry=["n"])
+    shared = both.groupBy(left, right, f"{left}_n", f"{right}_n").agg(
+        F.count(F.lit(1)).alias("shared"))
+    return shared.select(left, right, "shared",
+                         jaccard(F.col("shared"), F.col(f"{left}_n"), F.col(f"{right}_n"))
+                         .alias("jaccard"))
 
 
 def user_similarity(train: DataFrame) -> DataFrame:
