@@ -4,7 +4,8 @@ The library predicts how a person would rate a business from a feed of
 known ratings, profile snapshots of people and businesses, and a list of
 (person, business) pairs to score. It offers:
 
-* loaders for raw CSV / JSON-lines exports and for the review feed
+* readers for export files (numbered lines), parsers for raw CSV /
+  JSON-lines exports, and readers for the review-site tables
   (``ratingkit.sources``),
 * distributed operators for training-set construction, means,
   Jaccard similarity, neighbourhood collaborative filtering, MinHash

@@ -16,12 +16,26 @@ with positive weight counts.
 Fallbacks: a cold target (u for user CF, i for item CF) gets
 ``cold_value``; a target with no usable neighbour gets its own mean.
 
-The plan starts from the requested pairs: candidate neighbours come from an
-equi-join of the pairs with the ratings of the requested business (user CF)
-or of the requesting user (item CF), and their weights from
-``pair_overlap`` over the distinct (target, neighbour) pairs. Only the pairs
-that are asked for are ever scored, and the final aggregation per pair is
-combined map-side.
+The plan starts from the requested pairs, so only the pairs that are asked
+for are ever scored, and the final aggregation per pair is combined
+map-side.
+
+* User CF counts shared businesses with a sparse product: the rows
+  (u, i, j) for j rated by u meet the rows (i, v, j) for v a rater of i on
+  (i, j). Its input costs, per rater v, |I(v)| times the number of
+  requested businesses v rated, and its output is the total overlap of the
+  requested users with their neighbours; only neighbours with a positive
+  weight appear. Raters above ``dense_user_limit`` ratings skip the product
+  (their input would grow with the square of their activity) and are
+  matched by ``pair_overlap``, whose cost per pair is the smaller history.
+* Item CF takes the businesses j each requesting user rated and counts
+  the overlap of (i, j) with ``pair_overlap``, expanding the smaller rater
+  set of the two, so the hot business is never expanded against a small
+  one.
+
+Both work on any id type; the jobs pass BIGINT surrogate keys
+(``ratingkit.operators.ids.KeyedRatings``) so that the joins move 8-byte
+keys.
 """
 
 from __future__ import annotations
