@@ -6,15 +6,16 @@ Steps:
    run folder, so the five consumers below read a materialised table);
 2. take each reviewer's latest profile snapshot and the business profiles;
 3. score every distinct requested pair with the item baseline (or the LSH
-   item CF), user CF and item CF, and the profile regression fitted on the
-   training ratings;
+   item CF), user CF and item CF (these three on BIGINT surrogate keys,
+   turned back into string ids on the pairs alone), and the profile
+   regression fitted on the training ratings;
 4. stack the four predictions and the user mean (written once, because the
    blend fit and the blend prediction both read it);
 5. fit the least-squares blend on the labelled validation request rows and
    apply it to every pair.
 
-Nothing but regression coefficients and one global mean reaches the Spark
-driver.
+Nothing but regression coefficients, one global mean and a one-row check
+reaches the Spark driver.
 """
 
 from __future__ import annotations
