@@ -77,6 +77,20 @@ def lsh_buckets(bands: DataFrame) -> DataFrame:
         "band", "band_key", "business_id", "bucket_size")
 
 
+def lsh_bucket_sizes(bands: DataFrame) -> DataFrame:
+    """Per band and bucket size: ``band, bucket_size, n_buckets, pair_slots``.
+
+    Every bucket is counted, singletons included. ``pair_slots`` is
+    n_buckets x size x (size - 1) / 2, the pairs those buckets emit before
+    duplicates across bands are removed, so the sum over a band layout
+    tells how large the candidate step will be before it is run.
+    """
+    sizes = bands.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("bucket_size"))
+    per_size = sizes.groupBy("band", "bucket_size").agg(F.count(F.lit(1)).alias("n_buckets"))
+    slots = F.col("n_buckets") * F.col("bucket_size") * (F.col("bucket_size") - 1) / 2
+    return per_size.select("band", "bucket_size", "n_buckets", slots.cast("bigint").alias("pair_slots"))
+
+
 def lsh_candidate_pairs(bands: DataFrame) -> DataFrame:
     """Distinct ``business_a < business_b`` that share at least one bucket."""
     members = lsh_buckets(bands).select("band", "band_key", "business_id", "bucket_size")

@@ -231,6 +231,11 @@ def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsh.lsh_buckets(lsh.lsh_bands(lsh.minhash_signatures(_train(spark, data_dir))))
 
 
+def lsh_bucket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buckets of each size each band has, and the pairs they would emit."""
+    return lsh.lsh_bucket_sizes(lsh.lsh_bands(lsh.minhash_signatures(_train(spark, data_dir))))
+
+
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsh.lsh_candidate_pairs(lsh.lsh_bands(lsh.minhash_signatures(_train(spark, data_dir))))
 

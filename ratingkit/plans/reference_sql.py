@@ -264,6 +264,12 @@ SELECT business_id, band::INTEGER AS band, band_key FROM bands"""
 LSH_BUCKETS_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
 SELECT band::INTEGER AS band, band_key, business_id, bucket_size FROM members"""
 
+LSH_BUCKET_SIZES_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE},
+all_buckets AS (SELECT band, band_key, count(*) AS bucket_size FROM bands GROUP BY 1, 2)
+SELECT band::INTEGER AS band, bucket_size, count(*) AS n_buckets,
+       (count(*) * bucket_size * (bucket_size - 1) // 2)::BIGINT AS pair_slots
+FROM all_buckets GROUP BY band, bucket_size"""
+
 LSH_CANDIDATE_PAIRS_SQL = f"""WITH {TRAIN_CTE}, {MINHASH_CTE}
 SELECT business_a, business_b FROM candidates"""
 
@@ -568,6 +574,7 @@ def reference_queries() -> dict[str, str]:
         "lsh_bands": LSH_BANDS_SQL,
         "lsh_buckets": LSH_BUCKETS_SQL,
         "lsh_candidate_pairs": LSH_CANDIDATE_PAIRS_SQL,
+        "lsh_bucket_sizes": LSH_BUCKET_SIZES_SQL,
         "lsh_similar_pairs": LSH_SIMILAR_PAIRS_SQL,
         "symmetric_business_pairs": SYMMETRIC_BUSINESS_PAIRS_SQL,
         "lsh_recall": LSH_RECALL_SQL,
