@@ -16,7 +16,7 @@ twice counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.functions.expressions import md5_prefix_int
@@ -93,3 +93,28 @@ def holdout_scores(stacked: DataFrame, labelled: DataFrame,
     return rows.select(*PAIR, "stars",
                        linear_prediction(coefficients).alias("prediction"),
                        linear_prediction(in_sample).alias("in_sample_prediction")), coefficients
+
+
+def pair_fold(folds: int) -> Column:
+    """The fold of a pair: md5(user_id || '|' || business_id), first 8 hex digits, mod ``folds``."""
+    return F.pmod(md5_prefix_int(F.concat_ws("|", *PAIR)), F.lit(folds))
+
+
+def cross_validated_scores(stacked: DataFrame, labelled: DataFrame, folds: int = 5) -> DataFrame:
+    """Labelled rows scored by a blend fitted on the other folds.
+
+    Rows are assigned to ``folds`` folds by pair (``pair_fold``); for each
+    fold the blend is fitted on the rest (one aggregation, p x p numbers to
+    the Spark driver) and applied to the fold. Returns ``user_id,
+    business_id, stars, fold, prediction``.
+    """
+    if folds < 2:
+        raise ValueError("folds must be at least 2")
+    rows = labelled.select(*PAIR, "stars", pair_fold(folds).alias("fold")).join(stacked, PAIR)
+    scored = None
+    for fold in range(folds):
+        coefficients = ols_fit(rows.filter(F.col("fold") != fold), STACK_INPUTS, "stars")
+        part = rows.filter(F.col("fold") == fold).select(
+            *PAIR, "stars", "fold", linear_prediction(coefficients).alias("prediction"))
+        scored = part if scored is None else scored.unionByName(part)
+    return scored

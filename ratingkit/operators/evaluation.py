@@ -114,3 +114,18 @@ def holdout_rmse(scored: DataFrame, n_fit: int, label: str = "stars") -> DataFra
         F.count(F.col("prediction")).alias("n_scored"),
         F.sqrt(F.avg(_squared_error(F.col("prediction"), y))).alias("rmse"),
         F.sqrt(F.avg(_squared_error(F.col("in_sample_prediction"), y))).alias("in_sample_rmse"))
+
+
+def rmse_by_fold(scored: DataFrame, folds: int, label: str = "stars") -> DataFrame:
+    """``fold, n_scored, rmse``: one row per fold ('0', '1', ...) and one for 'all'."""
+    p, y = F.col("prediction"), F.col(label)
+    aggs = []
+    for k in range(folds):
+        in_fold = (F.col("fold") == k) & p.isNotNull()
+        aggs += [F.count(F.when(in_fold, 1)).alias(f"_n{k}"),
+                 F.sqrt(F.avg(F.when(in_fold, _squared_error(p, y)))).alias(f"_r{k}")]
+    aggs += [F.count(p).alias("_nall"), F.sqrt(F.avg(_squared_error(p, y))).alias("_rall")]
+    stats = scored.agg(*aggs)
+    rows = [[F.lit(str(k)), F.col(f"_n{k}"), F.col(f"_r{k}")] for k in range(folds)]
+    rows.append([F.lit("all"), F.col("_nall"), F.col("_rall")])
+    return stats.select(_rows(rows, ["fold", "n_scored", "rmse"]))

@@ -487,6 +487,14 @@ def blend_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.holdout_rmse(scored, fit_rows.count())
 
 
+def blend_cross_validated_rmse(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Out-of-sample blend error per fold: each fold of labelled pairs scored by a blend
+    fitted on the other folds, with the error over all folds together."""
+    run = HybridRun.from_folder(spark, data_dir)
+    scored = ensemble.cross_validated_scores(run.stacked, run.labelled, folds)
+    return evaluation.rmse_by_fold(scored, folds)
+
+
 REPORTED_MODELS = ["global_mean", *ensemble.STACK_INPUTS, "blend"]
 
 

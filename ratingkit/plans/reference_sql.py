@@ -535,6 +535,34 @@ SELECT (SELECT count(*) FROM split WHERE in_fit) AS n_fit, count(prediction) AS
 FROM held"""
 
 
+_CV_FOLDS = 5
+_CV = [_ols_ctes(f"cv{k}", f"cv{k}_fit", BLEND_INPUTS, "stars") for k in range(_CV_FOLDS)]
+_CV_FITS = ",\n".join(
+    f"cv{k}_fit AS (SELECT s.stars, st.* EXCLUDE (user_id, business_id) FROM folds s "
+    f"JOIN stacked st USING (user_id, business_id) WHERE s.fold <> {k}),\n{_CV[k][0]}"
+    for k in range(_CV_FOLDS))
+_CV_SCORED = " UNION ALL ".join(
+    f"SELECT s.fold, s.stars, {_CV[k][1]['predict']('st')} AS prediction FROM folds s "
+    f"JOIN stacked st USING (user_id, business_id), {_CV[k][1]['last']} WHERE s.fold = {k}"
+    for k in range(_CV_FOLDS))
+
+# Labelled rows in five folds by pair: the first 8 hex digits of
+# md5(user_id || '|' || business_id), modulo 5.
+BLEND_CROSS_VALIDATED_RMSE_SQL = f"""WITH {HYBRID_CTES},
+folds AS (
+  SELECT l.*, ('0x' || substr(md5(l.user_id || '|' || l.business_id), 1, 8))::BIGINT % {_CV_FOLDS}
+              AS fold
+  FROM labelled l),
+{_CV_FITS},
+cv_scored AS ({_CV_SCORED}),
+fold_names AS (SELECT range AS fold FROM range({_CV_FOLDS}))
+SELECT f.fold::VARCHAR AS fold, count(c.prediction) AS n_scored,
+       sqrt(avg((c.prediction - c.stars) ^ 2)) AS rmse
+FROM fold_names f LEFT JOIN cv_scored c ON c.fold = f.fold GROUP BY f.fold
+UNION ALL
+SELECT 'all', count(prediction), sqrt(avg((prediction - stars) ^ 2)) FROM cv_scored"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name → reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -596,4 +624,5 @@ def reference_queries() -> dict[str, str]:
         "rmse_by_cold_start_segment": RMSE_BY_COLD_START_SEGMENT_SQL,
         "clamped_validation_rmse": CLAMPED_VALIDATION_RMSE_SQL,
         "blend_holdout_rmse": BLEND_HOLDOUT_RMSE_SQL,
+        "blend_cross_validated_rmse": BLEND_CROSS_VALIDATED_RMSE_SQL,
     }
