@@ -152,6 +152,31 @@ def business_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
     return _weighted_neighbors(pairs, train, "business").select(*NEIGHBOR_COLUMNS)
 
 
+def neighbor_support(pairs: DataFrame, train: DataFrame,
+                     dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
+    """Per pair: how many neighbours, and how much weight, stand behind user and item CF.
+
+    ``user_neighbors`` and ``user_weight`` count the raters v of i with
+    w(u, v) > 0 and sum |w|; ``business_neighbors`` and ``business_weight``
+    do the same for the businesses j rated by u. A count of 0 means the
+    predictor falls back to a mean (or the cold value).
+    """
+    def support(neighbors: DataFrame, prefix: str) -> DataFrame:
+        return neighbors.filter(F.col("similarity") > 0).groupBy(*PAIR).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_neighbors"),
+            F.sum(F.abs("similarity")).alias(f"{prefix}_weight"))
+
+    users = support(_weighted_neighbors(pairs, train, "user", dense_user_limit), "user")
+    items = support(_weighted_neighbors(pairs, train, "business"), "business")
+    rows = pairs.select(*PAIR).join(users, PAIR, "left").join(items, PAIR, "left")
+    return rows.select(
+        *PAIR,
+        F.coalesce("user_neighbors", F.lit(0)).cast("bigint").alias("user_neighbors"),
+        F.coalesce("user_weight", F.lit(0.0)).alias("user_weight"),
+        F.coalesce("business_neighbors", F.lit(0)).cast("bigint").alias("business_neighbors"),
+        F.coalesce("business_weight", F.lit(0.0)).alias("business_weight"))
+
+
 def combine_neighbors(pairs: DataFrame, neighbors: DataFrame, target_means: DataFrame,
                       target: str, leave_one_out_means: bool = False,
                       cold_value: float = 0.0) -> DataFrame:

@@ -136,7 +136,8 @@ class KeyedRatings:
     def key_pairs(self) -> DataFrame:
         return self.pairs.select(*PAIR)
 
-    def restore(self, predictions: DataFrame) -> DataFrame:
-        """Keyed ``user_id, business_id, prediction`` rows back to string ids."""
-        return predictions.join(self.pairs, PAIR).select(
-            F.col("_user").alias("user_id"), F.col("_business").alias("business_id"), "prediction")
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Rows keyed by the pair's keys back to string ids; other columns are kept."""
+        rest = [c for c in rows.columns if c not in PAIR]
+        return rows.join(self.pairs, PAIR).select(
+            F.col("_user").alias("user_id"), F.col("_business").alias("business_id"), *rest)

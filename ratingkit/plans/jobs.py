@@ -290,6 +290,12 @@ def predict_item_cf_loo(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.restore(cf.predict_item_cf(keyed.key_pairs(), keyed.train, leave_one_out=True))
 
 
+def cf_neighbor_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair to score, the neighbours and weight mass behind its user CF and item CF values."""
+    _, keyed = _keyed(spark, data_dir, "cf_neighbor_support")
+    return keyed.restore(cf.neighbor_support(keyed.key_pairs(), keyed.train))
+
+
 def predict_item_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.predict_item_baseline(_pairs(spark, data_dir), _train(spark, data_dir))
 

@@ -161,6 +161,20 @@ LEFT JOIN stats st ON st.e = p.{target}
 LEFT JOIN agg a ON a.user_id = p.user_id AND a.business_id = p.business_id"""
 
 
+CF_NEIGHBOR_SUPPORT_SQL = f"""WITH {TRAIN_CTE}, {PAIRS_CTE},
+un AS (WITH {_neighbors_sql("user")}
+       SELECT user_id, business_id, count(*) AS n, sum(abs(similarity)) AS w
+       FROM nb WHERE similarity > 0 GROUP BY 1, 2),
+bn AS (WITH {_neighbors_sql("business")}
+       SELECT user_id, business_id, count(*) AS n, sum(abs(similarity)) AS w
+       FROM nb WHERE similarity > 0 GROUP BY 1, 2)
+SELECT p.user_id, p.business_id, coalesce(un.n, 0) AS user_neighbors,
+       coalesce(un.w, 0.0) AS user_weight, coalesce(bn.n, 0) AS business_neighbors,
+       coalesce(bn.w, 0.0) AS business_weight
+FROM pairs p
+LEFT JOIN un USING (user_id, business_id)
+LEFT JOIN bn USING (user_id, business_id)"""
+
 PREDICT_USER_CF_SQL = _cf_sql("user", False)
 PREDICT_ITEM_CF_SQL = _cf_sql("business", False)
 PREDICT_USER_CF_LOO_SQL = _cf_sql("user", True)
@@ -591,6 +605,7 @@ def reference_queries() -> dict[str, str]:
         "predict_item_cf": PREDICT_ITEM_CF_SQL,
         "predict_user_cf_loo": PREDICT_USER_CF_LOO_SQL,
         "predict_item_cf_loo": PREDICT_ITEM_CF_LOO_SQL,
+        "cf_neighbor_support": CF_NEIGHBOR_SUPPORT_SQL,
         "predict_item_baseline": PREDICT_ITEM_BASELINE_SQL,
         "profile_features": PROFILE_FEATURES_SQL,
         "profile_coverage_report": PROFILE_COVERAGE_REPORT_SQL,
