@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Self-joins within groups read little and emit a lot (all pairs of a group). Sized by their
+    # input, adaptive execution would merge them into a few tasks; a small minimum keeps them
+    # spread over the shuffle partitions. Large shuffles are not affected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
