@@ -8,6 +8,7 @@ not depend on how many long texts meet in one batch. No text is ever cut.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,19 @@ ASCII_LOWER = ASCII_UPPER.lower()
 LOWER_BYTES = bytes.maketrans(ASCII_UPPER.encode(), ASCII_LOWER.encode())
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder.
+
+    Python workers on this machine are told where this package is, so that
+    jobs also run from a source tree. On a cluster it must be installed.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of texts in a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+    """The table of texts (doc_id, text, lang, source, n_chars)."""
+    return table(spark, data_dir, "documents")
 
 
 def row_key() -> Column:
