@@ -44,6 +44,7 @@ SEGMENT = 512
 FREQUENT_WORDS = 1 << 17
 WORD_SHARE = 0.5  # of the probability that goes by whole words; the rest goes by letters
 HELD_OUT = 10
+CHUNK_BYTES = 2 << 20  # letters take up to fifty times their size while they are scored
 
 
 def spelled(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +70,7 @@ def count_letters(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CODE_POINTS, np.int64)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
             counts = np.bincount(spelled(chunk["text"].to_pylist())[0])
             total[:len(counts)] += counts
         seen = np.flatnonzero(total)
@@ -96,7 +97,7 @@ def count_grams(docs: DataFrame, symbols: np.ndarray) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(symbols)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
             points, sizes = spelled(chunk["text"].to_pylist())
             text = sent.value[points].astype(np.int32)
             grams = text.copy()
@@ -225,7 +226,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, symbols, share, automaton = sent.value
         row = TaskContext.get().partitionId() << 33
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
             n = chunk.num_rows
             words, found = split_words(lower_ascii(chunk["text"]))
             codes, hashes = word_codes(found)
