@@ -44,7 +44,7 @@ SEGMENT = 512
 FREQUENT_WORDS = 1 << 17
 WORD_SHARE = 0.5  # of the probability that goes by whole words; the rest goes by letters
 HELD_OUT = 10
-CHUNK_BYTES = 2 << 20  # letters take up to fifty times their size while they are scored
+CHUNK_BYTES = 1 << 20  # letters take up to fifty times their size while they are scored
 
 
 def spelled(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
