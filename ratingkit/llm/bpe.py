@@ -33,7 +33,7 @@ PRE_TOKEN = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 NEVER = np.iinfo(np.int64).max
 SHORT_WORD = 64
-MAX_KNOWN = 150_000
+MAX_KNOWN = 400_000
 CHUNK_BYTES = 4 << 20
 
 
@@ -130,7 +130,9 @@ class BytePairs:
         """Tokens by greedy longest match."""
         get, reach, found, start, size = self.proposals.get, self.reach.get, [], 0, len(word)
         while start < size:
-            end = min(size, start + reach(word[start:start + 3], 2))
+            end = start + reach(word[start:start + 3], 2)
+            if end > size:
+                end = size
             while (token := get(word[start:end])) is None:
                 end -= 1
             found.append(token)
@@ -223,14 +225,24 @@ class BytePairs:
         return [t for part in self.special_pattern.split(text)
                 for t in ([part] if part in self.special else PRE_TOKEN.findall(part))]
 
-    def encode(self, texts: list[str], known: dict[str, list[int]]) -> list[np.ndarray]:
-        """The token ids of each text. ``known`` keeps the tokens of words between calls."""
+    def encode(self, texts: list[str], known: dict[str, bytes]) -> list[np.ndarray]:
+        """The token ids of each text. ``known`` keeps the tokens of words between calls, 4 bytes each.
+
+        Beyond MAX_KNOWN words, only those of these texts are kept.
+        """
         cut = [self.pre_tokens(t) for t in texts]
-        new = list(set(chain.from_iterable(cut)) - known.keys())
-        known.update(zip(new, self.encode_words(new)[0]))
-        known.update((t, [i]) for t, i in self.special.items())
+        words = set(chain.from_iterable(cut))
+        new = list(words - known.keys())
+        tokens = self.encode_words(new)[0]
+        ids = np.fromiter(chain.from_iterable(tokens), np.int32).tobytes()
+        ends = (4 * np.cumsum([0, *map(len, tokens)])).tolist()
+        known.update((w, ids[a:b]) for w, a, b in zip(new, ends, ends[1:]))
+        known.update((t, np.int32(i).tobytes()) for t, i in self.special.items())
+        if len(known) > MAX_KNOWN:
+            for word in known.keys() - words - self.special.keys():
+                del known[word]
         look = known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(look, words)), np.int32) for words in cut]
+        return [np.frombuffer(b"".join(map(look, words)), np.int32) for words in cut]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
@@ -260,8 +272,6 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, known = _loaded(sent.value), {}
         for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
-            if len(known) > MAX_KNOWN:
-                known.clear()
             ids = pairs.encode([t or "" for t in chunk["text"].to_pylist()], known)
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
