@@ -22,12 +22,8 @@ map-side.
 
 * User CF counts shared businesses with a sparse product: the rows
   (u, i, j) for j rated by u meet the rows (i, v, j) for v a rater of i on
-  (i, j). Its input costs, per rater v, |I(v)| times the number of
-  requested businesses v rated, and its output is the total overlap of the
-  requested users with their neighbours; only neighbours with a positive
-  weight appear. Raters above ``dense_user_limit`` ratings skip the product
-  (their input would grow with the square of their activity) and are
-  matched by ``pair_overlap``, whose cost per pair is the smaller history.
+  (i, j). Its output is the total overlap of the requested users with
+  their neighbours; only neighbours with a positive weight appear.
 * Item CF takes the businesses j each requesting user rated and counts
   the overlap of (i, j) with ``pair_overlap``, expanding the smaller rater
   set of the two, so the hot business is never expanded against a small
@@ -47,71 +43,52 @@ from ratingkit.functions.expressions import jaccard
 from ratingkit.operators.pairs import PAIR
 from ratingkit.operators.similarity import member_stats, pair_overlap
 from ratingkit.operators.stats import leave_one_out
+from ratingkit.session import stored
 
 NEIGHBOR_COLUMNS = ["user_id", "business_id", "neighbor_id", "similarity", "neighbor_stars"]
 PREDICTION_COLUMNS = ["user_id", "business_id", "prediction"]
 
 
-# Raters with more ratings than this are matched by set expansion instead of the
-# sparse product, which would pair each of their ratings with each other one.
-DENSE_USER_LIMIT = 5000
-
-
-def _user_weighted_neighbors(pairs: DataFrame, train: DataFrame,
-                             dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
+def _user_weighted_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """User-CF neighbours of each pair with weights, via a sparse product.
 
     For a pair (u, i) and a rater v of i, the overlap |I(u) ∩ I(v)| is the
     number of businesses j rated by both. Joining (u, i, j) for j in I(u)
     with (i, v, j) for j in I(v), v a rater of i, on (i, j) produces one row
     per shared business, so only neighbours with a positive weight ever
-    appear and the work is the total overlap itself. Raters with more than
-    ``dense_user_limit`` ratings are matched with ``pair_overlap`` instead,
-    which costs at most the requesting user's own history per pair; that
-    branch is planned only when such raters exist (a one-row check).
+    appear and the work is the total overlap itself.
     """
-    stats = train.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.avg("stars").alias("m"))
+    stats = stored(train.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.avg("stars").alias("m")), "user-stats")
     requested = pairs.select(*PAIR)
-    requested_items = requested.select("business_id").distinct()
-    light = stats.filter(F.col("n") <= dense_user_limit)
-    heavy = stats.filter(F.col("n") > dense_user_limit)
-
+    requested_items = stored(requested.select("business_id").distinct(), "requested-businesses")
     mine = (requested.join(stats.select("user_id", F.col("n").alias("u_n")), "user_id")
             .join(train.select("user_id", F.col("business_id").alias("_j")), "user_id"))
     raters = (train.join(requested_items, "business_id", "left_semi")
               .select("business_id", F.col("user_id").alias("neighbor_id"),
                       F.col("stars").alias("neighbor_stars")))
-    light_raters = raters.join(
-        light.select(F.col("user_id").alias("neighbor_id"), F.col("n").alias("nb_n"),
-                     F.col("s").alias("nb_sum"), F.col("m").alias("nb_mean")), "neighbor_id")
-    theirs = light_raters.join(
+    theirs = raters.join(
+        stats.select(F.col("user_id").alias("neighbor_id"), F.col("n").alias("nb_n"),
+                     F.col("s").alias("nb_sum"), F.col("m").alias("nb_mean")), "neighbor_id").join(
         train.select(F.col("user_id").alias("neighbor_id"), F.col("business_id").alias("_j")),
         "neighbor_id")
     carried = ["neighbor_stars", "u_n", "nb_n", "nb_sum", "nb_mean"]
-    shared = (mine.hint("shuffle_hash").join(theirs, ["business_id", "_j"])
+    shared = (mine.join(theirs, ["business_id", "_j"])
               .filter(F.col("neighbor_id") != F.col("user_id"))
               .groupBy(*PAIR, "neighbor_id")
               .agg(F.count(F.lit(1)).alias("shared"), *[F.first(c).alias(c) for c in carried]))
-    light_rows = shared.select(
+    return shared.select(
         *PAIR, "neighbor_id", "neighbor_stars",
         jaccard(F.col("shared"), F.col("u_n"), F.col("nb_n")).alias("similarity"),
         "nb_n", "nb_sum", "nb_mean")
 
-    if heavy.limit(1).count() == 0:
-        return light_rows
-    heavy_candidates = requested.join(
-        raters.join(heavy.select(F.col("user_id").alias("neighbor_id")), "neighbor_id", "left_semi"),
-        "business_id").filter(F.col("neighbor_id") != F.col("user_id"))
-    heavy_rows = _overlap_weights(heavy_candidates, train, "user")
-    return light_rows.unionByName(heavy_rows)
-
 
 def _overlap_weights(candidates: DataFrame, train: DataFrame, axis: str) -> DataFrame:
     """Weights of given candidate neighbours by set expansion (``pair_overlap``)."""
     target, other = ("user_id", "business_id") if axis == "user" else ("business_id", "user_id")
     membership = train.select(F.col(target).alias("_entity"), F.col(other).alias("_member"))
-    stats = member_stats(train.select(F.col(target).alias("_entity"), "stars"), "_entity", "stars")
+    stats = stored(member_stats(train.select(F.col(target).alias("_entity"), "stars"), "_entity", "stars"),
+                   "member-stats")
     needed = candidates.select(target, "neighbor_id").distinct()
     overlap = pair_overlap(needed, target, "neighbor_id", membership, "_entity", "_member", stats)
     weights = overlap.select(
@@ -123,8 +100,7 @@ def _overlap_weights(candidates: DataFrame, train: DataFrame, axis: str) -> Data
         *PAIR, "neighbor_id", "neighbor_stars", "similarity", "nb_n", "nb_sum", "nb_mean")
 
 
-def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str,
-                        dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
+def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str) -> DataFrame:
     """Candidate neighbours of each pair with weight and neighbour statistics.
 
     ``axis='user'``: neighbours are other raters of the business.
@@ -134,17 +110,16 @@ def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str,
     ``nb_mean``.
     """
     if axis == "user":
-        return _user_weighted_neighbors(pairs, train, dense_user_limit)
+        return _user_weighted_neighbors(pairs, train)
     ratings = train.select("user_id", F.col("business_id").alias("neighbor_id"),
                            F.col("stars").alias("neighbor_stars"))
     candidates = pairs.select(*PAIR).join(ratings, "user_id")
     return _overlap_weights(candidates, train, "business")
 
 
-def user_neighbors(pairs: DataFrame, train: DataFrame,
-                   dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
+def user_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """Per requested pair (u, i): the other raters v of i with Jaccard w(u, v) > 0."""
-    return _weighted_neighbors(pairs, train, "user", dense_user_limit).select(*NEIGHBOR_COLUMNS)
+    return _weighted_neighbors(pairs, train, "user").select(*NEIGHBOR_COLUMNS)
 
 
 def business_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
@@ -152,8 +127,7 @@ def business_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
     return _weighted_neighbors(pairs, train, "business").select(*NEIGHBOR_COLUMNS)
 
 
-def neighbor_support(pairs: DataFrame, train: DataFrame,
-                     dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
+def neighbor_support(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """Per pair: how many neighbours, and how much weight, stand behind user and item CF.
 
     ``user_neighbors`` and ``user_weight`` count the raters v of i with
@@ -166,7 +140,7 @@ def neighbor_support(pairs: DataFrame, train: DataFrame,
             F.count(F.lit(1)).alias(f"{prefix}_neighbors"),
             F.sum(F.abs("similarity")).alias(f"{prefix}_weight"))
 
-    users = support(_weighted_neighbors(pairs, train, "user", dense_user_limit), "user")
+    users = support(_weighted_neighbors(pairs, train, "user"), "user")
     items = support(_weighted_neighbors(pairs, train, "business"), "business")
     rows = pairs.select(*PAIR).join(users, PAIR, "left").join(items, PAIR, "left")
     return rows.select(
@@ -203,17 +177,13 @@ def combine_neighbors(pairs: DataFrame, neighbors: DataFrame, target_means: Data
 
 
 def _target_means(train: DataFrame, target: str) -> DataFrame:
-    return train.groupBy(target).agg(F.avg("stars").alias("target_mean"))
+    return stored(train.groupBy(target).agg(F.avg("stars").alias("target_mean")), "target-means")
 
 
 def predict_user_cf(pairs: DataFrame, train: DataFrame, leave_one_out: bool = False,
-                    cold_value: float = 0.0, dense_user_limit: int = DENSE_USER_LIMIT) -> DataFrame:
-    """User-based CF; unknown users get ``cold_value``, no neighbour gives mean(u).
-
-    ``dense_user_limit`` only chooses how the weights of very active
-    raters are computed; the result does not depend on it.
-    """
-    neighbors = _weighted_neighbors(pairs, train, "user", dense_user_limit)
+                    cold_value: float = 0.0) -> DataFrame:
+    """User-based CF; unknown users get ``cold_value``, no neighbour gives mean(u)."""
+    neighbors = _weighted_neighbors(pairs, train, "user")
     return combine_neighbors(pairs, neighbors, _target_means(train, "user_id"), "user_id",
                              leave_one_out, cold_value)
 

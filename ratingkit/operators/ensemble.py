@@ -16,11 +16,12 @@ twice counts twice.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.functions.expressions import md5_prefix_int
-from ratingkit.operators.pairs import PAIR
+from ratingkit.operators.pairs import PAIR, with_cold_start_flags
 from ratingkit.operators.regression import linear_prediction, ols_fit
 
 STACK_INPUTS = ["item_baseline", "user_cf", "item_cf", "feature_regression", "user_mean"]
@@ -118,3 +119,43 @@ def cross_validated_scores(stacked: DataFrame, labelled: DataFrame, folds: int =
             *PAIR, "stars", "fold", linear_prediction(coefficients).alias("prediction"))
         scored = part if scored is None else scored.unionByName(part)
     return scored
+
+
+def blend_by_segment(stacked: DataFrame, labelled: DataFrame, train: DataFrame,
+                     shared: list[tuple[str, float | None]]) -> DataFrame:
+    """One row for warm and one for cold pairs: their own blend, its error and that of the ``shared`` one.
+
+    Means and covariances of each segment come from one aggregate. Where
+    inputs coincide, as the fallbacks of cold pairs do, many fits are equally
+    good; the one with the smallest sum of squared weights is taken.
+    """
+    spark = stacked.sparkSession
+    rows = with_cold_start_flags(labelled.select(*PAIR, "stars").join(stacked, PAIR), train).withColumn(
+        "segment", F.when(F.col("segment") == "warm", "warm").otherwise("cold"))
+    columns = [*STACK_INPUTS, "stars"]
+    sums = {r["segment"]: r for r in rows.groupBy("segment").agg(
+        F.count("stars").alias("n"), *[F.avg(c).alias(c) for c in columns],
+        *[F.covar_pop(a, b).alias(f"{a} {b}") for a in columns for b in columns]).collect()}
+    shared_fit = dict(shared)
+    found = []
+    for segment in ("warm", "cold"):
+        if segment not in sums:
+            found.append((segment, 0, *[None] * (len(STACK_INPUTS) + 3)))
+            continue
+        r = sums[segment]
+        means = np.array([r[c] for c in STACK_INPUTS])
+        spread = np.array([[r[f"{a} {b}"] for b in STACK_INPUTS] for a in STACK_INPUTS])
+        with_stars = np.array([r[f"{a} stars"] for a in STACK_INPUTS])
+
+        def error(weights: np.ndarray, intercept: float) -> float:
+            bias = r["stars"] - intercept - weights @ means
+            square = bias ** 2 + r["stars stars"] - 2 * weights @ with_stars + weights @ spread @ weights
+            return float(np.sqrt(max(square, 0.0)))
+
+        weights = np.linalg.pinv(spread, rcond=1e-10, hermitian=True) @ with_stars
+        intercept = r["stars"] - weights @ means
+        common = np.array([shared_fit[c] or 0.0 for c in STACK_INPUTS])
+        found.append((segment, r["n"], float(intercept), *map(float, weights), error(weights, intercept),
+                      error(common, shared_fit["intercept"] or 0.0)))
+    fields = ", ".join(f"{c} DOUBLE" for c in ("intercept", *STACK_INPUTS, "rmse", "shared_rmse"))
+    return spark.createDataFrame(found, f"segment STRING, n_rows BIGINT, {fields}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingkit.session import stored
+
 PAIR = ["user_id", "business_id"]
 
 
@@ -26,7 +28,7 @@ def labelled_requests(requests: DataFrame, holdout: str = "validation") -> DataF
 
 
 def known_ids(train: DataFrame, column: str, flag: str) -> DataFrame:
-    return train.select(column).distinct().withColumn(flag, F.lit(True))
+    return stored(train.select(column).distinct().withColumn(flag, F.lit(True)), "known-ids")
 
 
 def segment_of(user_known, business_known):

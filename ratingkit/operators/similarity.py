@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.functions.expressions import jaccard
 from ratingkit.operators.skew import pairs_within_groups
+from ratingkit.session import stored
 
 
 def member_stats(membership: DataFrame, entity: str, value: str | None = None) -> DataFrame:
@@ -45,7 +46,7 @@ def pair_overlap(pairs: DataFrame, left: str, right: str, membership: DataFrame,
     least one member.
     """
     if stats is None:
-        stats = member_stats(membership, entity)
+        stats = stored(member_stats(membership, entity), "member-stats")
     stat_cols = [c for c in stats.columns if c != entity]
     left_stats = stats.select(F.col(entity).alias(left),
                               *[F.col(c).alias(f"left_{c}") for c in stat_cols])
@@ -76,7 +77,7 @@ def co_member_pairs(membership: DataFrame, entity: str, member: str,
 
     Returns ``left, right, shared, jaccard``.
     """
-    sizes = member_stats(membership, entity)
+    sizes = stored(member_stats(membership, entity), "member-stats")
     rows = membership.join(sizes, entity).select(F.col(member).alias("_m"), entity, "n")
     both = pairs_within_groups(rows, ["_m"], entity, left, right, carry=["n"])
     shared = both.groupBy(left, right, f"{left}_n", f"{right}_n").agg(
@@ -122,7 +123,7 @@ def prefix_candidates(membership: DataFrame, entity: str, member: str, threshold
     ``left, right, left_n, right_n`` pairs whose sizes also pass the length
     filter min(n) >= t max(n).
     """
-    freq = membership.groupBy(member).agg(F.count(F.lit(1)).alias("_freq"))
+    freq = stored(membership.groupBy(member).agg(F.count(F.lit(1)).alias("_freq")), "member-frequencies")
     klass = F.floor(F.log2(F.col("_freq").cast("double"))).cast("int")
     bucket = klass * sub_buckets + F.pmod(F.xxhash64(F.col(member)), F.lit(sub_buckets)).cast("int")
     keyed = membership.join(freq, member).select(entity, member, "_freq", bucket.alias("_bucket"))

@@ -6,14 +6,12 @@ same LSH bucket. A plain self-join on the group key sends a whole group to
 one task, and that task emits n^2 / 2 pairs on its own; with one business
 holding a tenth of all ratings, that task alone would do most of the work.
 
-``pairs_within_groups`` salts the join: a group of n rows is given
-``s = ceil(n / rows_per_salt)`` salt values (at most ``max_salts``). Each
-row on the left takes one salt, a hash of its item; each row on the right
-is copied once per salt. Every pair is still produced exactly once (the
-left row meets the one copy of the right row with its salt), but a hot
-group's pairs are spread over ``s`` join keys, hence over ``s`` tasks. The
-extra input is ``s`` copies of the hot group's rows, small next to the
-``n^2 / 2`` pairs it produces.
+``pairs_within_groups`` cuts a group of n rows into ``s = ceil(n / rows_per_block)``
+blocks by a hash of the item, and joins block by block. Each row on the left is
+copied to all blocks on the right and the other way round, so a task gets two
+blocks at a time and never a whole hot group. Every pair still comes out exactly
+once. The copies number 2 s for each row, small next to the ``n^2 / 2`` pairs
+that the group produces.
 """
 
 from __future__ import annotations
@@ -23,13 +21,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 2000
-MAX_SALTS = 512
+from ratingkit.session import stored
+
+ROWS_PER_BLOCK = 2000
 
 
 def pairs_within_groups(rows: DataFrame, group: Sequence[str], item: str, left: str, right: str,
                         carry: Sequence[str] = (), group_size: str | None = None,
-                        rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALTS) -> DataFrame:
+                        rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """One row per group and pair of its items with ``left < right``.
 
     ``rows`` holds unique ``(group..., item)`` rows. When the rows already
@@ -40,16 +39,17 @@ def pairs_within_groups(rows: DataFrame, group: Sequence[str], item: str, left:
     """
     group = list(group)
     if group_size is None:
-        sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_group_n"))
+        sizes = stored(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_group_n")), "group-sizes")
         rows = rows.join(sizes, group)
         group_size = "_group_n"
-    salts = F.least(F.lit(max_salts),
-                    F.greatest(F.lit(1), F.ceil(F.col(group_size) / F.lit(rows_per_salt))))
-    sized = rows.withColumn("_salts", salts.cast("int"))
-    a = sized.select(*group, F.col(item).alias(left),
-                     *[F.col(c).alias(f"{left}_{c}") for c in carry],
-                     F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int").alias("_salt"))
-    b = sized.select(*group, F.col(item).alias(right),
-                     *[F.col(c).alias(f"{right}_{c}") for c in carry],
-                     F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
-    return a.join(b, [*group, "_salt"]).filter(F.col(left) < F.col(right)).drop("_salt")
+    blocks = F.greatest(F.lit(1), F.ceil(F.col(group_size) / F.lit(rows_per_block))).cast("int")
+    sized = rows.withColumn("_blocks", blocks)
+    own = F.pmod(F.xxhash64(F.col(item)), F.col("_blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+
+    def side(name: str, left_block, right_block) -> DataFrame:
+        return sized.select(*group, F.col(item).alias(name), *[F.col(c).alias(f"{name}_{c}") for c in carry],
+                            left_block.alias("_left"), right_block.alias("_right"))
+
+    return (side(left, own, every).join(side(right, every, own), [*group, "_left", "_right"])
+            .filter(F.col(left) < F.col(right)).drop("_left", "_right"))

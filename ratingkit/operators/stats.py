@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingkit.session import stored
+
 
 def _means(train: DataFrame, key: str) -> DataFrame:
     return train.groupBy(key).agg(F.avg("stars").alias("mean_stars"),
@@ -59,8 +61,8 @@ def leave_one_out_means(train: DataFrame) -> DataFrame:
     Uses aggregate-then-join rather than a window, so a business with a
     large share of the ratings is never held in one window partition.
     """
-    users = rating_sums(train, "user_id", "u")
-    items = rating_sums(train, "business_id", "b")
+    users = stored(rating_sums(train, "user_id", "u"), "user-sums")
+    items = stored(rating_sums(train, "business_id", "b"), "business-sums")
     joined = train.select("user_id", "business_id", "stars").join(users, "user_id").join(
         items, "business_id")
     return joined.select(

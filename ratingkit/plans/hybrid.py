@@ -168,6 +168,9 @@ class HybridRun:
         return rows.withColumn("global_mean", F.lit(mean).cast("double"))
 
 
+CSV_NULL = "\\N"  # an empty field is an empty id
+
+
 def write_predictions_csv(predictions: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``user_id,business_id,prediction`` sorted by both ids into the new folder ``path``.
 
@@ -183,11 +186,14 @@ def write_predictions_csv(predictions: DataFrame, path: str, single_file: bool =
         ordered = ordered.coalesce(1)
     (ordered.write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
-     .option("quoteAll", False).option("emptyValue", '""')
+     .option("emptyValue", '""').option("nullValue", CSV_NULL)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a predictions CSV written by ``write_predictions_csv``."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", CSV_NULL)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema("user_id STRING, business_id STRING, prediction DOUBLE").csv(path))

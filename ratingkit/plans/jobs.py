@@ -30,7 +30,7 @@ from ratingkit.operators import (
 )
 from ratingkit.plans import hybrid, upsert
 from ratingkit.plans.hybrid import HybridRun, read_predictions_csv
-from ratingkit.session import mark_complete, materialize, new_version, output_folder, run_folder
+from ratingkit.session import mark_complete, materialize, new_version, output_folder, run_folder, stored
 from ratingkit.sources import files
 from ratingkit.sources import raw_lines as raw
 from ratingkit.sources import tables
@@ -85,11 +85,10 @@ def latest_reviewer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.latest_reviewer_profile(tables.reviewers(spark, data_dir))
 
 
-def upsert_ratings_table(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         max_days: int | None = None) -> DataFrame:
+def upsert_ratings_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed day by day into the stored ratings table and return the table."""
     root = _fresh(spark, "ratings_table", output_dir)
-    upsert.merge_feed_by_day(tables.reviews(spark, data_dir), root, max_days)
+    upsert.merge_feed_by_day(tables.reviews(spark, data_dir), root)
     return upsert.ratings_table(spark, root)
 
 
@@ -150,7 +149,7 @@ def business_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leave_one_out_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.leave_one_out_means(_train(spark, data_dir))
+    return stats.leave_one_out_means(_materialized_train(spark, data_dir, "leave_one_out_means"))
 
 
 def global_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +161,8 @@ def scoring_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_ops.cold_start_flags(_pairs(spark, data_dir), _train(spark, data_dir))
+    return pair_ops.cold_start_flags(stored(_pairs(spark, data_dir), "pairs"),
+                                     _materialized_train(spark, data_dir, "cold_start_flags"))
 
 
 # ---------------------------------------------------------------- ids
@@ -297,7 +297,8 @@ def cf_neighbor_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_item_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cf.predict_item_baseline(_pairs(spark, data_dir), _train(spark, data_dir))
+    return cf.predict_item_baseline(stored(_pairs(spark, data_dir), "pairs"),
+                                    _materialized_train(spark, data_dir, "predict_item_baseline"))
 
 
 def predict_lsh_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,6 +404,12 @@ def predict_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return HybridRun.from_folder(spark, data_dir).predictions
 
 
+def blend_weights_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blend fitted on warm and on cold pairs alone, with the error of both fits."""
+    run = HybridRun.from_folder(spark, data_dir)
+    return ensemble.blend_by_segment(run.stacked, run.labelled, run.train, run.blend_coefficients)
+
+
 def _hybrid_to_csv(spark: SparkSession, data_dir: str, use_lsh: bool, name: str,
                    output_dir: str | None) -> DataFrame:
     path = _out(spark, name, output_dir)

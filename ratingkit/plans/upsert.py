@@ -13,15 +13,15 @@ The stored table lives under one root folder:
 Merging is a maximum per pair, which is associative and idempotent: a late
 row never overwrites a newer rating, a copy changes nothing, and merging a
 day again adds no rows, because none of its rows is greater than what is
-stored. The pending days of one run are therefore merged in one Spark job
-(each day's rows reduced on their own, oldest day first in the record)
-instead of one job per day; ``max_days`` limits a run to the oldest
-pending days.
+stored. The pending days of one calendar year are therefore merged in one
+Spark job (each day's rows reduced on their own) and recorded before the next
+year starts, so a stop costs at most one year's work. Days are UTC days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from ratingkit.operators.ratings import RATING_COLUMNS, latest_by_key
 from ratingkit.session import path_exists
 
 PAIR = ["user_id", "business_id"]
+CHANGE_SCHEMA = "user_id STRING, business_id STRING, stars DOUBLE, review_id STRING, created_at TIMESTAMP"
 
 
 def merged_days(spark: SparkSession, root: str) -> list[dt.date]:
@@ -39,35 +40,44 @@ def merged_days(spark: SparkSession, root: str) -> list[dt.date]:
     path = f"{root}/_merged"
     if not path_exists(spark, path):
         return []
-    return [r["day"] for r in spark.read.parquet(path).select("day").distinct().orderBy("day").collect()]
+    days = spark.read.schema("day DATE").parquet(path).distinct().orderBy("day")
+    return [r["day"] for r in days.collect()]
 
 
 def ratings_table(spark: SparkSession, root: str) -> DataFrame:
     """The current ratings table: the latest change per pair."""
     path = f"{root}/changes"
     if not path_exists(spark, path):
-        schema = "user_id STRING, business_id STRING, stars DOUBLE, review_id STRING, created_at TIMESTAMP"
-        return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path).select(*RATING_COLUMNS)
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    # A stop during the first write leaves a folder without files, hence the schema.
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(path).select(*RATING_COLUMNS)
     return latest_by_key(changes, PAIR, ["created_at", "review_id"], ["stars"]).select(*RATING_COLUMNS)
 
 
-def merge_feed_by_day(reviews: DataFrame, root: str, max_days: int | None = None) -> list[dt.date]:
-    """Merge the unmerged ingest days of ``reviews`` into the table at ``root``.
+def with_day(reviews: DataFrame) -> DataFrame:
+    """``reviews`` with the UTC day of ingestion."""
+    return reviews.withColumn("day", F.expr(
+        "date_from_unix_date(cast(floor(unix_micros(ingested_at) / 86400000000) as int))"))
+
+
+def merge_feed_by_day(reviews: DataFrame, root: str) -> list[dt.date]:
+    """Merge the unmerged ingest days of ``reviews`` into the table at ``root``, oldest first.
 
     Returns the days merged by this call. The list of days (one value per
     calendar day of the feed) is the only thing collected to the driver.
     """
-    spark = reviews.sparkSession
-    feed = reviews.withColumn("day", F.to_date(F.col("ingested_at")))
-    all_days = [r["day"] for r in feed.select("day").distinct().orderBy("day").collect()]
-    done = set(merged_days(spark, root))
+    all_days = [r["day"] for r in with_day(reviews).select("day").distinct().orderBy("day").collect()]
+    done = set(merged_days(reviews.sparkSession, root))
     pending = [d for d in all_days if d not in done]
-    if max_days is not None:
-        pending = pending[:max_days]
-    if not pending:
-        return []
-    batch = feed.filter(F.col("day").isin(pending) & is_valid_stars(F.col("stars")))
+    for _, days in itertools.groupby(pending, key=lambda day: day.year):
+        merge_days(reviews, root, [*days])
+    return pending
+
+
+def merge_days(reviews: DataFrame, root: str, days: list[dt.date]) -> None:
+    """Merge the rows ingested on ``days`` and record the days as merged."""
+    spark = reviews.sparkSession
+    batch = with_day(reviews).filter(F.col("day").isin(days) & is_valid_stars(F.col("stars")))
     per_day = latest_by_key(batch.select("day", *RATING_COLUMNS), ["day", *PAIR],
                             ["created_at", "review_id"], ["stars"])
     current = ratings_table(spark, root).select(
@@ -80,7 +90,6 @@ def merge_feed_by_day(reviews: DataFrame, root: str, max_days: int | None = None
     run_id = uuid.uuid4().hex[:12]
     wins.select(*RATING_COLUMNS, "day").write.mode("errorifexists").parquet(
         f"{root}/changes/run={run_id}")
-    record = spark.createDataFrame([(d,) for d in pending], "day DATE").withColumn(
+    record = spark.createDataFrame([(d,) for d in days], "day DATE").withColumn(
         "merged_at", F.current_timestamp())
     record.write.mode("append").parquet(f"{root}/_merged")
-    return pending

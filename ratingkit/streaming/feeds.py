@@ -1,22 +1,14 @@
 """Streaming jobs over the review feed and the request stream.
 
-The review feed keeps, per (user, business), the winning rating (greatest
-``(created_at, review_id)``) in Structured Streaming state, with
-``applyInPandasWithState`` keyed by the pair. When an arriving row beats
-the stored winner, the operator emits one change row: the new rating and
-the stars it replaces. The changes go to an append-only parquet change log
-through the exactly-once file sink, so a restart from the checkpoint
-neither loses nor repeats a change, and no micro-batch ever re-reads the
-log: the comparison is against the state store, which holds one small row
-per pair. No watermark is used: a late row is never dropped, it simply
-loses against a newer rating of the same pair.
-
-From the change log:
-
-* the ratings table is the latest change per pair;
-* per-user and per-business means are sums of the rating deltas
-  (new - replaced) and counts of first ratings, combined map-side, so a
-  very active user or a very popular business costs no more than any other.
+The review feed keeps the winning rating of each (user, business), the one with
+the greatest ``(created_at, review_id)``, as the state of a built-in aggregate.
+Every micro-batch adds the winners of the pairs it touched to a log, so its cost
+follows the new rows and not the log. No watermark is used: a late row is never
+dropped, it simply loses against a newer rating of the same pair.
+
+The ratings table is the latest row per pair of the log, and the means per user
+and per business are aggregates of it. Both stay right if a batch is repeated
+after a stop.
 
 Request scoring is a stream-static join against a training table and
 business means materialised once before the stream starts, written with the
@@ -25,69 +17,55 @@ exactly-once file sink.
 
 from __future__ import annotations
 
-import pandas as pd
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratingkit.functions.expressions import is_valid_stars
 from ratingkit.operators.ratings import RATING_COLUMNS, latest_by_key
+from ratingkit.session import path_exists, stored
 
 PAIR = ["user_id", "business_id"]
 REVIEW_SCHEMA = ("review_id STRING, user_id STRING, business_id STRING, stars DOUBLE, "
                  "created_at TIMESTAMP, ingested_at TIMESTAMP")
 REQUEST_SCHEMA = ("request_id BIGINT, user_id STRING, business_id STRING, stars DOUBLE, "
                   "holdout STRING, requested_at TIMESTAMP")
-CHANGE_COLUMNS = RATING_COLUMNS + ["replaced_stars"]
+LOG_SCHEMA = "user_id STRING, business_id STRING, stars DOUBLE, review_id STRING, created_at TIMESTAMP"
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str, schema: str,
+def read_stream(spark: SparkSession, folder: str, table: str, schema: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A parquet file stream of the files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A parquet file stream of ``table``, a single file or a folder to which files are added.
+
+    The path is written as a pattern, which a file stream accepts for both.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-CHANGE_SCHEMA = ("user_id STRING, business_id STRING, stars DOUBLE, review_id STRING, "
-                 "created_us BIGINT, replaced_stars DOUBLE")
-WINNER_STATE_SCHEMA = "created_us BIGINT, review_id STRING, stars DOUBLE"
-
+    return reader.parquet(f"{folder.rstrip('/')}/[{table[0]}]{table[1:]}")
 
-def _keep_winner(key, batches, state):
-    """Fold the pair's new rows into its stored winner; emit a change if the winner moved."""
-    stored = state.get if state.exists else None
-    best = stored
-    for pdf in batches:
-        for created_us, review_id, stars in zip(pdf["created_us"], pdf["review_id"], pdf["stars"]):
-            if best is None or (int(created_us), review_id) > (best[0], best[1]):
-                best = (int(created_us), review_id, float(stars))
-    if best is not None and best != stored:
-        state.update(best)
-        yield pd.DataFrame({
-            "user_id": [key[0]], "business_id": [key[1]], "stars": [best[2]],
-            "review_id": [best[1]], "created_us": [best[0]],
-            "replaced_stars": [None if stored is None else float(stored[2])]},
-        ).astype({"replaced_stars": "float64"})
 
-
-def rating_changes(reviews_stream: DataFrame) -> DataFrame:
-    """Stream of winning-rating changes (``CHANGE_COLUMNS``) from a review stream."""
-    valid = reviews_stream.filter(is_valid_stars(F.col("stars"))).select(
-        *PAIR, "stars", "review_id", F.unix_micros("created_at").alias("created_us"))
-    changes = valid.groupBy(*PAIR).applyInPandasWithState(
-        _keep_winner, CHANGE_SCHEMA, WINNER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return changes.select(*PAIR, "stars", "review_id",
-                          F.timestamp_micros("created_us").alias("created_at"), "replaced_stars")
+def winning_ratings(reviews_stream: DataFrame) -> DataFrame:
+    """The latest valid rating of each pair, kept up to date as state."""
+    latest = F.max(F.struct("created_at", "review_id", "stars")).alias("latest")
+    return (reviews_stream.filter(is_valid_stars(F.col("stars"))).groupBy(*PAIR).agg(latest)
+            .select(*PAIR, "latest.stars", "latest.review_id", "latest.created_at"))
 
 
 def run_review_stream(reviews_stream: DataFrame, log_path: str, checkpoint_path: str,
                       available_now: bool = True):
-    """Start (and, with ``available_now``, finish) the change-log stream."""
-    writer = (rating_changes(reviews_stream).writeStream.format("parquet")
-              .option("path", log_path).option("checkpointLocation", checkpoint_path)
-              .outputMode("append"))
+    """Start (and, with ``available_now``, finish) the stream that logs changed winners.
+
+    Each micro-batch adds a folder with the winners of the pairs it touched.
+    A batch that is repeated after a stop adds equal rows, which the latest
+    rating per pair absorbs.
+    """
+    def add(batch: DataFrame, number: int) -> None:
+        batch.write.parquet(f"{log_path}/batch-{number}-{uuid.uuid4().hex[:8]}")
+
+    writer = (winning_ratings(reviews_stream).writeStream.foreachBatch(add)
+              .option("checkpointLocation", checkpoint_path).outputMode("update"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -97,32 +75,23 @@ def run_review_stream(reviews_stream: DataFrame, log_path: str, checkpoint_path:
 
 def ratings_from_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The ratings table: the latest valid rating per pair."""
-    log = spark.read.parquet(log_path).select(*RATING_COLUMNS)
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    log = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(log_path)
     return latest_by_key(log, PAIR, ["created_at", "review_id"], ["stars"]).select(*RATING_COLUMNS)
 
 
 def means_from_log(spark: SparkSession, log_path: str, key: str) -> DataFrame:
-    """``key, mean_stars, rating_count`` from the rating deltas of the change log.
-
-    Each change adds ``stars - replaced_stars`` to the sum and counts once
-    when it is the pair's first rating. Each change replaces exactly the
-    previous winner of its pair, so the sums telescope to the final ratings.
-    """
-    log = spark.read.parquet(log_path)
-    deltas = log.select(
-        key, (F.col("stars") - F.coalesce(F.col("replaced_stars"), F.lit(0.0))).alias("_d"),
-        F.when(F.col("replaced_stars").isNull(), 1).otherwise(0).alias("_c"))
-    totals = deltas.groupBy(key).agg(F.sum("_d").alias("_sum"), F.sum("_c").cast("bigint").alias(
-        "rating_count"))
-    return totals.filter(F.col("rating_count") > 0).select(
-        key, (F.col("_sum") / F.col("rating_count")).alias("mean_stars"), "rating_count")
+    """``key, mean_stars, rating_count`` of the ratings table."""
+    return ratings_from_log(spark, log_path).groupBy(key).agg(
+        F.avg("stars").alias("mean_stars"), F.count("stars").alias("rating_count"))
 
 
 def run_request_scoring(requests_stream: DataFrame, train: DataFrame, output_path: str,
                         checkpoint_path: str, available_now: bool = True):
     """Score each arriving request: known rating, else business mean, else 0.0."""
     known = train.select(*PAIR, F.col("stars").alias("_known"))
-    means = train.groupBy("business_id").agg(F.avg("stars").alias("_mean"))
+    means = stored(train.groupBy("business_id").agg(F.avg("stars").alias("_mean")), "business-means")
     scored = (requests_stream.select("request_id", *PAIR)
               .join(known, PAIR, "left").join(means, "business_id", "left")
               .select("request_id", *PAIR,

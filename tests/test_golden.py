@@ -126,14 +126,3 @@ def test_neighbors_exclude_self_for_users_only(train, labelled):
     assert items[("u1", "a", "a")] == 1.0
     assert not any(k[0] == "u9" for k in items)
     assert all(v > 0 and not math.isnan(v) for v in items.values())
-
-
-@pytest.mark.parametrize("limit", [0, 2, 3])
-def test_user_cf_is_the_same_when_raters_are_matched_by_probing(train, labelled, limit):
-    _check(cf.predict_user_cf(labelled, train, dense_user_limit=limit), USER_CF)
-    _check(cf.predict_user_cf(labelled, train, leave_one_out=True, dense_user_limit=limit),
-           USER_CF_LOO)
-    plain = sorted(map(tuple, cf.user_neighbors(labelled, train).collect()))
-    probed = sorted(map(tuple, cf.user_neighbors(labelled, train, dense_user_limit=limit).collect()))
-    assert [r[:3] for r in plain] == [r[:3] for r in probed]
-    assert all(a[3] == pytest.approx(b[3]) and a[4] == b[4] for a, b in zip(plain, probed))

@@ -3,6 +3,7 @@
 import os
 
 from ratingkit.plans import jobs
+from ratingkit.plans.hybrid import read_predictions_csv, write_predictions_csv
 from ratingkit.session import current_version
 
 
@@ -37,3 +38,10 @@ def test_prediction_csv_is_headed_and_sorted(spark, data_root, scratch):
     keys = [tuple(line.split(",")[:2]) for line in lines]
     assert keys == sorted(keys)
     assert len(keys) == result.count()
+
+
+def test_prediction_csv_keeps_odd_ids(spark, scratch):
+    rows = [(" u1 ", "b,1", 1.1), ("", 'b"2"', 0.1 + 0.2), ("u\t", " ", 3.0), ("u1", "b,1", 1e-300)]
+    write_predictions_csv(spark.createDataFrame(rows, "user_id STRING, business_id STRING, prediction DOUBLE"),
+                          f"{scratch}/csv")
+    assert sorted(map(tuple, read_predictions_csv(spark, f"{scratch}/csv").collect())) == sorted(rows)

@@ -32,16 +32,3 @@ def test_job_matches_reference_sql(spark, duck, folder, scratch, name):
     want = duck.execute(reference_queries()[name]).df()
     assert len(want) > 0
     assert difference(got, want) is None, difference(got, want)
-
-
-def test_user_cf_with_active_raters_probed_matches_sql(spark, duck, folder):
-    from ratingkit.operators import cf, pairs, ratings
-    from ratingkit.plans.reference_sql import PREDICT_USER_CF_SQL
-    from ratingkit.sources import tables
-
-    train = ratings.training_ratings(tables.reviews(spark, folder))
-    requested = pairs.distinct_pairs(tables.review_requests(spark, folder))
-    # A low limit sends every rater with more than 20 ratings down the probing path.
-    got = cf.predict_user_cf(requested, train, dense_user_limit=20).toPandas()
-    want = duck.execute(PREDICT_USER_CF_SQL).df()
-    assert difference(got, want) is None, difference(got, want)

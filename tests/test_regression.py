@@ -4,9 +4,11 @@ import duckdb
 import numpy as np
 import pytest
 
+from ratingkit.operators import ensemble
 from ratingkit.operators.ensemble import STACK_INPUTS
 from ratingkit.operators.regression import FEATURES
 from ratingkit.plans import jobs
+from ratingkit.plans.hybrid import HybridRun
 from ratingkit.plans.reference_sql import PROFILE_FEATURES_SQL
 
 TABLES = ["reviews", "reviewers", "businesses", "review_requests"]
@@ -80,3 +82,20 @@ def test_holdout_blend_is_fitted_without_the_rows_it_scores(spark, folder):
     assert row["n_scored"] == len(test_part)
     assert row["rmse"] == pytest.approx(want, rel=1e-9)
     assert row["in_sample_rmse"] is not None
+
+
+def test_segment_blends_equal_numpy_least_squares(spark, data_root):
+    run = HybridRun.from_folder(spark, str(data_root / "sf0.001"))
+    got = {r["segment"]: r for r in ensemble.blend_by_segment(
+        run.stacked, run.labelled, run.train, run.blend_coefficients).collect()}
+    rows = run.labelled.join(run.stacked, ["user_id", "business_id"]).toPandas()
+    users, items = ({r[0] for r in run.train.select(c).distinct().collect()} for c in ("user_id", "business_id"))
+    warm = rows.user_id.isin(users) & rows.business_id.isin(items)
+    assert got["warm"]["n_rows"] + got["cold"]["n_rows"] == len(rows)
+    for segment, part in (("warm", rows[warm]), ("cold", rows[~warm])):
+        x, y = part[ensemble.STACK_INPUTS].to_numpy(float), part["stars"].to_numpy(float)
+        weights = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=1e-6)[0]
+        error = np.sqrt(np.mean((y - y.mean() - (x - x.mean(0)) @ weights) ** 2))
+        r = got[segment]
+        assert r["rmse"] == pytest.approx(error) and r["rmse"] <= r["shared_rmse"] + 1e-9
+        assert [r[c] for c in ensemble.STACK_INPUTS] == pytest.approx(weights, abs=1e-6)

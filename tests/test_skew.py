@@ -10,7 +10,7 @@ def test_salted_pairs_equal_all_pairs(spark):
     rows += [("small", "i001", 1), ("small", "i002", 2), ("single", "i005", 5)]
     df = spark.createDataFrame(rows, "g STRING, item STRING, w INT")
     got = sorted(tuple(r) for r in pairs_within_groups(
-        df, ["g"], "item", "a", "b", carry=["w"], rows_per_salt=10).select(
+        df, ["g"], "item", "a", "b", carry=["w"], rows_per_block=10).select(
         "g", "a", "b", "a_w", "b_w").collect())
     want = []
     for group in ("hot", "small", "single"):
