@@ -294,7 +294,7 @@ def decode(encoded: DataFrame, tokenizer_json: str, into: str = "decoded") -> Da
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = [pairs.decode(ids.values.to_pylist() if ids.is_valid else [])
+                texts = [pairs.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
                          for ids in part["token_ids"]]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=[*part.schema.names, into])
