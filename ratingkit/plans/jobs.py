@@ -324,6 +324,12 @@ def predict_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return factorization.predict_als(model, _pairs(spark, data_dir), train, dictionary)
 
 
+def recommend_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten businesses each reviewer is expected to like best among those they have not rated."""
+    train, dictionary, model = _als(spark, data_dir, "recommend_businesses")
+    return factorization.recommend(model, ids.encode_ids(train.select(*PAIR, "stars"), dictionary), dictionary)
+
+
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     _, dictionary, model = _als(spark, data_dir, "als_factors")
     return factorization.als_factors(model, dictionary)
