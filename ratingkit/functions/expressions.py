@@ -30,6 +30,11 @@ def jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
     return shared.cast("double") / (size_a + size_b - shared).cast("double")
 
 
+def utc_year(timestamp: str) -> Column:
+    """The calendar year of a timestamp column in UTC, whatever the session's time zone."""
+    return F.expr(f"year(date_from_unix_date(cast(floor(unix_micros({timestamp}) / 86400000000) as int)))")
+
+
 def md5_prefix_int(value: Column) -> Column:
     """The first 8 hex digits of md5(value) as a non-negative BIGINT (32 bits)."""
     return F.conv(F.substring(F.md5(value.cast("string")), 1, 8), 16, 10).cast("bigint")

@@ -27,14 +27,12 @@ from ratingkit.operators.regression import linear_prediction, ols_fit
 STACK_INPUTS = ["item_baseline", "user_cf", "item_cf", "feature_regression", "user_mean"]
 
 
-def stack_predictions(pairs: DataFrame, predictions: dict[str, DataFrame],
-                      user_means: DataFrame, fallback_mean: float) -> DataFrame:
-    """One row per pair with the five stacked inputs.
+def gather_predictions(pairs: DataFrame, predictions: dict[str, DataFrame],
+                       user_means: DataFrame) -> DataFrame:
+    """One row per pair with a column for each of ``predictions`` and ``user_mean``.
 
-    ``predictions`` maps the first four input names to frames of
-    ``user_id, business_id, prediction``; ``user_means`` holds
-    ``user_id, mean_stars``. ``fallback_mean`` replaces a NULL
-    feature-regression value.
+    ``predictions`` maps names to frames of ``user_id, business_id,
+    prediction``; ``user_means`` holds ``user_id, mean_stars``.
     """
     tagged = [frame.select(*PAIR, F.lit(name).alias("_model"),
                            F.col("prediction").cast("double").alias("_value"))
@@ -47,11 +45,18 @@ def stack_predictions(pairs: DataFrame, predictions: dict[str, DataFrame],
         F.max(F.when(F.col("_model") == name, F.col("_value"))).alias(name) for name in models])
     means = user_means.select("user_id", F.col("mean_stars").alias("_user_mean"))
     stacked = pairs.select(*PAIR).join(wide, PAIR, "left").join(means, "user_id", "left")
-    return stacked.select(
-        *PAIR,
-        F.col("item_baseline"), F.col("user_cf"), F.col("item_cf"),
-        F.coalesce(F.col("feature_regression"), F.lit(fallback_mean)).alias("feature_regression"),
-        F.coalesce(F.col("_user_mean"), F.lit(0.0)).alias("user_mean"))
+    return stacked.select(*PAIR, *models, F.coalesce(F.col("_user_mean"), F.lit(0.0)).alias("user_mean"))
+
+
+def stack_predictions(pairs: DataFrame, predictions: dict[str, DataFrame],
+                      user_means: DataFrame, fallback_mean: float) -> DataFrame:
+    """One row per pair with the five stacked inputs.
+
+    ``predictions`` holds the first four inputs (see ``gather_predictions``).
+    ``fallback_mean`` replaces a NULL feature-regression value.
+    """
+    return gather_predictions(pairs, predictions, user_means).withColumn(
+        "feature_regression", F.coalesce("feature_regression", F.lit(fallback_mean))).select(*PAIR, *STACK_INPUTS)
 
 
 def fit_blend(stacked: DataFrame, labelled: DataFrame) -> list[tuple[str, float | None]]:

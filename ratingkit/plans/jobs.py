@@ -28,7 +28,7 @@ from ratingkit.operators import (
     similarity,
     stats,
 )
-from ratingkit.plans import hybrid, upsert
+from ratingkit.plans import backtest, hybrid, upsert
 from ratingkit.plans.hybrid import HybridRun, read_predictions_csv
 from ratingkit.session import mark_complete, materialize, new_version, output_folder, run_folder, stored
 from ratingkit.sources import files
@@ -531,6 +531,11 @@ def rmse_by_cold_start_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rmse_by_segment(rows, "blend")
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each predictor's and their blend's error on every year, predicted from what was known before it."""
+    return backtest.walk_forward(tables.reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _fresh(spark: SparkSession, name: str, output_dir: str | None) -> str:
