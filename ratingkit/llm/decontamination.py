@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm.texts import chunks, documents, row_key, split_words, table
+from ratingkit.llm.texts import chunks, documents, free_name, row_key, split_words, table
 from ratingkit.session import materialize, run_folder
 
 SEED_WORDS = 5
@@ -186,9 +186,9 @@ def contaminated(docs: DataFrame, items: DataFrame, least_score: float = LEAST_S
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no item, with their own columns."""
-    names = docs.columns
-    bad = contaminated(docs, items).select(F.col("row_key").alias("_bad")).distinct()
-    return docs.withColumn("_key", row_key()).join(bad, F.col("_key") == F.col("_bad"), "left_anti").select(*names)
+    names, key = docs.columns, free_name(docs, "_key")
+    bad = contaminated(docs, items).select(F.col("row_key").alias(key)).distinct()
+    return docs.withColumn(key, row_key()).join(bad, key, "left_anti").select(*names)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

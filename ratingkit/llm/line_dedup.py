@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingkit.llm.texts import documents, row_key
+from ratingkit.llm.texts import documents, free_name, row_key
 from ratingkit.session import materialize, run_folder
 
 MIN_WORDS = 50
@@ -86,12 +86,12 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     become empty. Null texts stay null. Rows equal in id and text count as
     one document and are treated alike.
     """
-    names = docs.columns
-    removed = repeated_lines(docs, min_words).withColumnsRenamed({"row_key": "_key", "lines": "_lines"})
-    joined = docs.withColumn("_key", row_key()).join(removed, "_key", "left")
-    kept = F.expr(r"array_join(filter(split(text, '\n'), (line, i) -> not array_contains(_lines, i) "
-                  r"or not line rlike '[^\\x20\\x09-\\x0D]'), '\n')")
-    return joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)).select(*names)
+    names, key, gone = docs.columns, free_name(docs, "_key"), free_name(docs, "_lines")
+    removed = repeated_lines(docs, min_words).withColumnsRenamed({"row_key": key, "lines": gone})
+    joined = docs.withColumn(key, row_key()).join(removed, key, "left")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col(gone), i)
+                                 | ~line.rlike(WORD)), "\n")
+    return joined.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(kept)).select(*names)
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,14 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id"), F.col("text"))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def in_fold(modulus: int) -> Column:
     """True for the rows of the held-out fold: CRC-32 of the id in decimal, modulo ``modulus``, is 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % modulus == 0, F.lit(False))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm.texts import chunks, documents, table
+from ratingkit.llm.texts import chunks, documents, free_name, table
 
 #: In the order of the chain; the last is the one that rejects a text.
 CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
@@ -202,4 +202,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the chain does not reject, with their own columns."""
-    return predict(docs, labelled, [*CATEGORIES]).filter("not rejected").select(*docs.columns)
+    own = {c: free_name(docs, f"_{c}") for c in docs.columns if c == "rejected" or c.startswith("p_")}
+    found = predict(docs.withColumnsRenamed(own), labelled, [*CATEGORIES])
+    return found.filter("not rejected").select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
