@@ -1,7 +1,7 @@
 """Finding benchmark items inside training texts, exact or edited.
 
-Runs of five words of an item that are rare in the corpus are its seeds. Each
-passage of a text that holds a seed is aligned with the item, word by word, by
+The runs of five words of an item are its seeds, however often the corpus has
+them. Each passage of a text that holds a seed is aligned with the item, word by word, by
 Smith-Waterman: +1 for an equal word, -1 for another word, a missing or an extra
 one. The best score over the number of words of the item is 1 for a copy and
 about 0.6 when a fifth of the words were replaced.
@@ -28,7 +28,6 @@ from ratingkit.session import materialize, run_folder
 
 SEED_WORDS = 5
 LEAST_SCORE = 0.6
-COMMON = 10
 BITMAP_BITS = 26
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PAIRS_AT_ONCE = 128
@@ -145,26 +144,21 @@ def contaminated(docs: DataFrame, items: DataFrame, least_score: float = LEAST_S
     Repeated rows of ``docs`` give one result. Null texts and items, and
     items of fewer than five words, match nothing.
 
-    An item's word runs are seeds unless they occur in the corpus over ten
-    times as often as its median run. The measure is relative, so an
-    item that was copied thousands of times keeps its seeds.
+    Every text that shares a run of five words with an item is aligned with it.
+    Frequent runs count too: an edited copy that many texts share has no others.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "decontamination")
     known = materialize(item_runs(items.dropDuplicates(["item_id", "text"])), f"{folder}/items")
     margin = known.agg(F.coalesce(F.max(F.size("words")), F.lit(0))).first()[0]
-    runs = known.select("item_id", F.explode(F.array_distinct("runs")).alias("run")).distinct()
-    places = runs.select(F.col("run").bitwiseAND((1 << BITMAP_BITS) - 1).cast("int").alias("place")).distinct()
+    seeds = materialize(known.select("item_id", F.explode(F.array_distinct("runs")).alias("run")).distinct(),
+                        f"{folder}/seeds")
+    places = seeds.select(F.col("run").bitwiseAND((1 << BITMAP_BITS) - 1).cast("int").alias("place")).distinct()
     bits = np.zeros(1 << BITMAP_BITS, np.uint8)
     bits[places.toArrow()["place"].to_numpy()] = 1
     passages = materialize(suspicious_passages(docs, np.packbits(bits, bitorder="little"), int(margin)),
                            f"{folder}/passages")
     found = passages.select("passage", F.explode(F.array_distinct("runs")).alias("run"))
-    counts = found.groupBy("run").agg(F.count("passage").alias("n"))
-    counted = runs.join(counts, "run", "left").fillna(0, ["n"])
-    usual = counted.groupBy("item_id").agg(F.median("n").alias("usual"))
-    seeds = materialize(counted.join(usual, "item_id").filter(F.col("n") <= COMMON * (F.col("usual") + 1))
-                        .select("run", "item_id"), f"{folder}/seeds")
     pairs = found.join(seeds, "run").select("passage", "item_id").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

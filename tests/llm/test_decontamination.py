@@ -46,6 +46,17 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert {r["doc_id"] for r in kept.collect()} == {*range(200, 500), 900, 901}
 
 
+def test_an_edited_copy_in_many_texts_is_found_in_each(spark):
+    # Made up for this test: one item with every eighth word replaced, in 50 texts, and its first words in 20 others.
+    words = [f"w{i}" for i in range(36)]
+    copy = " ".join("other" if i % 8 == 7 else w for i, w in enumerate(words))
+    rows = [(i, f"text {i} says {copy} and ends") for i in range(50)]
+    rows += [(100 + i, f"text {i} says {' '.join(words[i:i + 5])} and ends") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in dc.contaminated(docs, bench).collect()) == [*range(50)]
+
+
 @pytest.mark.parametrize("items", [[], [(None, None), (1, "too short"), (1, ""), (2, "a b c d e f g"), (2, "a b c d e f g")]])
 def test_odd_rows(spark, items):
     rows = [(None, "x A b, c d e f g y"), (None, None), (3, "a b c d e f g"), (3, "a b c d e f g"), (4, "q " * 60_000)]
