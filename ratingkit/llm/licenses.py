@@ -1,9 +1,13 @@
 """Licences stated in texts, recognised sentence by sentence.
 
-A text is cut into sentences, and each is normalised and looked up among known
-licence sentences. The identifiers found, in order, are then matched against
-rules: sequences of identifiers that together state a licence. The first rule
-that fits at a place wins, so longer ones stand before their own beginnings.
+Comment signs are taken off and wrapped lines joined. Known licence sentences are
+then looked up from the start of each sentence on. The identifiers found, in
+order, are matched against rules: sequences of identifiers that together state a
+licence. The first rule that fits at a place wins, so longer ones stand before
+their own beginnings. SPDX lines name their licences themselves.
+
+Colons, semicolons and lines that start with a capital may end a sentence or lie
+within one. Known sentences may begin and end there, and may also run across.
 """
 
 from __future__ import annotations
@@ -28,35 +32,41 @@ NAMES = {
     r"(?:gnu lesser general public licen[cs]e (?:version |v)?|lgpl ?v?)2\.1": "LGPL-2.1",
     r"(?:gnu lesser general public licen[cs]e (?:version |v)?|lgpl ?v?)3(?:\.0)?": "LGPL-3.0",
     r"(?:gnu affero general public licen[cs]e (?:version |v)?|agpl ?v?)3(?:\.0)?": "AGPL-3.0",
-    r"mozilla public licen[cs]e (?:version |v)?2(?:\.0)?": "MPL-2.0",
+    r"mozilla public licen[cs]e (?:version |v\.? ?)?2(?:\.0)?": "MPL-2.0",
     r"(?:cc0|creative commons zero)(?: 1\.0)?(?: universal)?": "CC0-1.0",
-    r"cc[ -]by 4\.0": "CC-BY-4.0",
-    r"cc[ -]by-sa 4\.0": "CC-BY-SA-4.0",
-    r"cc[ -]by-nd 4\.0": "CC-BY-ND-4.0",
-    r"cc[ -]by-nc 4\.0": "CC-BY-NC-4.0",
-    r"cc[ -]by-nc-sa 4\.0": "CC-BY-NC-SA-4.0",
-    r"cc[ -]by-nc-nd 4\.0": "CC-BY-NC-ND-4.0",
+    r"(?:cc(?: |-)by|creative commons attribution)(?: |-)4\.0": "CC-BY-4.0",
+    r"(?:cc(?: |-)by-sa|creative commons attribution-sharealike)(?: |-)4\.0": "CC-BY-SA-4.0",
+    r"(?:cc(?: |-)by-nd|creative commons attribution-noderivatives)(?: |-)4\.0": "CC-BY-ND-4.0",
+    r"(?:cc(?: |-)by-nc|creative commons attribution-noncommercial)(?: |-)4\.0": "CC-BY-NC-4.0",
+    r"(?:cc(?: |-)by-nc-sa|creative commons attribution-noncommercial-sharealike)(?: |-)4\.0": "CC-BY-NC-SA-4.0",
+    r"(?:cc(?: |-)by-nc-nd|creative commons attribution-noncommercial-noderivatives)(?: |-)4\.0": "CC-BY-NC-ND-4.0",
 }
-REFERENCE = (r"(?:this \w+ is |it is |all \w+ (?:is|are) )?(?:dual-)?"
-             r"(?:licen[cs]ed|released|distributed|published|available|provided|made available) "
-             r"(?:to you )?under (?:the )?(?:terms of )?(?:the )?(?:{})(?: licen[cs]e| international)*(?: the licen[cs]e)?")
+REFERENCE = (r"(?:this [\w-]+ is |it is |all \w+ (?:is|are) |the asf )?(?:dual-)?"
+             r"(?:licen[cs]ed|licenses this file|released|distributed|published|available|provided|made available|"
+             r"subject) (?:to you )?(?:under|to) (?:the |an? )?(?:terms of )?(?:the |an? )?(?:{})"
+             r"(?: licen[cs]e| international)*(?: the licen[cs]e)?")
+FREE_SOFTWARE = r"(?:[\w.-]+ ){{1,6}}is free software you can redistribute it.* gnu {} licen[cs]e.* version {}"
+GNU = {"GPL-2.0": ("general public", r"2(?:\.0)?"), "GPL-3.0": ("general public", r"3(?:\.0)?"),
+       "LGPL-2.1": ("lesser general public", r"2\.1"), "LGPL-3.0": ("lesser general public", r"3(?:\.0)?"),
+       "AGPL-3.0": ("affero general public", r"3(?:\.0)?")}
 
 #: Sentences of licence texts and notices, normalised, as patterns.
 SENTENCES = {
-    "copyright": r"(?:copyright|\(c\)|©).*",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice.* shall be included in all copies.*",
     "as-is": r"(?:the|this) software is provided as is.*",
-    "isc-grant": r"permission to use copy modify and/or distribute this software for any purpose.* is hereby granted.*",
+    "isc-grant": r"permission to use copy modify and(?:/or)? distribute this software for any purpose.* is hereby granted.*",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted.*",
-    "bsd-source": r"(?:\d |\* |- )*redistributions of source code must retain the above copyright notice.*",
-    "bsd-binary": r"(?:\d |\* |- )*redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-endorse": r"(?:\d |\* |- )*neither the name of .* may be used to endorse or promote products.*",
+    "bsd-source": r"(?:\d )?redistributions of source code must retain the above copyright notice.*",
+    "bsd-binary": r"(?:\d )?redistributions in binary form must reproduce the above copyright notice.*",
+    "bsd-endorse": r"(?:\d )?neither the name of .* may be used to endorse or promote products.*",
     "apache-comply": r"you may not use this file except in compliance with the licen[cs]e",
     "apache-copy": r"you may obtain a copy of the licen[cs]e at.*",
-    "gpl-2-later": r"this program is free software you can redistribute it.* gnu general public licen[cs]e.* version 2 of.*",
-    "gpl-3-later": r"this program is free software you can redistribute it.* gnu general public licen[cs]e.* version 3 of.*",
+    "mpl": r"this source code form is subject to the terms of the mozilla public licen[cs]e v(?:ersion|\.)? ?2\.0",
+    "cc0-waiver": r"to the extent possible under law.* waived all copyright.*",
     "public-domain": r"this (?:\w+ )?(?:is|has been) (?:released |placed |dedicated )?(?:in|into|to) the public domain",
+} | {f"later {spdx}": FREE_SOFTWARE.format(*gnu) + r" .*any later version.*" for spdx, gnu in GNU.items()
+} | {f"only {spdx}": FREE_SOFTWARE.format(*gnu) + r"(?: .*)?" for spdx, gnu in GNU.items()
 } | {f"named {spdx}": REFERENCE.format(name) for name, spdx in NAMES.items()}
 
 #: Licences in the order in which their rules are tried; a rule is a sequence of identifiers.
@@ -67,47 +77,83 @@ RULES = [
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant", "as-is")),
     ("Apache-2.0", ("named Apache-2.0", "apache-comply", "apache-copy")),
-    ("GPL-2.0-or-later", ("gpl-2-later",)),
-    ("GPL-3.0-or-later", ("gpl-3-later",)),
+    ("MPL-2.0", ("mpl",)),
+    ("CC0-1.0", ("cc0-waiver",)),
     ("public domain", ("public-domain",)),
+] + [(f"{spdx}-or-later", (f"later {spdx}",)) for spdx in GNU] + [(spdx, (f"only {spdx}",)) for spdx in GNU
 ] + [(spdx, (f"named {spdx}",)) for spdx in NAMES.values()]
 INCOMPLETE = "unknown"
-MENTIONS = ("licen", "copyright", "(c)", "©", "permission", "redistribut", "public domain", "as is", "gpl")
-
-_SENTENCE_END = re.compile(r"[.!?:;]+(?=\s|$)|\n\s*\n|\n(?=\s*(?:[-*#/]|\d+\.)\s)|\n(?=[^a-z]*[A-Z])")
-_NOISE = re.compile(r"[\"'`“”‘’,#*|]+|^\W*(?=\w)(?<!\()|//+")
-_KNOWN = re.compile("|".join(f"(?P<s{i}>{p})" for i, p in enumerate(SENTENCES.values())))
+MENTIONS = ("licen", "copyright", "(c)", "©", "permission", "redistribut", "public domain", "as is", "gpl",
+            "free software", "cc by", "cc-by", "cc0", "creative commons")
+
+FULL, PART = "\x01", "\x02"  # after a sentence, and where one may end or go on
+_COMMENT = re.compile(r"[ \t]*(#+|//+|--+|;+|%+|/\*+|\*+/|<!--|\*)(?=\s|$)[ \t]*")
+_COMMENT_END = re.compile(r"[ \t]*(?:\*+/|-->)[ \t]*$")
+_SENTENCE_END = re.compile(r"(?P<full>(?<!\bv)(?<!\bV)[.!?]+(?=\s|$)|\n\s*\n)|[:;]+(?=\s|$)"
+                           r"|\n(?=\s*(?:[-*#/]|\d+\.)\s)|\n(?=[^a-z]*[A-Z])")
+_NOISE = re.compile(r"[\"'`“”‘’,#*|()\[\]{}<>]+|//+")
+_EDGES = re.compile(rf"(?:(?<=[{FULL}{PART}])|\A)[^\w{FULL}{PART}]+|[\s.]+(?=[{FULL}{PART}]|\Z)")
+_WORDED = [p.replace(".*", f"[^{FULL}]*?").replace(" ", f"[ {PART}]+") for p in SENTENCES.values()]
+_SPDX_ID = r"[a-z0-9][a-z0-9.+-]*"
+_KNOWN = re.compile(rf"(?:(?<=[{FULL}{PART}])|\A)(?:{'|'.join(f'(?P<s{i}>{p})' for i, p in enumerate(_WORDED))})"
+                    rf"(?=[{FULL}{PART}]|\Z)|spdx-license-identifier[ {PART}]+"
+                    rf"(?P<spdx>{_SPDX_ID}(?: (?:and|or|with) {_SPDX_ID})*)", re.IGNORECASE)
 _IDS = [*SENTENCES]
+_LISTED = {spdx.lower(): spdx for spdx in [*NAMES.values(), *(licence for licence, _ in RULES)]}
+
+
+def uncommented(text: str) -> str:
+    """The text without comment signs; a blank line parts comments from what is around them."""
+    lines, before = [], None
+    for line in text.split("\n"):
+        found = _COMMENT.match(line)
+        sign = found[1][0].replace("/", "*" if "*" in found[1] else "/") if found else None
+        if sign != before and lines:
+            lines.append("")
+        lines.append(_COMMENT_END.sub("", line[found.end():] if found else line))
+        before = sign
+    return "\n".join(lines)
+
 
+def normalise(text: str) -> str:
+    """Sentences with marks between them: single spaces, no quotes, commas, brackets or comment signs."""
+    marked = _SENTENCE_END.sub(lambda end: FULL if end["full"] else PART, uncommented(text))
+    return _EDGES.sub("", " ".join(_NOISE.sub(" ", marked).split()))
 
-def normalise(sentence: str) -> str:
-    """Lower case, single spaces, no quotes, commas or comment signs."""
-    return " ".join(_NOISE.sub(" ", sentence.lower()).split()).rstrip(".")
 
+def spdx_licences(expression: str) -> list[str]:
+    """The licences of an SPDX expression, without exceptions to them."""
+    names = re.sub(r" with [^ ]+", "", expression, flags=re.IGNORECASE)
+    names = [re.sub(r"-only$", "", re.sub(r"\+$", "-or-later", n), flags=re.IGNORECASE)
+             for n in re.split(r" (?:and|or) ", names, flags=re.IGNORECASE)]
+    return [_LISTED.get(n.lower(), n) for n in names]
 
-def known_sentences(text: str | None) -> list[tuple[int, str]]:
-    """(number of the sentence, identifier) for the known licence sentences of a whole text."""
+
+def known_sentences(text: str | None) -> list[tuple[int, int, str]]:
+    """(first, last, identifier) for the known licence sentences of a whole text; sentences are numbered."""
     low = (text or "").lower()
     if not any(word in low for word in MENTIONS):
         return []
-    found = []
-    for number, sentence in enumerate(_SENTENCE_END.split(text)):
-        if match := _KNOWN.fullmatch(normalise(sentence)):
-            found.append((number, _IDS[int(match.lastgroup[1:])]))
+    found, plain, number, place = [], normalise(text), 0, 0
+    marks = lambda start, end: plain.count(FULL, start, end) + plain.count(PART, start, end)
+    for match in _KNOWN.finditer(plain):
+        first = number + marks(place, match.start())
+        number, place = first + marks(*match.span()), match.end()
+        ids = ([f"spdx {l}" for l in spdx_licences(match["spdx"])] if match["spdx"]
+               else [_IDS[int(match.lastgroup[1:])]])
+        found += [(first, number, i) for i in ids]
     return found
 
 
-def stated_licences(sentences: list[tuple[int, str]]) -> list[tuple[str, int, int]]:
-    """(licence, first sentence, last sentence) by the rules; what no rule takes in is ``unknown``.
-
-    Copyright lines state no licence and do not interrupt a rule.
-    """
-    sentences = [s for s in sentences if s[1] != "copyright"]
-    ids, found, place = [s[1] for s in sentences], [], 0
+def stated_licences(sentences: list[tuple[int, int, str]]) -> list[tuple[str, int, int]]:
+    """(licence, first sentence, last sentence) by the rules; what no rule takes in is ``unknown``."""
+    ids, found, place = [s[2] for s in sentences], [], 0
     while place < len(ids):
         licence, rule = next(((l, r) for l, r in RULES if tuple(ids[place:place + len(r)]) == r),
                              (INCOMPLETE, ids[place:place + 1]))
-        found.append((licence, sentences[place][0], sentences[place + len(rule) - 1][0]))
+        if ids[place].startswith("spdx "):
+            licence = ids[place].removeprefix("spdx ")
+        found.append((licence, sentences[place][0], sentences[place + len(rule) - 1][1]))
         place += len(rule)
     return found
 

@@ -32,6 +32,63 @@ CASES = {
     "": [], None: [],
 }
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS."""
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+GPL_3 = GPL_2.replace("software;", "software:").replace("Foundation; either version 2", "Foundation, either version 3")
+LGPL = GPL_2.replace("program", "library").replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1")
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+HEADERS = {
+    "MIT": MIT.replace("a copy\nof this software and associated", "a copy\nof this software and\nassociated"),
+    "BSD-2-Clause": BSD, "Apache-2.0": APACHE, "GPL-2.0-or-later": GPL_2, "GPL-3.0-or-later": GPL_3,
+    "LGPL-2.1-or-later": LGPL, "ISC": ISC, "MPL-2.0": MPL,
+    "GPL-2.0": "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU "
+               "General Public License version 2 as\npublished by the Free Software Foundation.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.",
+}
+SPDX = {"MIT": ["MIT"], "GPL-2.0-only WITH Linux-syscall-note": ["GPL-2.0"], "GPL-2.0+": ["GPL-2.0-or-later"],
+        "(MIT OR Apache-2.0)": ["MIT", "Apache-2.0"], "Zlib": ["Zlib"]}
+
+
+def found(text: str) -> list[str]:
+    return [l for l, _, _ in licenses.stated_licences(licenses.known_sentences(text))]
+
+
+@pytest.mark.parametrize("sign", ["", "# ", "// ", " * ", "-- "])
+@pytest.mark.parametrize("licence", HEADERS)
+def test_standard_headers_plain_and_commented(licence, sign):
+    header = "\n".join((sign + line).rstrip() for line in HEADERS[licence].strip().split("\n"))
+    for text in (header, f"{header}\nimport os\n", f"/*\n{header}\n */\nint x;" if "*" in sign else f"first line\n\n{header}"):
+        assert found(text) == [licence]
+
+
+@pytest.mark.parametrize("names", SPDX)
+def test_spdx_lines(names):
+    for line in ("// SPDX-License-Identifier: {}\n#include <x.h>", "/* SPDX-License-Identifier: {} */\nint x;",
+                 "# SPDX-License-Identifier: {}\nimport os", "<!-- SPDX-License-Identifier: {} -->"):
+        assert found(line.format(names)) == SPDX[names]
+
 
 @pytest.mark.parametrize("text", CASES)
 def test_licences_of_a_text(text):
