@@ -1,6 +1,13 @@
-"""Text scores by a weighted backoff automaton, beside plain word frequencies.
+"""Text scores by word n-grams with backoff, beside plain word frequencies.
 
-The model spells a text's words letter by letter, with a space after each and
+The tokens are the words of a text and one end. All runs of up to three tokens
+are counted over the training texts and smoothed by absolute discounting: what a
+context gives up goes to the context without its first token. The counts are
+tables that grow with the corpus; none is cut off, and they are joined to the
+runs of the scored texts.
+
+Without a context, a token goes by its relative frequency and by its letters.
+That part spells a text's words letter by letter, with a space after each and
 one end. Its n-grams of up to five symbols are counted over all
 training texts and smoothed by absolute discounting. Each context of up to
 four symbols is a state. A state has an arc for every symbol that followed it
@@ -13,7 +20,7 @@ of a word is the sum over both ways.
 The 30 most frequent characters have symbols of their own; all others share
 one, within which they go by their frequency. So there are at most 32**5 n-grams
 however large the corpus is, and the automaton can be sent to every task.
-Word counts have no such bound: they stay distributed. Only the counts of the
+Counts of words and their runs have no such bound: they stay distributed. Only the counts of the
 most frequent words are sent along, and all other words are joined with
 their counts.
 """
@@ -25,8 +32,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit.llm.texts import (LOWER_BYTES, chunks, documents, in_fold, lower_ascii, split_words,
@@ -43,6 +51,8 @@ DISCOUNT = 0.75
 SEGMENT = 512
 FREQUENT_WORDS = 1 << 17
 WORD_SHARE = 0.5  # of the probability that goes by whole words; the rest goes by letters
+RUN = ["before_last", "last", "word"]  # the longest run of tokens that is counted
+END_WORD = xxhash.xxh64_intdigest(b"\n") - (1 << 63)  # no word holds a line feed
 HELD_OUT = 10
 CHUNK_BYTES = 1 << 20  # letters take up to fifty times their size while they are scored
 
@@ -196,10 +206,56 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def word_runs(texts: DataFrame, *others: str) -> DataFrame:
+    """One row per token with the two before it, from ``texts`` with the list ``word``.
+
+    ``others`` are lists as long as it. Two ends stand before each text.
+    """
+    end = F.lit(END_WORD).cast("long")
+    kept = [c for c in texts.columns if c not in ("word", *others)]
+    lists = texts.select(*kept, F.concat(F.array(end, end), "word").alias("before_last"),
+                         F.concat(F.array(end), "word").alias("last"), "word", *others)
+    return lists.select(*kept, F.inline(F.arrays_zip(*RUN, *others))).filter("word is not null")
+
+
+def count_runs(docs: DataFrame) -> DataFrame:
+    """(before_last, last, word, n): how often each run of three tokens occurs over all texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
+            words, found = split_words(lower_ascii(chunk["text"]))
+            codes, hashes = word_codes(found)
+            tokens = np.insert(hashes[codes], np.cumsum(words), END_WORD)
+            ends = pa.array(np.cumsum([0, *words + 1]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(tokens))], names=["word"])
+
+    return word_runs(docs.select("text").mapInArrow(run, "word array<long>")).groupBy(*RUN).agg(F.count("*").alias("n"))
+
+
+def mixed(share: Column, rest: Column) -> Column:
+    """log10 of a probability and another one, given as its log10, together."""
+    return F.when(share > 0, F.log10(share + F.pow(F.lit(10.0), rest))).otherwise(rest)
+
+
+def with_contexts(tokens: DataFrame, runs: DataFrame) -> DataFrame:
+    """``tokens`` with ``lower``, their log10-probability without context, raised to that after two tokens."""
+    for length in range(2, len(RUN) + 1):
+        keys = RUN[-length:]
+        counts = runs.groupBy(*keys).agg(F.sum("n").alias("n"))
+        contexts = counts.groupBy(*keys[:-1]).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+        seen = F.greatest(F.coalesce("n", F.lit(0)) - DISCOUNT, F.lit(0.0)) / F.col("total")
+        backoff = F.log10(DISCOUNT * F.col("kinds") / F.col("total"))
+        tokens = (tokens.join(counts, keys, "left").join(contexts, keys[:-1], "left")
+                  .withColumn("lower", F.when(F.col("total").isNull(), F.col("lower"))
+                              .otherwise(mixed(seen, F.col("lower") + backoff)))
+                  .drop("n", "total", "kinds"))
+    return tokens
+
+
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, held_out, text) its scores by what ``training`` teaches.
 
-    ``score`` is the automaton's log10-probability of the text, and
+    ``score`` is the log10-probability of the text, each token after the two before it, and
     ``base_score`` the sum over words and the end of their log10 relative
     frequencies, smoothed by 0.1. ``n_known`` counts those that occur in
     training. A null text is scored as an empty one, of which only the end
@@ -208,6 +264,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
     words = materialize(count_words(training), f"{folder}/words")
+    runs = materialize(count_runs(training), f"{folder}/runs")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     n_texts = training.count()
     total, kinds = total + n_texts, kinds + (n_texts > 0)
@@ -246,35 +303,39 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             owner = np.repeat(np.arange(n), words)
             here, rare = frequent[codes], ~frequent[codes]
             base = np.bincount(owner[here], np.log10(count[codes[here]] + 0.1) - scale, n)
-            score = np.bincount(owner[here], by_both(count[codes[here]], letters[~is_end][here]), n)
-            ends = pa.array(np.cumsum([0, *np.bincount(owner[rare], minlength=n)]).astype(np.int32))
+            tokens = np.full(len(letters), END_WORD)
+            tokens[~is_end] = hashes[codes]
+            is_rare = np.zeros(len(letters), bool)
+            is_rare[~is_end] = rare
+            counted = np.full(len(letters), n_texts)
+            counted[~is_end] = count[codes]
+            lower = np.where(is_rare, letters, by_both(counted, letters))
+            ends = pa.array(np.cumsum([0, *words + 1]).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
                 pa.array(row + np.arange(n)), chunk["doc_id"], chunk["held_out"], pa.array(words + 1),
                 pa.array(np.bincount(owner[here], minlength=n) + int(n_texts > 0)),
                 pa.array(base + np.log10(n_texts + 0.1) - scale),
-                pa.array(score + by_both(np.full(n, n_texts), letters[is_end])),
-                pa.ListArray.from_arrays(ends, pa.array(hashes[codes[rare]])),
-                pa.ListArray.from_arrays(ends, pa.array(letters[~is_end][rare].astype(np.float32)))],
-                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "word", "letters"])
+                *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (tokens, lower, is_rare))],
+                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "word", "lower", "rare"])
             row += n
 
     scored = materialize(docs.select("doc_id", "held_out", "text").mapInArrow(
         run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-             "score double, word array<long>, letters array<float>"), f"{folder}/scored")
-    by_word = F.log10(F.col("n") * WORD_SHARE / max(total, 1))
-    by_letter = F.col("letters") + float(np.log10(1 - WORD_SHARE))
-    rest = (scored.select("row", F.inline(F.arrays_zip("word", "letters"))).join(words, "word", "left")
-            .groupBy("row").agg(
-                F.count("n").alias("more_known"),
-                F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1) - scale).alias("more_base"),
-                F.sum(F.when(F.col("n").isNull(), by_letter).otherwise(
-                    F.greatest(by_word, by_letter) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(by_word - by_letter)))))
-                .alias("more_score")))
-    plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", plus("n_known", "more_known"),
+             "word array<long>, lower array<double>, rare array<boolean>"), f"{folder}/scored")
+    tokens = word_runs(scored.select("row", "word", "lower", "rare"), "lower", "rare")
+    by_word = F.coalesce("n", F.lit(0)) * WORD_SHARE / max(total, 1)
+    rare = tokens.filter("rare").join(words, "word", "left").select(
+        "row", *RUN, mixed(by_word, F.col("lower") + float(np.log10(1 - WORD_SHARE))).alias("lower"),
+        F.col("n").isNotNull().cast("long").alias("known"),
+        (F.log10(F.coalesce("n", F.lit(0)) + 0.1) - scale).alias("base"))
+    frequent = tokens.filter("not rare").select(
+        "row", *RUN, "lower", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"))
+    sums = with_contexts(frequent.unionByName(rare), runs).groupBy("row").agg(
+        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("lower").alias("score"))
+    return scored.drop("word", "lower", "rare").join(sums, "row").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        plus("base_score", "more_base"), plus("score", "more_score"))
+        (F.col("base_score") + F.col("more_base")).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,25 @@ def plain_model(texts: list[str]):
     return probability
 
 
+def plain_contexts(texts: list[str]):
+    """Probability of a token after two others, from the one it has without them, straight from the definition."""
+    after = {}
+    for text in texts:
+        tokens = ["\n", "\n", *plain_words(text), "\n"]
+        for i in range(2, len(tokens)):
+            for n in (1, 2):
+                after.setdefault(tuple(tokens[i - n:i]), Counter())[tokens[i]] += 1
+
+    def probability(context: tuple, token: str, lower: float) -> float:
+        for n in (1, 2):
+            if seen := after.get(context[-n:]):
+                total = sum(seen.values())
+                lower = max(seen[token] - lm.DISCOUNT, 0) / total + lm.DISCOUNT * len(seen) / total * lower
+        return lower
+
+    return probability
+
+
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(6)
@@ -49,7 +68,7 @@ def test_scores_equal_brute_force(spark, rows, monkeypatch):
     counts = Counter(w for t in train for w in [*plain_words(t), "\n"])
     total = sum(counts.values())
     one = lambda w: math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1)))
-    probability = plain_model(train)
+    probability, in_context = plain_model(train), plain_contexts(train)
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("held_out", lm.in_fold(10))
     got = {r["doc_id"]: r for r in lm.score(docs, docs.filter("not held_out")).collect()}
     assert len(got) == len(rows)
@@ -62,15 +81,27 @@ def test_scores_equal_brute_force(spark, rows, monkeypatch):
         seen = {c for t in train for c in "".join(plain_words(t))}
         if set("".join(plain_words(text))) <= seen:
             before, want = "\n" * (lm.ORDER - 1), 0.0
-            for token in tokens:
+            for place, token in enumerate(tokens):
                 by_letters = 1.0
                 for letter in token if token == "\n" else token + " ":
                     by_letters *= probability(before[1 - lm.ORDER:], letter)
                     before += letter
-                want += math.log10(lm.WORD_SHARE * counts[token] / total + (1 - lm.WORD_SHARE) * by_letters)
+                alone = lm.WORD_SHARE * counts[token] / total + (1 - lm.WORD_SHARE) * by_letters
+                want += math.log10(in_context(("\n", "\n", *tokens)[place:place + 2], token, alone))
             assert r["score"] == pytest.approx(want, rel=1e-5)
 
 
+def test_the_order_of_words_counts(spark):
+    # Words with the same last letters, so that letters across a word border tell nothing.
+    words = ["kindness", "darkness", "illness", "fitness", "weakness", "sadness", "boldness", "madness"]
+    mixed_up = [words[i] for i in (0, 3, 6, 1, 4, 2, 5, 7)]
+    train = spark.createDataFrame([(i, " ".join(words)) for i in range(20)], "doc_id long, text string")
+    docs = spark.createDataFrame([(0, " ".join(words), True), (1, " ".join(mixed_up), True)],
+                                 "doc_id long, text string, held_out boolean")
+    got = {r["doc_id"]: r["score"] for r in lm.score(docs, train).collect()}
+    assert got[0] > got[1] + 3
+
+
 def test_probabilities_of_each_state_sum_to_one():
     draw = np.random.default_rng(7)
     grams, counts = np.unique(draw.integers(0, 32, (500, 5)) ** 2 // 32 @ (32 ** np.arange(5)), return_counts=True)
