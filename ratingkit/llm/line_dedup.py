@@ -1,13 +1,11 @@
-"""Removal of repeated runs of lines by winnowing.
+"""Removal of repeated runs of lines by hashes of windows.
 
 A run is a sequence of lines of one text; lines without a word are left out of
 it and stay in the text. A window is a run of at least ``min_words`` words
 that a shorter one from the same first line, or up to the same last line, is
-not. The line with the smallest hash in a window is its fingerprint. Equal
-windows have equal fingerprints, so only windows around fingerprints that
-occur more than once can be repeats. Their positions are joined on the
-fingerprint, the match is extended both ways to the ends of the window, and
-the lines of every occurrence but the first are deleted.
+not. Windows with the same hash over all their lines are repeats, and the lines
+of every occurrence but the first are deleted. The smallest line hash of a
+window, its fingerprint, is compared first, to leave out most windows early.
 
 Any run of at least ``min_words`` words that occurs earlier is covered by such
 windows, so it goes as a whole, and shorter runs stay. A single long line is a
