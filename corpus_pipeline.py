@@ -37,9 +37,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace texts by their token ids."""
-    return bpe.encode(docs, bpe.default_tokenizer()).select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    """Replace texts by their token ids, and tell whether these decode to the text again."""
+    tokenizer, digest = bpe.default_tokenizer(), lambda text: F.sha2(text, 256)
+    texts = docs.select("doc_id", "lang", "source", "text", digest(F.coalesce("text", F.lit(""))).alias("text_sha256"))
+    return bpe.decode(bpe.encode(texts, tokenizer).drop("text"), tokenizer).select(
+        "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+        (digest(F.col("decoded")) == F.col("text_sha256")).alias("decodes_to_text"))
 
 
 STAGES = [
