@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.llm.bpe import byte_letters, read_tokenizer
 from ratingkit.llm.texts import chunks, documents
+from ratingkit.session import materialize, run_folder
 
 CHUNK_BYTES = 2 << 20
 STEPS = 256
@@ -91,14 +92,14 @@ class Encoder:
         """All ids of the words, the number of each word's, and whether they give the word back."""
         found = self.encode(words)
         ids = np.fromiter(chain.from_iterable(found), np.int32)
-        joined = b"".join(self.pieces.take(pa.array(ids)).to_pylist())
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        joined = bytes(self.pieces.take(pa.array(ids)).buffers()[2] or b"")
         raw = [word.encode() for word in words]
         if joined == b"".join(raw):
-            whole = np.ones(len(words), bool)
-        else:
-            pieces = self.pieces.to_pylist()
-            whole = np.array([b"".join(pieces[i] for i in own) == word for own, word in zip(found, raw)], bool)
-        return ids, np.fromiter(map(len, found), np.int64, len(found)), whole
+            return ids, counts, np.ones(len(words), bool)
+        size = np.append(0, np.cumsum(pc.binary_length(self.pieces).to_numpy()[ids], dtype=np.int64))
+        ends = size[np.cumsum(np.append(0, counts))].tolist()
+        return ids, counts, np.array([joined[start:end] == word for start, end, word in zip(ends, ends[1:], raw)], bool)
 
 
 @functools.lru_cache(maxsize=2)
@@ -216,24 +217,6 @@ def align(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     return docs.mapInArrow(run, f"{types}, " + ", ".join(f"{name} array<int>" for name in added))
 
 
-def count_links(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
-    """(a, b, n): how often two tokens end together over all texts.
-
-    One of two such tokens ends with the other, so there are no more pairs than
-    the vocabularies have bytes, however many texts there are.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(vocabularies)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
-            a, b = Aligned.of(chunk["text"].to_pylist(), encoders(sent.value)).links()
-            pairs, n = np.unique(a.astype(np.int64) << 32 | b, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)],
-                                             names=["a", "b", "n"])
-
-    return docs.select("text").mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-
-
 def write_groups(found: Aligned, names: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
     """All groups as text, ``a1,a2|b1;a3|b2,b3;``, in parts, and how many parts belong to each text.
 
@@ -251,47 +234,66 @@ def write_groups(found: Aligned, names: list[pa.Array]) -> tuple[pa.Array, np.nd
     return pa.concat_arrays(names).take(pa.array(parts)), found.texts[0] + found.texts[1]
 
 
-def score_links(docs: DataFrame, counts: DataFrame, vocabularies: Vocabularies) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text) its tokens, groups and links, by the ``counts`` of all links."""
-    table = counts.toArrow()
-    a, b, n = (table[c].to_numpy() for c in ("a", "b", "n"))
-    order = np.lexsort([b, a])
-    pairs, n, b = (a << 32 | b)[order], n[order], b[order]
-    highest = np.zeros(b.max(initial=0) + 1, np.int64)
-    np.maximum.at(highest, b, n)
-    sent = docs.sparkSession.sparkContext.broadcast((vocabularies, pairs, n, n == highest[b]))
+def describe(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): n_a, n_b, n_groups, groups_sha256 and ``links``.
+
+    A link stands for the two tokens that end together: the first one's id in the upper 32 bits, the second one's below.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(vocabularies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies, pairs, n, best = sent.value
-        both = encoders(vocabularies)
+        both = encoders(sent.value)
         known = max(len(encoder.pieces) for encoder in both)
         names = [pa.array([b"%d%s" % (i, mark) for i in range(known)], pa.large_binary()) for mark in (b",", b"|", b";")]
         for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
             found = Aligned.of(chunk["text"].to_pylist(), both)
             a, b = found.links()
-            link = np.searchsorted(pairs, a.astype(np.int64) << 32 | b)
-            owner = np.repeat(np.arange(chunk.num_rows), found.groups)
-            sums = np.zeros((2, chunk.num_rows), np.int64)
-            np.add.at(sums[0], owner, best[link])
-            np.add.at(sums[1], owner, n[link])
+            links = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *found.groups]).astype(np.int32)),
+                                             pa.array(a.astype(np.int64) << 32 | b))
             parts, sizes = write_groups(found, names)
             written = memoryview(parts.buffers()[2] or b"")
             offsets = np.frombuffer(parts.buffers()[1], np.int64)[np.cumsum([0, *sizes])]
             digests = [hashlib.sha256(written[start:end - 1]).hexdigest() if end > start else ""
                        for start, end in zip(offsets.tolist(), offsets[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [chunk["doc_id"], *map(pa.array, (*found.texts, found.groups, found.groups, *sums, digests))],
-                names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+                [chunk["doc_id"], *map(pa.array, (*found.texts, found.groups, digests)), links],
+                names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+        run, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>")
 
 
-def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document: how the tokens of the two vocabularies meet, and how usual their links are in the corpus.
+def score_links(described: DataFrame) -> DataFrame:
+    """``described`` with ``n_best`` and ``count_sum`` in place of ``links``, by how often each link occurs in all rows.
 
-    The texts are encoded twice, once to count the links and once to score them by the
-    counts, so that no tokens have to be stored.
+    One of two tokens that end together ends with the other. So there are no more different links than
+    the vocabularies have bytes, however many texts there are, and their counts can be sent to every task.
     """
-    docs, vocabularies = documents(spark, data_dir), Vocabularies.read(tokenizer_dir)
-    return score_links(docs, count_links(docs, vocabularies), vocabularies)
+    table = described.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n")).orderBy("link").toArrow()
+    links, n = table["link"].to_numpy(), table["n"].to_numpy()
+    b = links & 0xFFFFFFFF
+    highest = np.zeros(b.max(initial=0) + 1, np.int64)
+    np.maximum.at(highest, b, n)
+    sent = described.sparkSession.sparkContext.broadcast((links, n, n == highest[b]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, n, best = sent.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                at = np.searchsorted(links, part["links"].flatten().to_numpy())
+                ends = np.cumsum([0, *part["links"].value_lengths().to_pylist()])
+                sums = (np.diff(np.append(0, np.cumsum(x[at], dtype=np.int64))[ends]) for x in (best, n))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, sums)],
+                                                 names=[*part.schema.names[:-1], "n_best", "count_sum"])
+
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in described.schema if f.name != "links")
+    return described.mapInArrow(run, f"{types}, n_best long, count_sum long")
+
+
+def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: how the tokens of the two vocabularies meet, and how usual their links are in the corpus."""
+    described = materialize(describe(documents(spark, data_dir), Vocabularies.read(tokenizer_dir)),
+                            f"{run_folder(spark, 'token-alignment')}/described")
+    return score_links(described).select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+                                         "n_best", "count_sum", "groups_sha256")
