@@ -10,8 +10,8 @@ ends before it only from the lists, so groups that lie across pieces
 come out whole when their steps are put in order again.
 
 A text is encoded by its words. Neither tokenizer joins a character with
-a space after it, so that cutting there changes no token, and every
-different word of a chunk is encoded once.
+a space after it, so that cutting there changes no token, and a word is
+encoded once however often it comes.
 
 Texts that are null, empty, or that either tokenizer does not give back unchanged
 have no tokens. Repeated rows stay repeated, and an empty table gives an empty one.
@@ -25,7 +25,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,7 @@ from ratingkit.session import materialize, run_folder
 
 CHUNK_BYTES = 2 << 20
 STEPS = 256
+MAX_WORDS = 400_000
 SPACE = "▁"
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")  # from a space after a visible character to the next such space
 
@@ -143,6 +144,29 @@ class Vocabularies:
             return cls(read_tokenizer(os.path.join(folder, "byte_bpe_50k.json")), file.read())
 
 
+class Words:
+    """The words met so far in a task with their tokens by each tokenizer.
+
+    Beyond MAX_WORDS they are forgotten and start anew.
+    """
+
+    def __init__(self, encoders: list[Encoder]):
+        self.encoders, self.numbers = encoders, {}
+        self.tokens = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, bool)) for _ in encoders]
+
+    def look_up(self, words: list[list[str]]) -> np.ndarray:
+        """The number of every word, new ones encoded."""
+        if len(self.numbers) > MAX_WORDS:
+            self.__init__(self.encoders)
+        numbers = self.numbers
+        before = len(numbers)
+        at = np.fromiter((numbers.setdefault(w, len(numbers)) for w in chain.from_iterable(words)), np.int64)
+        new = list(islice(numbers, before, None))
+        self.tokens = [tuple(map(np.concatenate, zip(old, encoder.tokens(new))))
+                       for old, encoder in zip(self.tokens, self.encoders)]
+        return at
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its size."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -163,18 +187,16 @@ class Aligned:
     groups: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str | None], encoders: list[Encoder]) -> Aligned:
+    def of(cls, texts: list[str | None], known: Words) -> Aligned:
         words = [WORD.findall(f" {text}") if text else [] for text in texts]
         owner = np.repeat(np.arange(len(texts)), np.fromiter(map(len, words), np.int64, len(words)))
-        numbers: dict[str, int] = {}
-        at = np.fromiter((numbers.setdefault(w, len(numbers)) for w in chain.from_iterable(words)), np.int64)
-        encoded = [encoder.tokens(list(numbers)) for encoder in encoders]
+        at = known.look_up(words)
         changed = np.zeros(len(texts), bool)
-        for _, _, whole in encoded:
+        for _, _, whole in known.tokens:
             changed[owner[~whole[at]]] = True
         at, owner = at[~changed[owner]], owner[~changed[owner]]
         ids, counts, ends = [], [], []
-        for encoder, (found, sizes, _) in zip(encoders, encoded):
+        for encoder, (found, sizes, _) in zip(known.encoders, known.tokens):
             ids.append(found[ranges((np.cumsum(sizes) - sizes)[at], sizes[at])])
             counts.append(np.bincount(owner, sizes[at], len(texts)).astype(np.int64))
             ends.append(np.cumsum(pc.binary_length(encoder.pieces).to_numpy()[ids[-1]], dtype=np.int64))
@@ -205,8 +227,9 @@ def align(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(values.astype(np.int32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words(encoders(sent.value))
         for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
-            found = Aligned.of(chunk["text"].to_pylist(), encoders(sent.value))
+            found = Aligned.of(chunk["text"].to_pylist(), words)
             before = [np.repeat(np.cumsum(sizes) - sizes, found.groups) for sizes in found.texts]
             yield pa.RecordBatch.from_arrays(
                 [*chunk.columns, *map(lists, found.ids, found.texts),
@@ -242,11 +265,11 @@ def describe(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(vocabularies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = encoders(sent.value)
-        known = max(len(encoder.pieces) for encoder in both)
+        words = Words(encoders(sent.value))
+        known = max(len(encoder.pieces) for encoder in words.encoders)
         names = [pa.array([b"%d%s" % (i, mark) for i in range(known)], pa.large_binary()) for mark in (b",", b"|", b";")]
         for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
-            found = Aligned.of(chunk["text"].to_pylist(), both)
+            found = Aligned.of(chunk["text"].to_pylist(), words)
             a, b = found.links()
             links = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *found.groups]).astype(np.int32)),
                                              pa.array(a.astype(np.int64) << 32 | b))
