@@ -16,17 +16,21 @@ from pyspark.sql import functions as F
 
 from ratingkit.functions.expressions import clamp_to_scale, is_valid_stars
 from ratingkit.operators import (
+    as_of,
     cf,
     ensemble,
     evaluation,
     factorization,
     ids,
+    listings,
     lsh,
     pairs as pair_ops,
+    places,
     ratings,
     regression,
     similarity,
     stats,
+    trust,
 )
 from ratingkit.plans import backtest, hybrid, upsert
 from ratingkit.plans.hybrid import HybridRun, read_predictions_csv
@@ -92,6 +96,31 @@ def upsert_ratings_table(spark: SparkSession, data_dir: str, output_dir: str | N
     return upsert.ratings_table(spark, root)
 
 
+def point_in_time_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every valid review with what was known about its reviewer and business when it was written."""
+    rows = as_of.point_in_time_ratings(tables.reviews(spark, data_dir), tables.reviewers(spark, data_dir))
+    return materialize(rows, _out(spark, "point_in_time_training_set", output_dir))
+
+
+# ---------------------------------------------------------------- people and places
+
+def predict_cold_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rating for every business that nobody has rated, from the ten nearest rated ones."""
+    return places.cold_business_predictions(tables.businesses(spark, data_dir),
+                                            _materialized_train(spark, data_dir, "predict_cold_businesses"))
+
+
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of businesses with nearly the same name and place."""
+    return listings.duplicate_listings(tables.businesses(spark, data_dir))
+
+
+def reviewer_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each person is trusted, as trust flows along the friends lists."""
+    return trust.reviewer_trust(ratings.latest_reviewer_profile(
+        tables.reviewers(spark, data_dir).select("user_id", "snapshot_at", "friends")))
+
+
 # ---------------------------------------------------------------- raw exports
 
 def _parse_and_store(spark, parsed, quarantine, name, output_dir):

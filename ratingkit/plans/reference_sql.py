@@ -577,6 +577,49 @@ UNION ALL
 SELECT 'all', count(prediction), sqrt(avg((prediction - stars) ^ 2)) FROM cv_scored"""
 
 
+POINT_IN_TIME_TRAINING_SET_SQL = """
+WITH valid AS (
+  SELECT review_id, user_id, business_id, created_at, stars, greatest(created_at, min(ingested_at)) AS known_from
+  FROM reviews WHERE stars IN (1, 2, 3, 4, 5) GROUP BY review_id, user_id, business_id, created_at, stars),
+by_user AS (
+  SELECT v.review_id, count(*) AS n, avg(k.stars) AS mean
+  FROM valid v JOIN valid k ON k.user_id = v.user_id AND k.known_from < v.created_at GROUP BY v.review_id),
+by_business AS (
+  SELECT v.review_id, count(*) AS n, avg(k.stars) AS mean
+  FROM valid v JOIN valid k ON k.business_id = v.business_id AND k.known_from < v.created_at GROUP BY v.review_id),
+profile AS (
+  SELECT v.review_id, max(struct_pack(s := r.snapshot_at, c := r.review_count, u := r.useful, a := r.average_stars)) AS p
+  FROM valid v JOIN reviewers r ON r.user_id = v.user_id AND r.snapshot_at <= v.created_at GROUP BY v.review_id)
+SELECT v.review_id, v.user_id, v.business_id, v.created_at, v.stars,
+       coalesce(u.n, 0) AS user_ratings, u.mean AS user_mean, coalesce(b.n, 0) AS business_ratings, b.mean AS business_mean,
+       p.c AS user_review_count, p.u AS user_useful, p.a AS user_average_stars
+FROM valid v LEFT JOIN by_user u USING (review_id) LEFT JOIN by_business b USING (review_id) LEFT JOIN profile USING (review_id)"""
+
+DISTANCE_MACRO = """2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+  + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))"""
+
+PREDICT_COLD_BUSINESSES_SQL = f"""WITH {TRAIN_CTE},
+means AS (SELECT business_id, avg(stars) AS mean FROM train GROUP BY business_id),
+cold AS (SELECT * FROM businesses WHERE business_id NOT IN (SELECT business_id FROM means)),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY business_id ORDER BY km) AS place FROM (
+    SELECT a.business_id, m.mean, {DISTANCE_MACRO} AS km
+    FROM cold a CROSS JOIN businesses b JOIN means m ON m.business_id = b.business_id) pairs)
+SELECT c.business_id, avg(r.mean) AS prediction, count(r.mean) AS n_neighbors, max(r.km) AS farthest_km
+FROM cold c LEFT JOIN ranked r ON r.business_id = c.business_id AND r.place <= 10 GROUP BY c.business_id"""
+
+DUPLICATE_LISTINGS_SQL = f"""
+WITH named AS (
+  SELECT business_id, latitude, longitude,
+         trim(regexp_replace(lower(name), '[\\p{{Z}}\\x09-\\x0D\\x{{85}}]+', ' ', 'g')) AS name FROM businesses)
+SELECT * FROM (
+  SELECT a.business_id AS business_a, b.business_id AS business_b, levenshtein(a.name, b.name)::INT AS edits,
+         {DISTANCE_MACRO} AS distance_km
+  FROM named a JOIN named b ON a.business_id < b.business_id AND abs(length(a.name) - length(b.name)) <= 2
+  WHERE a.name != '' AND b.name != '') pairs
+WHERE edits <= 2 AND distance_km <= 5"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name → reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -620,6 +663,8 @@ def reference_queries() -> dict[str, str]:
         "lsh_bucket_sizes": LSH_BUCKET_SIZES_SQL,
         "lsh_similar_pairs": LSH_SIMILAR_PAIRS_SQL,
         "symmetric_business_pairs": SYMMETRIC_BUSINESS_PAIRS_SQL,
+        "point_in_time_training_set": POINT_IN_TIME_TRAINING_SET_SQL,
+        "predict_cold_businesses": PREDICT_COLD_BUSINESSES_SQL,
         "lsh_recall": LSH_RECALL_SQL,
         "lsh_business_neighbors": LSH_BUSINESS_NEIGHBORS_SQL,
         "predict_lsh_item_cf": PREDICT_LSH_ITEM_CF_SQL,
