@@ -36,7 +36,7 @@ def letter_codes() -> np.ndarray:
     """
     points = np.arange(0x110000)
     codes = np.zeros(len(points), np.uint8)
-    for point in points[:0x30000]:
+    for point in points[:0x40000]:
         letter = chr(point)
         if letter.isalpha():
             low = ord(letter.lower()[0])
@@ -60,17 +60,21 @@ def gram_vectors(grams: np.ndarray, letters: np.ndarray) -> np.ndarray:
 def gram_shares(texts: list[str | None], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, n-gram, share of the row's n-grams) of the whole texts; gaps between words count as a letter.
 
-    Rows without any letter have none.
+    Every text stands between gaps of its own, so that its n-grams don't depend on the others. Rows
+    without any letter have none.
     """
     gap = " " * (GRAM - 1)
     points = np.frombuffer((gap + gap.join(t or "" for t in texts) + gap).encode("utf-32-le", "replace"), np.uint32)
     row = np.repeat(np.arange(len(texts)), [len(t or "") + GRAM - 1 for t in texts])
     letters = codes[points[GRAM - 1:]].astype(np.int64)
     inside = (letters != GAP) | (np.append(GAP, letters[:-1]) != GAP)  # one gap between words is enough
+    inside |= np.diff(row, append=len(texts)) > 0  # and two between texts
     letters, row = letters[inside], row[inside]
     grams = letters.copy()
     for back in range(1, GRAM):
         grams[back:] += letters[:-back] * LETTERS ** back
+    counted = np.diff(row, append=len(texts)) == 0  # the second gap only keeps the next text apart
+    row, grams = row[counted], grams[counted]
     keys, n = np.unique(row * LETTERS ** GRAM + grams, return_counts=True)
     row, grams = keys // LETTERS ** GRAM, keys % LETTERS ** GRAM
     return row, grams, n / np.bincount(row, n, len(texts))[row]
