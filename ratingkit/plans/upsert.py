@@ -6,7 +6,7 @@ The stored table lives under one root folder:
   valid ratings that win over everything stored before that run (the
   latest per pair within each day, kept only if its ``(created_at,
   review_id)`` is greater than the stored one), with their ``day``;
-* ``_merged/`` records which days are merged, written after the data, so
+* ``_merged/`` records which complete days are merged, written after the data, so
   a stop between the two only causes those days to be merged again;
 * the ratings table is the latest row per pair over all change sets.
 
@@ -63,19 +63,21 @@ def with_day(reviews: DataFrame) -> DataFrame:
 def merge_feed_by_day(reviews: DataFrame, root: str) -> list[dt.date]:
     """Merge the unmerged ingest days of ``reviews`` into the table at ``root``, oldest first.
 
-    Returns the days merged by this call. The list of days (one value per
+    The newest day of the feed may still grow, so it is merged but not recorded, and merged again by
+    the next call. Returns the days merged by this call. The list of days (one value per
     calendar day of the feed) is the only thing collected to the driver.
     """
     all_days = [r["day"] for r in with_day(reviews).select("day").distinct().orderBy("day").collect()]
     done = set(merged_days(reviews.sparkSession, root))
     pending = [d for d in all_days if d not in done]
     for _, days in itertools.groupby(pending, key=lambda day: day.year):
-        merge_days(reviews, root, [*days])
+        days = [*days]
+        merge_days(reviews, root, days, [d for d in days if d != all_days[-1]])
     return pending
 
 
-def merge_days(reviews: DataFrame, root: str, days: list[dt.date]) -> None:
-    """Merge the rows ingested on ``days`` and record the days as merged."""
+def merge_days(reviews: DataFrame, root: str, days: list[dt.date], complete: list[dt.date]) -> None:
+    """Merge the rows ingested on ``days`` and record those as merged that are ``complete``."""
     spark = reviews.sparkSession
     batch = with_day(reviews).filter(F.col("day").isin(days) & is_valid_stars(F.col("stars")))
     per_day = latest_by_key(batch.select("day", *RATING_COLUMNS), ["day", *PAIR],
@@ -90,6 +92,6 @@ def merge_days(reviews: DataFrame, root: str, days: list[dt.date]) -> None:
     run_id = uuid.uuid4().hex[:12]
     wins.select(*RATING_COLUMNS, "day").write.mode("errorifexists").parquet(
         f"{root}/changes/run={run_id}")
-    record = spark.createDataFrame([(d,) for d in days], "day DATE").withColumn(
+    record = spark.createDataFrame([(d,) for d in complete], "day DATE").withColumn(
         "merged_at", F.current_timestamp())
     record.write.mode("append").parquet(f"{root}/_merged")

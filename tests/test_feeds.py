@@ -58,7 +58,7 @@ def test_merge_resumes_after_a_stop(spark, scratch, monkeypatch):
     (spark.sparkContext._jvm.java.io.File(f"{scratch}/changes/run=x/_temporary")).mkdirs()
     assert plain(upsert.ratings_table(spark, scratch)) == []
     # Stopped between two groups of days.
-    monkeypatch.setattr(upsert, "merge_days", lambda r, root, days: merge(r, root, days) if days[0].year == 2020 else stop())
+    monkeypatch.setattr(upsert, "merge_days", lambda r, root, days, complete: merge(r, root, days, complete) if days[0].year == 2020 else stop())
     with pytest.raises(InterruptedError):
         upsert.merge_feed_by_day(reviews, scratch)
     assert {d.year for d in upsert.merged_days(spark, scratch)} == {2020}
@@ -66,7 +66,16 @@ def test_merge_resumes_after_a_stop(spark, scratch, monkeypatch):
     merged = upsert.merge_feed_by_day(reviews, scratch)
     assert merged and {d.year for d in merged} == {2021}
     assert plain(upsert.ratings_table(spark, scratch)) == latest(ROWS)
-    assert upsert.merge_feed_by_day(reviews, scratch) == []
+    assert upsert.merge_feed_by_day(reviews, scratch) == merged[-1:]  # the newest day may still grow
+    assert plain(upsert.ratings_table(spark, scratch)) == latest(ROWS)
+
+
+def test_merge_takes_up_rows_that_arrive_later_the_same_day(spark, scratch):
+    noon = sorted(ROWS, key=lambda r: r[5])[-1][5].replace(hour=12)
+    late = [("s1", "u0", "b0", 4.0, noon, noon + dt.timedelta(hours=h)) for h in (1, 5)] + [("s2", "u9", "b0", 2.0, noon, noon + dt.timedelta(hours=6))]
+    for rows in (ROWS, ROWS + late[:1], ROWS + late, ROWS + late):
+        upsert.merge_feed_by_day(frame(spark, rows), scratch)
+        assert plain(upsert.ratings_table(spark, scratch)) == latest(rows)
 
 
 def test_days_are_utc_days(spark):
