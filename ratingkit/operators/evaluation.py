@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingkit.functions.expressions import STAR_MAX, STAR_MIN, clamp_to_scale
+from ratingkit.session import stored
 
 # Absolute-error bins of the error histogram, as reported.
 ERROR_BINS = [">=0 and <1", ">=1 and <2", ">=2 and <3", ">=3 and <4", ">=4"]
@@ -129,3 +130,47 @@ def rmse_by_fold(scored: DataFrame, folds: int, label: str = "stars") -> DataFra
     rows = [[F.lit(str(k)), F.col(f"_n{k}"), F.col(f"_r{k}")] for k in range(folds)]
     rows.append([F.lit("all"), F.col("_nall"), F.col("_rall")])
     return stats.select(_rows(rows, ["fold", "n_scored", "rmse"]))
+
+
+BINS_PER_STAR = 1000
+
+
+def ranking_accuracy(scored: DataFrame, models: Sequence[str], label: str = "stars") -> DataFrame:
+    """``model, n_pairs, accuracy``: the share of pairs of rows with different labels that a model orders rightly.
+
+    Predictions are rounded to six decimals; equal ones count half. For each label, the rows with a
+    smaller label and a smaller prediction are counted by running totals: within narrow bins of predictions,
+    and over the bins before. So no task has to sort all rows of a model.
+    """
+    values = _rows([[F.lit(m), F.round(m, 6)] for m in models], ["model", "prediction"])
+    counts = stored(scored.select(F.col(label).alias("label"), values).groupBy("model", "prediction", "label").agg(
+        F.count(F.lit(1)).alias("n")), "prediction-counts")
+    labels = F.array(*[F.lit(r["label"]) for r in counts.select("label").distinct().collect()]).cast("array<double>")
+    at = (counts.withColumn("level", F.explode(F.filter(labels, lambda level: level >= F.col("label"))))
+          .groupBy("model", "level", F.floor(F.col("prediction") * BINS_PER_STAR).alias("bin"), "prediction").agg(
+              F.sum(F.when(F.col("label") < F.col("level"), F.col("n")).otherwise(0)).alias("lower"),
+              F.sum(F.when(F.col("label") == F.col("level"), F.col("n")).otherwise(0)).alias("own")))
+    at = stored(at, "prediction-levels")
+
+    def below(window) -> Column:
+        return F.coalesce(F.sum("lower").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    bins = at.groupBy("model", "level", "bin").agg(F.sum("lower").alias("lower")).select(
+        "model", "level", "bin", below(Window.partitionBy("model", "level").orderBy("bin")).alias("before"))
+    inside = at.withColumn("inside", below(Window.partitionBy("model", "level", "bin").orderBy("prediction")))
+    per_level = inside.join(bins, ["model", "level", "bin"]).groupBy("model", "level").agg(
+        F.sum(F.col("own") * (F.col("before") + F.col("inside") + F.col("lower") / 2)).alias("right"),
+        (F.sum("own") * F.sum("lower")).alias("pairs"))
+    totals = per_level.groupBy("model").agg(F.sum("pairs").alias("pairs"), F.sum("right").alias("right"))
+    names = scored.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, models))).alias("model"))
+    return names.join(totals, "model", "left").select(
+        "model", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("n_pairs"), F.try_divide("right", "pairs").alias("accuracy"))
+
+
+def error_breakdown(scored: DataFrame, columns: Sequence[str], prediction: str, label: str = "stars") -> DataFrame:
+    """Size, means and error of the rows by every subset of ``columns``; ``by_<column>`` tells which it has."""
+    p, y = F.col(prediction), F.col(label)
+    return scored.cube(*columns).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in columns], F.count(F.lit(1)).alias("n_rows"),
+        F.avg(y).alias("mean_stars"), F.avg(p).alias("mean_prediction"), F.sqrt(F.avg(_squared_error(p, y))).alias("rmse")
+    ).filter("n_rows > 0").select(*[f"by_{c}" for c in columns], *columns, "n_rows", "mean_stars", "mean_prediction", "rmse")

@@ -25,6 +25,7 @@ from ratingkit.operators import (
     listings,
     lsh,
     pairs as pair_ops,
+    periods,
     places,
     ratings,
     regression,
@@ -38,7 +39,7 @@ from ratingkit.session import mark_complete, materialize, new_version, output_fo
 from ratingkit.sources import files
 from ratingkit.sources import raw_lines as raw
 from ratingkit.sources import tables
-from ratingkit.streaming import feeds
+from ratingkit.streaming import feeds, windows
 
 PAIR = ["user_id", "business_id"]
 
@@ -181,6 +182,12 @@ def leave_one_out_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.leave_one_out_means(_materialized_train(spark, data_dir, "leave_one_out_means"))
 
 
+def distinct_raters_by_period(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many different people rated in any period of whole months, answered from stored monthly summaries."""
+    summaries = periods.monthly_raters(tables.reviews(spark, data_dir))
+    return periods.raters_by_period(materialize(summaries, _out(spark, "monthly_raters", output_dir)))
+
+
 def global_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.global_rating_stats(_train(spark, data_dir))
 
@@ -560,6 +567,21 @@ def rmse_by_cold_start_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rmse_by_segment(rows, "blend")
 
 
+def ranking_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each predictor and the blend put two labelled requests in the right order."""
+    return evaluation.ranking_accuracy(_labelled_blend(spark, data_dir), [*ensemble.STACK_INPUTS, "blend"])
+
+
+def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blend's error by state, price range and sign-up year, with all subtotals."""
+    profiles = ratings.latest_reviewer_profile(tables.reviewers(spark, data_dir).select("user_id", "snapshot_at", "member_since"))
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_micros("member_since") / 86_400_000_000).cast("int")))
+    places_of = tables.businesses(spark, data_dir).select("business_id", "state", "attributes.price_range")
+    rows = (_labelled_blend(spark, data_dir).join(places_of, "business_id", "left")
+            .join(stored(profiles.select("user_id", year.alias("member_year")), "sign-up-years"), "user_id", "left"))
+    return evaluation.error_breakdown(rows, ["state", "price_range", "member_year"], "blend")
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predictor's and their blend's error on every year, predicted from what was known before it."""
     return backtest.walk_forward(tables.reviews(spark, data_dir))
@@ -610,3 +632,14 @@ def streaming_baseline_scoring(spark: SparkSession, data_dir: str,
     stream = feeds.read_stream(spark, data_dir, "review_requests.parquet", feeds.REQUEST_SCHEMA)
     feeds.run_request_scoring(stream, train, f"{root}/scored", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/scored")
+
+
+def streaming_rating_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Businesses that got several ratings in quick succession; late reviews are written beside them."""
+    return windows.watch_bursts(windows.Feeds(spark, data_dir, _fresh(spark, "streaming_rating_bursts", output_dir)))
+
+
+def streaming_recent_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each arriving request with what its reviewer rated in the 30 days before."""
+    return windows.attach_recent_ratings(
+        windows.Feeds(spark, data_dir, _fresh(spark, "streaming_recent_ratings", output_dir)))

@@ -620,6 +620,39 @@ SELECT * FROM (
 WHERE edits <= 2 AND distance_km <= 5"""
 
 
+RANKING_ACCURACY_BY_MODEL_SQL = f"""WITH {HYBRID_CTES}, long AS ({_LONG}),
+rounded AS (SELECT model, stars, round(prediction, 6) AS p FROM long WHERE model != 'global_mean')
+SELECT a.model, count(*) AS n_pairs, avg(CASE WHEN b.p > a.p THEN 1 WHEN b.p = a.p THEN 0.5 ELSE 0 END) AS accuracy
+FROM rounded a JOIN rounded b ON a.model = b.model AND a.stars < b.stars GROUP BY a.model"""
+
+ERROR_BREAKDOWN_SQL = f"""WITH {HYBRID_CTES}, latest AS (
+  SELECT user_id, max_by(member_since, snapshot_at) AS member_since FROM reviewers GROUP BY user_id),
+rows AS (
+  SELECT s.stars, s.blend, b.state, b.attributes.price_range AS price_range, year(r.member_since)::INT AS member_year
+  FROM scored s LEFT JOIN businesses b USING (business_id) LEFT JOIN latest r USING (user_id))
+SELECT grouping(state) = 0 AS by_state, grouping(price_range) = 0 AS by_price_range, grouping(member_year) = 0 AS by_member_year,
+       state, price_range, member_year, count(*) AS n_rows, avg(stars) AS mean_stars, avg(blend) AS mean_prediction,
+       sqrt(avg((blend - stars) ^ 2)) AS rmse
+FROM rows GROUP BY CUBE (state, price_range, member_year)"""
+
+
+VALID_REVIEWS_CTE = "valid AS (SELECT DISTINCT * FROM reviews WHERE stars IN (1, 2, 3, 4, 5))"
+
+STREAMING_RATING_BURSTS_SQL = f"""WITH {VALID_REVIEWS_CTE},
+marked AS (
+  SELECT *, created_at - lag(created_at) OVER own < INTERVAL 3 HOURS AS goes_on FROM valid
+  WHERE ingested_at <= created_at + INTERVAL 48 HOURS WINDOW own AS (PARTITION BY business_id ORDER BY created_at)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE goes_on IS DISTINCT FROM true) OVER (PARTITION BY business_id ORDER BY created_at) AS run FROM marked)
+SELECT business_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS n_ratings, avg(stars) AS mean_stars
+FROM numbered GROUP BY business_id, run HAVING count(*) >= 3"""
+
+STREAMING_RECENT_RATINGS_SQL = f"""WITH {VALID_REVIEWS_CTE}
+SELECT q.request_id, q.user_id, q.requested_at, v.review_id, v.business_id AS rated_business_id, v.stars, v.created_at
+FROM review_requests q LEFT JOIN valid v ON v.user_id = q.user_id AND v.created_at <= q.requested_at
+  AND v.created_at >= q.requested_at - INTERVAL 30 DAYS AND v.ingested_at <= q.requested_at"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name → reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -665,6 +698,10 @@ def reference_queries() -> dict[str, str]:
         "symmetric_business_pairs": SYMMETRIC_BUSINESS_PAIRS_SQL,
         "point_in_time_training_set": POINT_IN_TIME_TRAINING_SET_SQL,
         "predict_cold_businesses": PREDICT_COLD_BUSINESSES_SQL,
+        "streaming_rating_bursts": STREAMING_RATING_BURSTS_SQL,
+        "streaming_recent_ratings": STREAMING_RECENT_RATINGS_SQL,
+        "ranking_accuracy_by_model": RANKING_ACCURACY_BY_MODEL_SQL,
+        "error_breakdown": ERROR_BREAKDOWN_SQL,
         "lsh_recall": LSH_RECALL_SQL,
         "lsh_business_neighbors": LSH_BUSINESS_NEIGHBORS_SQL,
         "predict_lsh_item_cf": PREDICT_LSH_ITEM_CF_SQL,
