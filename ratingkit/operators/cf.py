@@ -49,7 +49,23 @@ NEIGHBOR_COLUMNS = ["user_id", "business_id", "neighbor_id", "similarity", "neig
 PREDICTION_COLUMNS = ["user_id", "business_id", "prediction"]
 
 
-def _user_weighted_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
+class RatingStats:
+    """Count ``n``, ``sum`` and ``mean`` of the ratings of each person and business, computed and stored once."""
+
+    def __init__(self, train: DataFrame):
+        self.train = train
+        self._stored: dict[str, DataFrame] = {}
+
+    def of(self, key: str) -> DataFrame:
+        if key not in self._stored:
+            self._stored[key] = stored(member_stats(self.train.select(key, "stars"), key, "stars"), f"{key}-stats")
+        return self._stored[key]
+
+    def means(self, key: str, name: str) -> DataFrame:
+        return self.of(key).select(key, F.col("mean").alias(name))
+
+
+def _user_weighted_neighbors(pairs: DataFrame, train: DataFrame, known: RatingStats) -> DataFrame:
     """User-CF neighbours of each pair with weights, via a sparse product.
 
     For a pair (u, i) and a rater v of i, the overlap |I(u) ∩ I(v)| is the
@@ -58,8 +74,7 @@ def _user_weighted_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
     per shared business, so only neighbours with a positive weight ever
     appear and the work is the total overlap itself.
     """
-    stats = stored(train.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.avg("stars").alias("m")), "user-stats")
+    stats = known.of("user_id")
     requested = pairs.select(*PAIR)
     requested_items = stored(requested.select("business_id").distinct(), "requested-businesses")
     mine = (requested.join(stats.select("user_id", F.col("n").alias("u_n")), "user_id")
@@ -69,7 +84,7 @@ def _user_weighted_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
                       F.col("stars").alias("neighbor_stars")))
     theirs = raters.join(
         stats.select(F.col("user_id").alias("neighbor_id"), F.col("n").alias("nb_n"),
-                     F.col("s").alias("nb_sum"), F.col("m").alias("nb_mean")), "neighbor_id").join(
+                     F.col("sum").alias("nb_sum"), F.col("mean").alias("nb_mean")), "neighbor_id").join(
         train.select(F.col("user_id").alias("neighbor_id"), F.col("business_id").alias("_j")),
         "neighbor_id")
     carried = ["neighbor_stars", "u_n", "nb_n", "nb_sum", "nb_mean"]
@@ -83,12 +98,11 @@ def _user_weighted_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
         "nb_n", "nb_sum", "nb_mean")
 
 
-def _overlap_weights(candidates: DataFrame, train: DataFrame, axis: str) -> DataFrame:
+def _overlap_weights(candidates: DataFrame, train: DataFrame, axis: str, known: RatingStats) -> DataFrame:
     """Weights of given candidate neighbours by set expansion (``pair_overlap``)."""
     target, other = ("user_id", "business_id") if axis == "user" else ("business_id", "user_id")
     membership = train.select(F.col(target).alias("_entity"), F.col(other).alias("_member"))
-    stats = stored(member_stats(train.select(F.col(target).alias("_entity"), "stars"), "_entity", "stars"),
-                   "member-stats")
+    stats = known.of(target).withColumnRenamed(target, "_entity")
     needed = candidates.select(target, "neighbor_id").distinct()
     overlap = pair_overlap(needed, target, "neighbor_id", membership, "_entity", "_member", stats)
     weights = overlap.select(
@@ -100,7 +114,7 @@ def _overlap_weights(candidates: DataFrame, train: DataFrame, axis: str) -> Data
         *PAIR, "neighbor_id", "neighbor_stars", "similarity", "nb_n", "nb_sum", "nb_mean")
 
 
-def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str) -> DataFrame:
+def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str, known: RatingStats | None = None) -> DataFrame:
     """Candidate neighbours of each pair with weight and neighbour statistics.
 
     ``axis='user'``: neighbours are other raters of the business.
@@ -109,12 +123,13 @@ def _weighted_neighbors(pairs: DataFrame, train: DataFrame, axis: str) -> DataFr
     and the neighbour's rating count ``nb_n``, sum ``nb_sum`` and mean
     ``nb_mean``.
     """
+    known = known or RatingStats(train)
     if axis == "user":
-        return _user_weighted_neighbors(pairs, train)
+        return _user_weighted_neighbors(pairs, train, known)
     ratings = train.select("user_id", F.col("business_id").alias("neighbor_id"),
                            F.col("stars").alias("neighbor_stars"))
     candidates = pairs.select(*PAIR).join(ratings, "user_id")
-    return _overlap_weights(candidates, train, "business")
+    return _overlap_weights(candidates, train, "business", known)
 
 
 def user_neighbors(pairs: DataFrame, train: DataFrame) -> DataFrame:
@@ -176,30 +191,29 @@ def combine_neighbors(pairs: DataFrame, neighbors: DataFrame, target_means: Data
     return scored.select(*PAIR, prediction.cast("double").alias("prediction"))
 
 
-def _target_means(train: DataFrame, target: str) -> DataFrame:
-    return stored(train.groupBy(target).agg(F.avg("stars").alias("target_mean")), "target-means")
-
-
 def predict_user_cf(pairs: DataFrame, train: DataFrame, leave_one_out: bool = False,
-                    cold_value: float = 0.0) -> DataFrame:
+                    cold_value: float = 0.0, known: RatingStats | None = None) -> DataFrame:
     """User-based CF; unknown users get ``cold_value``, no neighbour gives mean(u)."""
-    neighbors = _weighted_neighbors(pairs, train, "user")
-    return combine_neighbors(pairs, neighbors, _target_means(train, "user_id"), "user_id",
+    known = known or RatingStats(train)
+    neighbors = _weighted_neighbors(pairs, train, "user", known)
+    return combine_neighbors(pairs, neighbors, known.means("user_id", "target_mean"), "user_id",
                              leave_one_out, cold_value)
 
 
 def predict_item_cf(pairs: DataFrame, train: DataFrame, leave_one_out: bool = False,
-                    cold_value: float = 0.0) -> DataFrame:
+                    cold_value: float = 0.0, known: RatingStats | None = None) -> DataFrame:
     """Item-based CF; unknown businesses get ``cold_value``, no neighbour gives mean(i)."""
-    neighbors = _weighted_neighbors(pairs, train, "business")
-    return combine_neighbors(pairs, neighbors, _target_means(train, "business_id"),
+    known = known or RatingStats(train)
+    neighbors = _weighted_neighbors(pairs, train, "business", known)
+    return combine_neighbors(pairs, neighbors, known.means("business_id", "target_mean"),
                              "business_id", leave_one_out, cold_value)
 
 
-def predict_item_baseline(pairs: DataFrame, train: DataFrame, cold_value: float = 0.0) -> DataFrame:
+def predict_item_baseline(pairs: DataFrame, train: DataFrame, cold_value: float = 0.0,
+                          known: RatingStats | None = None) -> DataFrame:
     """The known rating r(u, i), else the business mean, else ``cold_value``."""
-    known = train.select(*PAIR, F.col("stars").alias("_known"))
-    means = _target_means(train, "business_id")
-    scored = pairs.select(*PAIR).join(known, PAIR, "left").join(means, "business_id", "left")
+    rated = train.select(*PAIR, F.col("stars").alias("_known"))
+    means = (known or RatingStats(train)).means("business_id", "target_mean")
+    scored = pairs.select(*PAIR).join(rated, PAIR, "left").join(means, "business_id", "left")
     prediction = F.coalesce(F.col("_known"), F.col("target_mean"), F.lit(cold_value))
     return scored.select(*PAIR, prediction.cast("double").alias("prediction"))

@@ -48,15 +48,14 @@ def gather_predictions(pairs: DataFrame, predictions: dict[str, DataFrame],
     return stacked.select(*PAIR, *models, F.coalesce(F.col("_user_mean"), F.lit(0.0)).alias("user_mean"))
 
 
-def stack_predictions(pairs: DataFrame, predictions: dict[str, DataFrame],
-                      user_means: DataFrame, fallback_mean: float) -> DataFrame:
+def with_feature_regression(rows: DataFrame, coefficients: list[tuple[str, float | None]], fallback_mean: float) -> DataFrame:
     """One row per pair with the five stacked inputs.
 
-    ``predictions`` holds the first four inputs (see ``gather_predictions``).
-    ``fallback_mean`` replaces a NULL feature-regression value.
+    ``rows`` holds the other four and the profile features. ``fallback_mean``
+    replaces a NULL feature-regression value.
     """
-    return gather_predictions(pairs, predictions, user_means).withColumn(
-        "feature_regression", F.coalesce("feature_regression", F.lit(fallback_mean))).select(*PAIR, *STACK_INPUTS)
+    value = F.coalesce(linear_prediction(coefficients), F.lit(fallback_mean))
+    return rows.withColumn("feature_regression", value).select(*PAIR, *STACK_INPUTS)
 
 
 def fit_blend(stacked: DataFrame, labelled: DataFrame) -> list[tuple[str, float | None]]:

@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.functions.expressions import jaccard, md5_prefix_int
+from ratingkit.operators.cf import RatingStats, combine_neighbors
 from ratingkit.operators.pairs import PAIR
 from ratingkit.operators.similarity import member_stats, pair_overlap
 from ratingkit.operators.skew import pairs_within_groups
+from ratingkit.session import stored
 
 PRIME = 2 ** 31 - 1
 NUM_HASHES = 40
@@ -71,8 +73,9 @@ def lsh_bands(signatures: DataFrame, bands: int = BANDS,
 
 def lsh_buckets(bands: DataFrame) -> DataFrame:
     """Bucket members: ``band, band_key, business_id, bucket_size`` for buckets of 2+."""
+    bands = stored(bands, "bands")
     sizes = bands.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("bucket_size"))
-    shared = sizes.filter(F.col("bucket_size") > 1)
+    shared = stored(sizes.filter(F.col("bucket_size") > 1), "bucket-sizes")
     return bands.join(shared, ["band", "band_key"]).select(
         "band", "band_key", "business_id", "bucket_size")
 
@@ -107,7 +110,8 @@ def verify_pairs(candidates: DataFrame, train: DataFrame, threshold: float = THR
     """
     membership = train.select(F.col("business_id").alias("_entity"),
                               F.col("user_id").alias("_member"))
-    sizes = member_stats(membership, "_entity")
+    candidates = stored(candidates, "candidates")
+    sizes = stored(member_stats(membership, "_entity"), "member-stats")
     sized = (candidates
              .join(sizes.select(F.col("_entity").alias("business_a"), F.col("n").alias("_na")),
                    "business_a")
@@ -149,19 +153,17 @@ def lsh_business_neighbors(pairs: DataFrame, symmetric: DataFrame) -> DataFrame:
 
 
 def predict_lsh_item_cf(pairs: DataFrame, train: DataFrame, symmetric: DataFrame,
-                        cold_value: float = 0.0) -> DataFrame:
+                        cold_value: float = 0.0, known: RatingStats | None = None) -> DataFrame:
     """Item CF whose neighbours are the business's LSH partners (or itself)."""
-    from ratingkit.operators.cf import combine_neighbors
-
-    neighbors = lsh_business_neighbors(pairs, symmetric)
+    known = known or RatingStats(train)
+    neighbors = lsh_business_neighbors(pairs, stored(symmetric, "partners"))
     rated = train.select("user_id", F.col("business_id").alias("neighbor_id"),
                          F.col("stars").alias("neighbor_stars"))
-    stats = train.groupBy(F.col("business_id").alias("neighbor_id")).agg(
-        F.count(F.lit(1)).alias("nb_n"), F.sum("stars").alias("nb_sum"),
-        F.avg("stars").alias("nb_mean"))
+    stats = known.of("business_id").select(
+        F.col("business_id").alias("neighbor_id"), F.col("n").alias("nb_n"), F.col("sum").alias("nb_sum"),
+        F.col("mean").alias("nb_mean"))
     usable = neighbors.join(rated, ["user_id", "neighbor_id"]).join(stats, "neighbor_id")
-    means = train.groupBy("business_id").agg(F.avg("stars").alias("target_mean"))
-    return combine_neighbors(pairs, usable, means, "business_id", False, cold_value)
+    return combine_neighbors(pairs, usable, known.means("business_id", "target_mean"), "business_id", False, cold_value)
 
 
 def lsh_recall(exact: DataFrame, found: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def prefix_candidates(membership: DataFrame, entity: str, member: str, threshold
                 .select(entity, "_bucket", "n", "_prefix", F.sum("_c").over(running).alias("_cum"))
                 .filter(F.col("_cum") >= F.col("_prefix"))
                 .groupBy(entity, "n").agg(F.min("_bucket").alias("_last")))
-    prefix = keyed.join(boundary, entity).filter(F.col("_bucket") <= F.col("_last")).select(
+    prefix = keyed.join(stored(boundary, "prefix-ends"), entity).filter(F.col("_bucket") <= F.col("_last")).select(
         F.col(member).alias("_m"), entity, "n", "_freq")
     # A member's frequency bounds the number of prefixes it is in, so it sizes the salting.
     both = pairs_within_groups(prefix, ["_m"], entity, left, right, carry=["n"], group_size="_freq")

@@ -42,15 +42,13 @@ class HybridRun:
     requests: DataFrame
     folder: str
     use_lsh: bool = False
-    compact_ids: bool = True
     _cache: dict = field(default_factory=dict)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, use_lsh: bool = False,
-                    compact_ids: bool = True) -> "HybridRun":
+    def from_folder(cls, spark: SparkSession, data_dir: str, use_lsh: bool = False) -> "HybridRun":
         return cls(spark, tables.reviews(spark, data_dir), tables.reviewers(spark, data_dir),
                    tables.businesses(spark, data_dir), tables.review_requests(spark, data_dir),
-                   run_folder(spark, "hybrid"), use_lsh, compact_ids)
+                   run_folder(spark, "hybrid"), use_lsh)
 
     @classmethod
     def from_ratings(cls, spark: SparkSession, train: DataFrame, requests: DataFrame,
@@ -115,40 +113,32 @@ class HybridRun:
         return self._once("keyed", lambda: ids.KeyedRatings.build(
             self.train, self.pairs, f"{self.folder}/keyed"))
 
-    def base_predictions(self) -> dict[str, DataFrame]:
-        """The four base predictions per pair.
+    @property
+    def neighbor_predictions(self) -> DataFrame:
+        """Per pair the predictions that rest on ratings, and the reviewer's mean.
 
-        With ``compact_ids`` the neighbourhood predictors run on BIGINT keys
-        (their joins and aggregations move 8-byte keys instead of 22-byte
-        strings) and are turned back into string ids on the pairs alone.
+        The joins run on BIGINT keys; all values return to string ids together. The statistics by
+        person and by business are computed once for all predictors.
         """
-        if self.compact_ids:
-            keyed = self.keyed
-            pairs, train, restore = keyed.key_pairs(), keyed.train, keyed.restore
-        else:
-            pairs, train, restore = self.pairs, self.train, (lambda df: df)
+        keyed = self.keyed
+        pairs, train, known = keyed.key_pairs(), keyed.train, cf.RatingStats(keyed.train)
         if self.use_lsh:
-            partners = self.symmetric_pairs
-            if self.compact_ids:
-                partners = self.keyed.encode_partners(partners)
-            first = lsh.predict_lsh_item_cf(pairs, train, partners)
+            first = lsh.predict_lsh_item_cf(pairs, train, keyed.encode_partners(self.symmetric_pairs), known=known)
         else:
-            first = cf.predict_item_baseline(pairs, train)
-        return {
-            "item_baseline": restore(first),
-            "user_cf": restore(cf.predict_user_cf(pairs, train)),
-            "item_cf": restore(cf.predict_item_cf(pairs, train)),
-            "feature_regression": regression.predict_feature_regression(
-                self.pairs, self.reviewer_profiles, self.businesses, self.regression_coefficients),
-        }
+            first = cf.predict_item_baseline(pairs, train, known=known)
+        return keyed.restore(ensemble.gather_predictions(pairs, {
+            "item_baseline": first,
+            "user_cf": cf.predict_user_cf(pairs, train, known=known),
+            "item_cf": cf.predict_item_cf(pairs, train, known=known)}, known.means("user_id", "mean_stars")))
 
     @property
     def stacked(self) -> DataFrame:
         def build():
+            rows = regression.attach_profile_features(
+                self.neighbor_predictions, self.reviewer_profiles, self.businesses)
             fallback = self.global_mean if self.global_mean is not None else 0.0
-            frame = ensemble.stack_predictions(self.pairs, self.base_predictions(),
-                                               stats.user_means(self.train), fallback)
-            return materialize(frame, f"{self.folder}/stacked")
+            return materialize(ensemble.with_feature_regression(rows, self.regression_coefficients, fallback),
+                               f"{self.folder}/stacked")
         return self._once("stacked", build)
 
     @property

@@ -413,14 +413,14 @@ def predict_feature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs to score lacking a reviewer profile, a business profile or any feature."""
-    pairs = _pairs(spark, data_dir)
-    has_user = tables.reviewers(spark, data_dir).select("user_id").distinct().withColumn(
-        "_hu", F.lit(True))
-    has_item = tables.businesses(spark, data_dir).select("business_id").distinct().withColumn(
-        "_hb", F.lit(True))
+    pairs = stored(_pairs(spark, data_dir), "pairs")
+    profiles = stored(_profiles(spark, data_dir), "profiles")
+    has_user = profiles.select("user_id", F.lit(True).alias("_hu"))
+    has_item = stored(tables.businesses(spark, data_dir).select("business_id").distinct().withColumn(
+        "_hb", F.lit(True)), "business-ids")
     rows = regression.attach_profile_features(
         pairs.join(has_user, "user_id", "left").join(has_item, "business_id", "left"),
-        _profiles(spark, data_dir), tables.businesses(spark, data_dir))
+        profiles, tables.businesses(spark, data_dir))
     incomplete = F.lit(False)
     for name in regression.FEATURES:
         incomplete = incomplete | F.col(name).isNull()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ratingkit.operators import cf, pairs, stats
+from ratingkit.operators import cf, lsh, pairs, similarity, stats
 
 SKEW = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -25,8 +25,19 @@ def skewed(spark, scratch):
         spark.conf.set(key, value)
 
 
+def no_partners(train):
+    return train.sparkSession.createDataFrame([], "business_id string, partner_id string, jaccard double")
+
+
+def with_twin(train):
+    """``train`` with a second business that has the same raters as the hot one."""
+    return train.union(train.filter("business_id = 'hot'").selectExpr("user_id", "'twin'", "stars"))
+
+
 @pytest.mark.parametrize("job", [stats.leave_one_out_means, lambda t: pairs.cold_start_flags(t, t),
-                                 lambda t: cf.predict_item_baseline(t, t)])
+                                 lambda t: cf.predict_item_baseline(t, t),
+                                 lambda t: lsh.predict_lsh_item_cf(t, t, no_partners(t)),
+                                 lambda t: similarity.exact_similar_business_pairs(with_twin(t))])
 def test_hot_business_is_split(skewed, job):
     result = job(skewed)
     result.collect()
