@@ -33,7 +33,7 @@ from ratingkit.operators import (
     stats,
     trust,
 )
-from ratingkit.plans import backtest, hybrid, upsert
+from ratingkit.plans import backtest, hybrid, tuning, upsert
 from ratingkit.plans.hybrid import HybridRun, read_predictions_csv
 from ratingkit.session import mark_complete, materialize, new_version, output_folder, run_folder, stored
 from ratingkit.sources import files
@@ -386,6 +386,17 @@ def als_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("_mean") - F.col("stars"), 2))).alias("baseline_rmse"))
 
 
+def tune_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factorisation model's error with nine settings, and the best one's on the validation labels."""
+    return tuning.tune_factorization(_materialized_train(spark, data_dir, "tune_factorization"),
+                                     pair_ops.labelled_requests(tables.review_requests(spark, data_dir)))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the businesses people liked in 2026 would have been recommended before."""
+    return tuning.recommendation_backtest(tables.reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------- profile regression
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -636,6 +636,22 @@ SELECT grouping(state) = 0 AS by_state, grouping(price_range) = 0 AS by_price_ra
 FROM rows GROUP BY CUBE (state, price_range, member_year)"""
 
 
+POPULARITY_BACKTEST_SQL = f"""WITH early AS (
+  SELECT * FROM reviews WHERE created_at < TIMESTAMP '2026-01-01' AND ingested_at < TIMESTAMP '2026-01-01'),
+{TRAIN_CTE.replace("FROM reviews", "FROM early")},
+popular AS (SELECT business_id, count(*) AS n FROM train GROUP BY business_id),
+candidates AS (
+  SELECT u.user_id, p.business_id, row_number() OVER (PARTITION BY u.user_id ORDER BY p.n DESC, p.business_id) AS place
+  FROM (SELECT DISTINCT user_id FROM train) u CROSS JOIN popular p ANTI JOIN train t ON t.user_id = u.user_id AND t.business_id = p.business_id),
+liked AS (
+  SELECT DISTINCT user_id, business_id FROM reviews WHERE created_at >= TIMESTAMP '2026-01-01' AND stars IN (4, 5)),
+users AS (
+  SELECT user_id, count(*) AS liked, count(*) FILTER (WHERE place <= 10) AS hits
+  FROM candidates JOIN liked USING (user_id, business_id) GROUP BY user_id)
+SELECT 'popularity' AS model, count(*) AS n_users, avg((hits > 0)::DOUBLE) AS hit_rate, avg(hits / 10) AS precision, avg(hits / liked) AS recall
+FROM users"""
+
+
 VALID_REVIEWS_CTE = "valid AS (SELECT DISTINCT * FROM reviews WHERE stars IN (1, 2, 3, 4, 5))"
 
 STREAMING_RATING_BURSTS_SQL = f"""WITH {VALID_REVIEWS_CTE},
