@@ -258,7 +258,7 @@ def collocations(docs: DataFrame, least: int = LEAST, reported: int = REPORTED,
     for keys in ([F.col("lang"), part], [F.col("lang")]):  # one language may have nearly all phrases
         kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(
             F.col("rank") <= reported)
-    return kept.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return kept.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
