@@ -32,6 +32,7 @@ NAMES = {
     r"(?:gnu lesser general public licen[cs]e (?:version |v)?|lgpl ?v?)2\.1": "LGPL-2.1",
     r"(?:gnu lesser general public licen[cs]e (?:version |v)?|lgpl ?v?)3(?:\.0)?": "LGPL-3.0",
     r"(?:gnu affero general public licen[cs]e (?:version |v)?|agpl ?v?)3(?:\.0)?": "AGPL-3.0",
+    r"boost software licen[cs]e (?:version |v)?1(?:\.0)?": "BSL-1.0",
     r"mozilla public licen[cs]e (?:version |v\.? ?)?2(?:\.0)?": "MPL-2.0",
     r"(?:cc0|creative commons zero)(?: 1\.0)?(?: universal)?": "CC0-1.0",
     r"(?:cc(?: |-)by|creative commons attribution)(?: |-)4\.0": "CC-BY-4.0",
@@ -44,7 +45,9 @@ NAMES = {
 REFERENCE = (r"(?:this [\w-]+ is |it is |all \w+ (?:is|are) |the asf )?(?:dual-)?"
              r"(?:licen[cs]ed|licenses this file|released|distributed|published|available|provided|made available|"
              r"subject) (?:to you )?(?:under|to) (?:the |an? )?(?:terms of )?(?:the |an? )?(?:{})"
-             r"(?: licen[cs]e| international)*(?: the licen[cs]e)?")
+             r"(?: licen[cs]e| international)*(?: the licen[cs]e)?(?:(?: -+)? (?:see|as found|which can be found) .*)?")
+ANY_NAME = "|".join(NAMES)
+SEVERAL = rf"(?:either |both )?(?:of )?(?:the )?(?:{ANY_NAME})(?: (?:and|or|and/or) (?:the )?(?:{ANY_NAME}))+(?: at your option)?"
 FREE_SOFTWARE = r"(?:[\w.-]+ ){{1,6}}is free software you can redistribute it.* gnu {} licen[cs]e.* version {}"
 GNU = {"GPL-2.0": ("general public", r"2(?:\.0)?"), "GPL-3.0": ("general public", r"3(?:\.0)?"),
        "LGPL-2.1": ("lesser general public", r"2\.1"), "LGPL-3.0": ("lesser general public", r"3(?:\.0)?"),
@@ -60,6 +63,17 @@ SENTENCES = {
     "bsd-source": r"(?:\d )?redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r"(?:\d )?redistributions in binary form must reproduce the above copyright notice.*",
     "bsd-endorse": r"(?:\d )?neither the name of .* may be used to endorse or promote products.*",
+    "boost-title": r"boost software licen[cs]e - version 1\.0 - august 17th 2003",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software.*",
+    "zlib-as-is": r"this software is provided as-is without any express or implied warranty",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose.* redistribute it freely.*",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
+    "title Apache-2.0": r"apache licen[cs]e version 2\.0 january 2004(?: http.*)?",
+    "title GPL-2.0": r"gnu general public licen[cs]e version 2 june 1991",
+    "title GPL-3.0": r"gnu general public licen[cs]e version 3 29 june 2007",
+    "title LGPL-2.1": r"gnu lesser general public licen[cs]e version 2\.1 february 1999",
+    "title LGPL-3.0": r"gnu lesser general public licen[cs]e version 3 29 june 2007",
+    "title AGPL-3.0": r"gnu affero general public licen[cs]e version 3 19 november 2007",
     "apache-comply": r"you may not use this file except in compliance with the licen[cs]e",
     "apache-copy": r"you may obtain a copy of the licen[cs]e at.*",
     "mpl": r"this source code form is subject to the terms of the mozilla public licen[cs]e v(?:ersion|\.)? ?2\.0",
@@ -67,7 +81,7 @@ SENTENCES = {
     "public-domain": r"this (?:\w+ )?(?:is|has been) (?:released |placed |dedicated )?(?:in|into|to) the public domain",
 } | {f"later {spdx}": FREE_SOFTWARE.format(*gnu) + r" .*any later version.*" for spdx, gnu in GNU.items()
 } | {f"only {spdx}": FREE_SOFTWARE.format(*gnu) + r"(?: .*)?" for spdx, gnu in GNU.items()
-} | {f"named {spdx}": REFERENCE.format(name) for name, spdx in NAMES.items()}
+} | {"several": REFERENCE.format(SEVERAL)} | {f"named {spdx}": REFERENCE.format(name) for name, spdx in NAMES.items()}
 
 #: Licences in the order in which their rules are tried; a rule is a sequence of identifiers.
 RULES = [
@@ -76,12 +90,20 @@ RULES = [
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant", "as-is")),
+    ("BSL-1.0", ("boost-title", "boost-grant", "as-is")),
+    ("BSL-1.0", ("boost-grant", "as-is")),
+    ("BSL-1.0", ("boost-title",)),
+    ("Zlib", ("zlib-as-is", "zlib-grant")),
+    ("Zlib", ("zlib-grant",)),
+    ("Unlicense", ("unlicense", "as-is")),
+    ("Unlicense", ("unlicense",)),
     ("Apache-2.0", ("named Apache-2.0", "apache-comply", "apache-copy")),
     ("MPL-2.0", ("mpl",)),
     ("CC0-1.0", ("cc0-waiver",)),
     ("public domain", ("public-domain",)),
 ] + [(f"{spdx}-or-later", (f"later {spdx}",)) for spdx in GNU] + [(spdx, (f"only {spdx}",)) for spdx in GNU
-] + [(spdx, (f"named {spdx}",)) for spdx in NAMES.values()]
+] + [(spdx, (f"named {spdx}",)) for spdx in NAMES.values()
+] + [(i.removeprefix("title "), (i,)) for i in SENTENCES if i.startswith("title ")]
 INCOMPLETE = "unknown"
 MENTIONS = ("licen", "copyright", "(c)", "©", "permission", "redistribut", "public domain", "as is", "gpl",
             "free software", "cc by", "cc-by", "cc0", "creative commons")
@@ -139,8 +161,14 @@ def known_sentences(text: str | None) -> list[tuple[int, int, str]]:
     for match in _KNOWN.finditer(plain):
         first = number + marks(place, match.start())
         number, place = first + marks(*match.span()), match.end()
-        ids = ([f"spdx {l}" for l in spdx_licences(match["spdx"])] if match["spdx"]
-               else [_IDS[int(match.lastgroup[1:])]])
+        if match["spdx"]:
+            ids = [f"spdx {licence}" for licence in spdx_licences(match["spdx"])]
+        else:
+            ids = [_IDS[int(match.lastgroup[1:])]]
+            if ids == ["several"]:
+                words = re.sub(f"[ {PART}]+", " ", match[0].lower())
+                at = sorted((name.start(), f"named {NAMES[p]}") for p in NAMES for name in re.finditer(rf"\b(?:{p})(?![\w-])", words))
+                ids = [i for _, i in at]
         found += [(first, number, i) for i in ids]
     return found
 

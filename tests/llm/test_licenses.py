@@ -110,3 +110,26 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, licence int")
     assert sorted(str(r["doc_id"]) for r in licenses.scan(docs).collect()) == ["2", "2", "2", "None"]
     assert licenses.scan(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text, want", [
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("                                 Apache License\n                           Version 2.0, January 2004\n"
+     "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n", ["Apache-2.0"]),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n"
+     " Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is not allowed.\n", ["GPL-3.0"]),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    ("Boost Software License - Version 1.0 - August 17th, 2003\n\nPermission is hereby granted, free of charge, to any person or organization\n"
+     "obtaining a copy of the software and accompanying documentation covered by\nthis license (the \"Software\") to use it.\n\n"
+     "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND.", ["BSL-1.0"]),
+    ("This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable.\n\n"
+     "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\n"
+     "freely, subject to the following restrictions:\n", ["Zlib"]),
+    ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.\n\n"
+     "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND.", ["Unlicense"]),
+    ("The MIT License is shorter than the Apache License, Version 2.0. We asked a lawyer about licensing, and the song was released in 2004.", []),
+    ("She read the GNU General Public License and saw the LICENSE file for details.", []),
+])
+def test_common_licence_lines(text, want):
+    assert [licence for licence, *_ in licenses.stated_licences(licenses.known_sentences(text))] == want
