@@ -1,10 +1,12 @@
 """Text scores by word n-grams with backoff, beside plain word frequencies.
 
 The tokens are the words of a text and one end. All runs of up to three tokens
-are counted over the training texts and smoothed by absolute discounting: what a
-context gives up goes to the context without its first token. The counts are
-tables that grow with the corpus; none is cut off, and they are joined to the
-runs of the scored texts.
+are counted over the training texts; none is cut off, so the counts grow with
+the corpus. A context that was seen n times is a state whose failure arc, to the
+context without its first token, has the weight m / (n + m); what is left goes
+to the tokens that followed it, by their counts (Dirichlet smoothing). A text is
+read once from left to right. As the count of a token's context is the count of the run
+that ended just before it, the state is carried along and needs no table of its own.
 
 Without a context, a token goes by its relative frequency and by its letters.
 That part spells a text's words letter by letter, with a space after each and
@@ -13,16 +15,17 @@ training texts and smoothed by absolute discounting. Each context of up to
 four symbols is a state. A state has an arc for every symbol that followed it
 and a failure arc, weighted with its backoff, to the state of the context
 without its first symbol. One traversal from left to right carries the state
-and adds up log-probabilities. A word that training texts hold also has an arc of its
-own past all its letters, weighted with its relative frequency; the probability
-of a word is the sum over both ways.
+and adds up log-probabilities. The probability of a word is the sum over both ways.
 
 The 30 most frequent characters have symbols of their own; all others share
 one, within which they go by their frequency. So there are at most 32**5 n-grams
-however large the corpus is, and the automaton can be sent to every task.
-Counts of words and their runs have no such bound: they stay distributed. Only the counts of the
-most frequent words are sent along, and all other words are joined with
-their counts.
+of letters however large the corpus is, and their automaton can be sent to every task.
+
+Counts of token runs have no such bound and stay distributed. Texts are taken in
+blocks of some megabytes. Each block asks once for every run that it holds, however often
+it does. The questions are spread by hash over ranges of equal size, where the runs are added up,
+and the counts go back to the blocks that asked. Hashes travel as differences
+in sorted order, so a run takes a few bytes.
 """
 
 from __future__ import annotations
@@ -34,11 +37,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm.texts import (LOWER_BYTES, chunks, documents, in_fold, lower_ascii, split_words,
-                                 word_codes)
+from ratingkit.llm.texts import LOWER_BYTES, chunks, documents, in_fold, lower_ascii, split_words, word_codes
 from ratingkit.session import materialize, run_folder
 
 ORDER = 5
@@ -49,10 +51,14 @@ END_POINT = ord("\n")
 CODE_POINTS = 0x110000
 DISCOUNT = 0.75
 SEGMENT = 512
-FREQUENT_WORDS = 1 << 17
 WORD_SHARE = 0.5  # of the probability that goes by whole words; the rest goes by letters
-RUN = ["before_last", "last", "word"]  # the longest run of tokens that is counted
-END_WORD = xxhash.xxh64_intdigest(b"\n") - (1 << 63)  # no word holds a line feed
+CONTEXT_WEIGHTS = (200.0, 20.0)  # m of the smoothing, for contexts of one and of two tokens
+LENGTHS = 1 + len(CONTEXT_WEIGHTS)
+END_WORD = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word holds a line feed
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+LENGTH_BITS = np.uint64(3)  # of a run's hash; they hold its length
+BLOCK_BYTES = 8 << 20
+RANGE_BYTES = 4 << 20  # text per range of hashes
 HELD_OUT = 10
 CHUNK_BYTES = 1 << 20  # letters take up to fifty times their size while they are scored
 
@@ -194,66 +200,125 @@ def train_automaton(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, Automaton]
     return symbols, share, Automaton.build(grams.astype(np.int64), counts)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n): how often each word, by its 64-bit hash, occurs over all texts."""
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """One row for every few megabytes of whole texts, with lists of the columns of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            codes, hashes = word_codes(split_words(lower_ascii(chunk["text"]))[1])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.bincount(codes, minlength=len(hashes)))],
-                                             names=["word", "n"])
+        block = TaskContext.get().partitionId() << 33
+        for chunk in chunks(batches, max_bytes=BLOCK_BYTES):
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in chunk.columns]
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([chunk["text"].nbytes]), *lists],
+                                             names=["block", "bytes", *chunk.schema.names])
+            block += 1
 
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("doc_id", "held_out", "text").mapInArrow(
+        run, "block long, bytes long, doc_id array<long>, held_out array<boolean>, text array<string>")
 
 
-def word_runs(texts: DataFrame, *others: str) -> DataFrame:
-    """One row per token with the two before it, from ``texts`` with the list ``word``.
+def token_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens of each text, and a hash for the run of each length that ends at each token.
 
-    ``others`` are lists as long as it. Two ends stand before each text.
+    An end stands before each text as well, as often as needed.
     """
-    end = F.lit(END_WORD).cast("long")
-    kept = [c for c in texts.columns if c not in ("word", *others)]
-    lists = texts.select(*kept, F.concat(F.array(end, end), "word").alias("before_last"),
-                         F.concat(F.array(end), "word").alias("last"), "word", *others)
-    return lists.select(*kept, F.inline(F.arrays_zip(*RUN, *others))).filter("word is not null")
+    words, found = split_words(lower_ascii(texts))
+    codes, hashes = word_codes(found)
+    tokens = np.insert(hashes.view(np.uint64)[codes], np.cumsum(words), END_WORD)
+    runs = np.empty((LENGTHS, len(tokens)), np.uint64)
+    mixed, before = tokens.copy(), tokens
+    for length in range(1, LENGTHS + 1):
+        runs[length - 1] = mixed & ~LENGTH_BITS | np.uint64(length)
+        # Every text ends with an end, so the token before its first one is an end already.
+        shifted = np.roll(before, 1)
+        before = shifted if length == 1 else np.where(np.roll(tokens, 1) == END_WORD, END_WORD, shifted)
+        mixed = (mixed ^ mixed >> np.uint64(29)) * MULTIPLIER + before
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= MULTIPLIER
+    return words + 1, runs
 
 
-def count_runs(docs: DataFrame) -> DataFrame:
-    """(before_last, last, word, n): how often each run of three tokens occurs over all texts."""
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte: first the lowest of each, so that high zeros compress to nothing."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
-            words, found = split_words(lower_ascii(chunk["text"]))
-            codes, hashes = word_codes(found)
-            tokens = np.insert(hashes[codes], np.cumsum(words), END_WORD)
-            ends = pa.array(np.cumsum([0, *words + 1]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(tokens))], names=["word"])
 
-    return word_runs(docs.select("text").mapInArrow(run, "word array<long>")).groupBy(*RUN).agg(F.count("*").alias("n"))
+def unpack(data: pa.BinaryScalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def mixed(share: Column, rest: Column) -> Column:
-    """log10 of a probability and another one, given as its log10, together."""
-    return F.when(share > 0, F.log10(share + F.pow(F.lit(10.0), rest))).otherwise(rest)
+def asked_runs(blocks: DataFrame, ranges: int) -> DataFrame:
+    """(range, block, runs, n): the distinct runs of each block, and how often its training texts hold them."""
+    width = np.uint64((1 << 64) // ranges + 1)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, held_out, texts in zip(batch["block"], batch["held_out"], batch["text"]):
+                sizes, runs = token_runs(texts.values)
+                learned = np.repeat(~held_out.values.to_numpy(zero_copy_only=False), sizes)
+                asked, n = np.unique(runs[:, learned], return_counts=True)
+                new = np.setdiff1d(runs[:, ~learned], asked)
+                places = np.searchsorted(asked, new)
+                asked, n = np.insert(asked, places, new), np.insert(n, places, 0)
+                found, first = np.unique(asked // width, return_index=True)
+                parts = [np.diff(part, prepend=np.uint64(0)) for part in np.split(asked, first[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.astype(np.int64)), pa.array([block.as_py()] * len(found), pa.int64()),
+                     pa.array([*map(pack, parts)], pa.binary()), pa.array([*map(pack, np.split(n, first[1:]))], pa.binary())],
+                    names=["range", "block", "runs", "n"])
+
+    return blocks.select("block", "held_out", "text").mapInArrow(run, "range long, block long, runs binary, n binary")
+
+
+def counted_runs(asked: DataFrame) -> DataFrame:
+    """(range, block, n, total, kinds): the counts over all blocks, in the order in which each block asked.
+
+    One row of each range also has the number of all training tokens whose
+    hash is in it, and of the distinct ones.
+    """
 
-def with_contexts(tokens: DataFrame, runs: DataFrame) -> DataFrame:
-    """``tokens`` with ``lower``, their log10-probability without context, raised to that after two tokens."""
-    for length in range(2, len(RUN) + 1):
-        keys = RUN[-length:]
-        counts = runs.groupBy(*keys).agg(F.sum("n").alias("n"))
-        contexts = counts.groupBy(*keys[:-1]).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-        seen = F.greatest(F.coalesce("n", F.lit(0)) - DISCOUNT, F.lit(0.0)) / F.col("total")
-        backoff = F.log10(DISCOUNT * F.col("kinds") / F.col("total"))
-        tokens = (tokens.join(counts, keys, "left").join(contexts, keys[:-1], "left")
-                  .withColumn("lower", F.when(F.col("total").isNull(), F.col("lower"))
-                              .otherwise(mixed(seen, F.col("lower") + backoff)))
-                  .drop("n", "total", "kinds"))
-    return tokens
+    def add_up(rows: pa.Table) -> pa.Table:
+        parts = [np.cumsum(unpack(r), dtype=np.uint64) for r in rows["runs"]]
+        runs, at = np.unique(np.concatenate(parts), return_inverse=True)
+        n = np.bincount(at, np.concatenate([unpack(r) for r in rows["n"]])).astype(np.uint64)
+        single = n[runs & LENGTH_BITS == 1]
+        rest = [0] * (len(parts) - 1)
+        answers = np.split(n[at], np.cumsum([*map(len, parts)])[:-1])
+        return pa.table({"range": rows["range"], "block": rows["block"], "n": pa.array([*map(pack, answers)], pa.binary()),
+                         "total": [int(single.sum()), *rest], "kinds": [int(np.count_nonzero(single)), *rest]})
+
+    return asked.groupBy("range").applyInArrow(add_up, "range long, block long, n binary, total long, kinds long")
+
+
+def letter_scores(texts: pa.Array, symbols: np.ndarray, share: np.ndarray, automaton: Automaton) -> np.ndarray:
+    """The log10-probability of each token by its letters."""
+    found = []
+    for chunk in chunks(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), max_bytes=CHUNK_BYTES):
+        points, sizes = spelled(chunk["text"].to_pylist())
+        places = event_places(sizes)
+        events = (automaton.traverse(symbols[points]) + share[points])[places].astype(np.float64)
+        points = points[places]
+        last = np.flatnonzero((points == ord(" ")) | (points == END_POINT))
+        found.append(np.add.reduceat(events, np.append(0, last[:-1] + 1)))
+    return np.concatenate(found)
+
+
+def token_scores(counts: np.ndarray, first: np.ndarray, letters: np.ndarray, total: int, n_texts: int) -> np.ndarray:
+    """The log10-probability of each token after those before it.
+
+    ``counts`` has a row per length of a run, ``first`` tells the first token
+    of each text.
+    """
+    with np.errstate(divide="ignore"):
+        scores = np.logaddexp2(np.log2(counts[0] * (WORD_SHARE / max(total, 1))),
+                               letters / np.log10(2) + np.log2(1 - WORD_SHARE))
+        for shorter, seen, weight in zip(counts, counts[1:], CONTEXT_WEIGHTS):
+            context = np.roll(shorter, 1)
+            context[first] = n_texts
+            scores = np.logaddexp2(np.log2(seen), scores + np.log2(weight)) - np.log2(context + weight)
+    return scores * np.log10(2)
 
 
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (doc_id, held_out, text) its scores by what ``training`` teaches.
+def score(docs: DataFrame) -> DataFrame:
+    """Scores of each row of ``docs`` (doc_id, held_out, text) by what the rows that are not held out teach.
 
     ``score`` is the log10-probability of the text, each token after the two before it, and
     ``base_score`` the sum over words and the end of their log10 relative
@@ -263,82 +328,36 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
-    words = materialize(count_words(training), f"{folder}/words")
-    runs = materialize(count_runs(training), f"{folder}/runs")
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    training = docs.filter("not held_out")
     n_texts = training.count()
-    total, kinds = total + n_texts, kinds + (n_texts > 0)
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    order = np.argsort(top["word"].to_numpy())
-    known, counts = top["word"].to_numpy()[order], top["n"].to_numpy()[order]
-    symbols, share, automaton = train_automaton(training)
-    sent = spark.sparkContext.broadcast((known, counts, symbols, share, automaton))
+    blocks = materialize(text_blocks(docs), f"{folder}/blocks")
+    size = blocks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    counted = materialize(counted_runs(asked_runs(blocks, 2 + size // RANGE_BYTES)), f"{folder}/counts")
+    total, kinds = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "kinds")]).first()
+    sent = spark.sparkContext.broadcast(train_automaton(training))
     scale = float(np.log10(total + 0.1 * (kinds + 1)))
 
-    def by_both(count: np.ndarray, letters: np.ndarray) -> np.ndarray:
-        """log10-probability of words by their frequency and by their letters."""
-        whole = np.log10(np.maximum(count, 1e-300) * WORD_SHARE / max(total, 1))
-        return np.logaddexp(whole * np.log(10), (letters + np.log10(1 - WORD_SHARE)) * np.log(10)) / np.log(10)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, symbols, share, automaton = sent.value
-        row = TaskContext.get().partitionId() << 33
-        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
-            n = chunk.num_rows
-            words, found = split_words(lower_ascii(chunk["text"]))
-            codes, hashes = word_codes(found)
-            places = np.searchsorted(known, hashes)
-            frequent = np.append(known, 0)[places] == hashes
-            frequent &= places < len(known)
-            count = np.where(frequent, np.append(counts, 0)[places], 0)
-
-            points, sizes = spelled(chunk["text"].to_pylist())
-            places = event_places(sizes)
-            events = (automaton.traverse(symbols[points]) + share[points])[places].astype(np.float64)
-            points = points[places]
-            last = np.flatnonzero((points == ord(" ")) | (points == END_POINT))
-            letters = np.add.reduceat(events, np.append(0, last[:-1] + 1))
-            is_end = points[last] == END_POINT
-
-            owner = np.repeat(np.arange(n), words)
-            here, rare = frequent[codes], ~frequent[codes]
-            base = np.bincount(owner[here], np.log10(count[codes[here]] + 0.1) - scale, n)
-            tokens = np.full(len(letters), END_WORD)
-            tokens[~is_end] = hashes[codes]
-            is_rare = np.zeros(len(letters), bool)
-            is_rare[~is_end] = rare
-            counted = np.full(len(letters), n_texts)
-            counted[~is_end] = count[codes]
-            lower = np.where(is_rare, letters, by_both(counted, letters))
-            ends = pa.array(np.cumsum([0, *words + 1]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(row + np.arange(n)), chunk["doc_id"], chunk["held_out"], pa.array(words + 1),
-                pa.array(np.bincount(owner[here], minlength=n) + int(n_texts > 0)),
-                pa.array(base + np.log10(n_texts + 0.1) - scale),
-                *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (tokens, lower, is_rare))],
-                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "word", "lower", "rare"])
-            row += n
-
-    scored = materialize(docs.select("doc_id", "held_out", "text").mapInArrow(
-        run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-             "word array<long>, lower array<double>, rare array<boolean>"), f"{folder}/scored")
-    tokens = word_runs(scored.select("row", "word", "lower", "rare"), "lower", "rare")
-    by_word = F.coalesce("n", F.lit(0)) * WORD_SHARE / max(total, 1)
-    rare = tokens.filter("rare").join(words, "word", "left").select(
-        "row", *RUN, mixed(by_word, F.col("lower") + float(np.log10(1 - WORD_SHARE))).alias("lower"),
-        F.col("n").isNotNull().cast("long").alias("known"),
-        (F.log10(F.coalesce("n", F.lit(0)) + 0.1) - scale).alias("base"))
-    frequent = tokens.filter("not rare").select(
-        "row", *RUN, "lower", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"))
-    sums = with_contexts(frequent.unionByName(rare), runs).groupBy("row").agg(
-        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("lower").alias("score"))
-    return scored.drop("word", "lower", "rare").join(sums, "row").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.col("more_base")).alias("base_score"), "score")
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = block["text"][0].values
+        sizes, runs = token_runs(texts)
+        order = np.argsort(answers["range"].to_numpy())
+        n = np.concatenate([unpack(answers["n"][int(i)]) for i in order]).astype(np.float64)
+        counts = n[np.unique(runs, return_inverse=True)[1].reshape(runs.shape)]
+        del runs
+        starts = np.cumsum(sizes) - sizes
+        scores = token_scores(counts, starts, letter_scores(texts, *sent.value), total, n_texts)
+        return pa.table({
+            "doc_id": block["doc_id"][0].values, "held_out": block["held_out"][0].values, "n_tokens": sizes,
+            "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(sizes), total),
+            "base_score": np.add.reduceat(np.log10(counts[0] + 0.1), starts) - sizes * scale,
+            "score": np.add.reduceat(scores, starts)})
+
+    return (blocks.drop("bytes").groupBy("block").cogroup(counted.select("block", "range", "n").groupBy("block"))
+            .applyInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                               "base_score double, score double"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every document; a tenth of them is held out from training."""
-    docs = documents(spark, data_dir).select("doc_id", "text", in_fold(HELD_OUT).alias("held_out"))
-    return score(docs, docs.filter("not held_out"))
+    return score(documents(spark, data_dir).select("doc_id", "text", in_fold(HELD_OUT).alias("held_out")))

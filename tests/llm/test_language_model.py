@@ -44,10 +44,9 @@ def plain_contexts(texts: list[str]):
                 after.setdefault(tuple(tokens[i - n:i]), Counter())[tokens[i]] += 1
 
     def probability(context: tuple, token: str, lower: float) -> float:
-        for n in (1, 2):
-            if seen := after.get(context[-n:]):
-                total = sum(seen.values())
-                lower = max(seen[token] - lm.DISCOUNT, 0) / total + lm.DISCOUNT * len(seen) / total * lower
+        for n, weight in zip((1, 2), lm.CONTEXT_WEIGHTS):
+            seen = after.get(context[-n:], Counter())
+            lower = (seen[token] + weight * lower) / (sum(seen.values()) + weight)
         return lower
 
     return probability
@@ -61,8 +60,10 @@ def rows():
     return [*enumerate([*texts, None, " \n", "the  CAT\nzebra", "é" * 1500])]
 
 
-def test_scores_equal_brute_force(spark, rows, monkeypatch):
-    monkeypatch.setattr(lm, "FREQUENT_WORDS", 3)
+@pytest.mark.parametrize("block_bytes,range_bytes", [(lm.BLOCK_BYTES, lm.RANGE_BYTES), (100, 150)])
+def test_scores_equal_brute_force(spark, rows, monkeypatch, block_bytes, range_bytes):
+    monkeypatch.setattr(lm, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(lm, "RANGE_BYTES", range_bytes)
     held_out = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in rows}
     train = [t for i, t in rows if not held_out[i]]
     counts = Counter(w for t in train for w in [*plain_words(t), "\n"])
@@ -70,7 +71,7 @@ def test_scores_equal_brute_force(spark, rows, monkeypatch):
     one = lambda w: math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1)))
     probability, in_context = plain_model(train), plain_contexts(train)
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("held_out", lm.in_fold(10))
-    got = {r["doc_id"]: r for r in lm.score(docs, docs.filter("not held_out")).collect()}
+    got = {r["doc_id"]: r for r in lm.score(docs).collect()}
     assert len(got) == len(rows)
     for i, text in rows:
         tokens = [*plain_words(text), "\n"]
@@ -95,10 +96,10 @@ def test_the_order_of_words_counts(spark):
     # Words with the same last letters, so that letters across a word border tell nothing.
     words = ["kindness", "darkness", "illness", "fitness", "weakness", "sadness", "boldness", "madness"]
     mixed_up = [words[i] for i in (0, 3, 6, 1, 4, 2, 5, 7)]
-    train = spark.createDataFrame([(i, " ".join(words)) for i in range(20)], "doc_id long, text string")
-    docs = spark.createDataFrame([(0, " ".join(words), True), (1, " ".join(mixed_up), True)],
+    train = [(2 + i, " ".join(words), False) for i in range(20)]
+    docs = spark.createDataFrame([(0, " ".join(words), True), (1, " ".join(mixed_up), True), *train],
                                  "doc_id long, text string, held_out boolean")
-    got = {r["doc_id"]: r["score"] for r in lm.score(docs, train).collect()}
+    got = {r["doc_id"]: r["score"] for r in lm.score(docs).collect()}
     assert got[0] > got[1] + 3
 
 
@@ -112,12 +113,13 @@ def test_probabilities_of_each_state_sum_to_one():
 def test_held_out_texts_are_likelier_after_texts_of_their_language(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("held_out", lm.in_fold(10))
     english, training = docs.filter("lang = 'en' and held_out"), docs.filter("not held_out")
-    total = lambda lang: lm.score(english, training.filter(f"lang = '{lang}'")).groupBy().sum("score").first()[0]
+    total = lambda lang: (lm.score(english.union(training.filter(f"lang = '{lang}'"))).filter("held_out")
+                          .groupBy().sum("score").first()[0])
     assert total("en") > 0.8 * total("de")
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), (None, "a b"), (0, "a"), (0, "a")]])
 def test_odd_rows(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("held_out", lm.in_fold(10))
-    scored = lm.score(docs, docs.filter("not held_out")).collect()
+    scored = lm.score(docs).collect()
     assert len(scored) == len(rows) and all(r["score"] <= 0 and r["base_score"] <= 0 for r in scored)
