@@ -52,7 +52,7 @@ CODE_POINTS = 0x110000
 DISCOUNT = 0.75
 SEGMENT = 512
 WORD_SHARE = 0.5  # of the probability that goes by whole words; the rest goes by letters
-CONTEXT_WEIGHTS = (200.0, 20.0)  # m of the smoothing, for contexts of one and of two tokens
+CONTEXT_WEIGHTS = (1000.0, 5.0)  # m of the smoothing, for contexts of one and of two tokens
 LENGTHS = 1 + len(CONTEXT_WEIGHTS)
 END_WORD = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word holds a line feed
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
