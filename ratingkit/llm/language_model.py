@@ -56,11 +56,12 @@ CONTEXT_WEIGHTS = (1000.0, 5.0)  # m of the smoothing, for contexts of one and o
 LENGTHS = 1 + len(CONTEXT_WEIGHTS)
 END_WORD = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word holds a line feed
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-LENGTH_BITS = np.uint64(3)  # of a run's hash; they hold its length
-BLOCK_BYTES = 8 << 20
+LOW_BITS = np.uint64(7)  # of a run's hash: twice its length, and one more while it is marked as held out
+HELD_OUT_BIT = np.uint64(1)
+BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 4 << 20  # text per range of hashes
 HELD_OUT = 10
-CHUNK_BYTES = 1 << 20  # letters take up to fifty times their size while they are scored
+CHUNK_BYTES = 1 << 19  # letters take up to fifty times their size while they are scored
 
 
 def spelled(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -226,7 +227,7 @@ def token_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     runs = np.empty((LENGTHS, len(tokens)), np.uint64)
     mixed, before = tokens.copy(), tokens
     for length in range(1, LENGTHS + 1):
-        runs[length - 1] = mixed & ~LENGTH_BITS | np.uint64(length)
+        runs[length - 1] = mixed & ~LOW_BITS | np.uint64(2 * length)
         # Every text ends with an end, so the token before its first one is an end already.
         shifted = np.roll(before, 1)
         before = shifted if length == 1 else np.where(np.roll(tokens, 1) == END_WORD, END_WORD, shifted)
@@ -247,22 +248,23 @@ def unpack(data: pa.BinaryScalar) -> np.ndarray:
 
 def asked_runs(blocks: DataFrame, ranges: int) -> DataFrame:
     """(range, block, runs, n): the distinct runs of each block, and how often its training texts hold them."""
-    width = np.uint64((1 << 64) // ranges + 1)
+    bounds = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, held_out, texts in zip(batch["block"], batch["held_out"], batch["text"]):
                 sizes, runs = token_runs(texts.values)
-                learned = np.repeat(~held_out.values.to_numpy(zero_copy_only=False), sizes)
-                asked, n = np.unique(runs[:, learned], return_counts=True)
-                new = np.setdiff1d(runs[:, ~learned], asked)
-                places = np.searchsorted(asked, new)
-                asked, n = np.insert(asked, places, new), np.insert(n, places, 0)
-                found, first = np.unique(asked // width, return_index=True)
-                parts = [np.diff(part, prepend=np.uint64(0)) for part in np.split(asked, first[1:])]
+                marks = np.repeat(held_out.values.to_numpy(zero_copy_only=False), sizes).astype(np.uint64)
+                marked = np.sort((runs | marks).ravel())
+                runs = marked & ~HELD_OUT_BIT
+                first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+                asked, n = runs[first], np.add.reduceat((marked == runs).astype(np.int64), first)
+                places = np.searchsorted(bounds, asked, "right") - 1
+                found, cuts = np.unique(places, return_index=True)
+                parts = [np.diff(part, prepend=np.uint64(0)) for part in np.split(asked, cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.astype(np.int64)), pa.array([block.as_py()] * len(found), pa.int64()),
-                     pa.array([*map(pack, parts)], pa.binary()), pa.array([*map(pack, np.split(n, first[1:]))], pa.binary())],
+                    [pa.array(found), pa.array(np.full(len(found), block.as_py())),
+                     pa.array([*map(pack, parts)], pa.binary()), pa.array([*map(pack, np.split(n, cuts[1:]))], pa.binary())],
                     names=["range", "block", "runs", "n"])
 
     return blocks.select("block", "held_out", "text").mapInArrow(run, "range long, block long, runs binary, n binary")
@@ -279,7 +281,7 @@ def counted_runs(asked: DataFrame) -> DataFrame:
         parts = [np.cumsum(unpack(r), dtype=np.uint64) for r in rows["runs"]]
         runs, at = np.unique(np.concatenate(parts), return_inverse=True)
         n = np.bincount(at, np.concatenate([unpack(r) for r in rows["n"]])).astype(np.uint64)
-        single = n[runs & LENGTH_BITS == 1]
+        single = n[runs & LOW_BITS == 2]
         rest = [0] * (len(parts) - 1)
         answers = np.split(n[at], np.cumsum([*map(len, parts)])[:-1])
         return pa.table({"range": rows["range"], "block": rows["block"], "n": pa.array([*map(pack, answers)], pa.binary()),
@@ -332,7 +334,7 @@ def score(docs: DataFrame) -> DataFrame:
     n_texts = training.count()
     blocks = materialize(text_blocks(docs), f"{folder}/blocks")
     size = blocks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-    counted = materialize(counted_runs(asked_runs(blocks, 2 + size // RANGE_BYTES)), f"{folder}/counts")
+    counted = materialize(counted_runs(asked_runs(blocks, 1 + size // RANGE_BYTES)), f"{folder}/counts")
     total, kinds = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "kinds")]).first()
     sent = spark.sparkContext.broadcast(train_automaton(training))
     scale = float(np.log10(total + 0.1 * (kinds + 1)))
