@@ -24,8 +24,9 @@ of letters however large the corpus is, and their automaton can be sent to every
 Counts of token runs have no such bound and stay distributed. Texts are taken in
 blocks of some megabytes. Each block asks once for every run that it holds, however often
 it does. The questions are spread by hash over ranges of equal size, where the runs are added up,
-and the counts go back to the blocks that asked. Hashes travel as differences
-in sorted order, so a run takes a few bytes.
+and the counts go back to the blocks that asked. Hashes travel compressed, as differences
+in sorted order. Those of words have 61 bits. Those of longer runs have 20 bits more than it takes to
+number all runs, so about one in a million unseen runs is taken for a seen one, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,7 @@ END_WORD = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word holds a line feed
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BITS = np.uint64(7)  # of a run's hash: twice its length, and one more while it is marked as held out
 HELD_OUT_BIT = np.uint64(1)
+SPARE_BITS = 20
 BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 4 << 20  # text per range of hashes
 HELD_OUT = 10
@@ -216,10 +219,11 @@ def text_blocks(docs: DataFrame) -> DataFrame:
         run, "block long, bytes long, doc_id array<long>, held_out array<boolean>, text array<string>")
 
 
-def token_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def token_runs(texts: pa.Array, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens of each text, and a hash for the run of each length that ends at each token.
 
-    An end stands before each text as well, as often as needed.
+    An end stands before each text as well, as often as needed. Hashes of
+    runs of more than one token keep their highest ``bits``.
     """
     words, found = split_words(lower_ascii(texts))
     codes, hashes = word_codes(found)
@@ -227,7 +231,8 @@ def token_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     runs = np.empty((LENGTHS, len(tokens)), np.uint64)
     mixed, before = tokens.copy(), tokens
     for length in range(1, LENGTHS + 1):
-        runs[length - 1] = mixed & ~LOW_BITS | np.uint64(2 * length)
+        kept = np.uint64((1 << 64) - (1 << 64 - bits)) if length > 1 else ~np.uint64(0)
+        runs[length - 1] = mixed & kept & ~LOW_BITS | np.uint64(2 * length)
         # Every text ends with an end, so the token before its first one is an end already.
         shifted = np.roll(before, 1)
         before = shifted if length == 1 else np.where(np.roll(tokens, 1) == END_WORD, END_WORD, shifted)
@@ -238,22 +243,23 @@ def token_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers byte by byte: first the lowest of each, so that high zeros compress to nothing."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers, compressed: first the lowest byte of each, then the next, since high ones are mostly zero."""
+    return zstandard.compress(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(data: pa.BinaryScalar) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    lines = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(lines.T).view(np.uint64).ravel()
 
 
-def asked_runs(blocks: DataFrame, ranges: int) -> DataFrame:
+def asked_runs(blocks: DataFrame, ranges: int, bits: int) -> DataFrame:
     """(range, block, runs, n): the distinct runs of each block, and how often its training texts hold them."""
     bounds = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, held_out, texts in zip(batch["block"], batch["held_out"], batch["text"]):
-                sizes, runs = token_runs(texts.values)
+                sizes, runs = token_runs(texts.values, bits)
                 marks = np.repeat(held_out.values.to_numpy(zero_copy_only=False), sizes).astype(np.uint64)
                 marked = np.sort((runs | marks).ravel())
                 runs = marked & ~HELD_OUT_BIT
@@ -334,14 +340,15 @@ def score(docs: DataFrame) -> DataFrame:
     n_texts = training.count()
     blocks = materialize(text_blocks(docs), f"{folder}/blocks")
     size = blocks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-    counted = materialize(counted_runs(asked_runs(blocks, 1 + size // RANGE_BYTES)), f"{folder}/counts")
+    bits = min(64, SPARE_BITS + int(size).bit_length())
+    counted = materialize(counted_runs(asked_runs(blocks, 1 + size // RANGE_BYTES, bits)), f"{folder}/counts")
     total, kinds = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "kinds")]).first()
     sent = spark.sparkContext.broadcast(train_automaton(training))
     scale = float(np.log10(total + 0.1 * (kinds + 1)))
 
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts = block["text"][0].values
-        sizes, runs = token_runs(texts)
+        sizes, runs = token_runs(texts, bits)
         order = np.argsort(answers["range"].to_numpy())
         n = np.concatenate([unpack(answers["n"][int(i)]) for i in order]).astype(np.float64)
         counts = n[np.unique(runs, return_inverse=True)[1].reshape(runs.shape)]
