@@ -205,18 +205,24 @@ def train_automaton(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, Automaton]
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """One row for every few megabytes of whole texts, with lists of the columns of ``docs``."""
+    """(block, bytes, rows): all rows of ``docs``, some megabytes of whole texts to a block, as compressed Arrow streams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 33
         for chunk in chunks(batches, max_bytes=BLOCK_BYTES):
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in chunk.columns]
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([chunk["text"].nbytes]), *lists],
-                                             names=["block", "bytes", *chunk.schema.names])
+            rows = pa.BufferOutputStream()
+            with pa.ipc.new_stream(rows, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(chunk)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([chunk["text"].nbytes]), pa.array([rows.getvalue().to_pybytes()])],
+                names=["block", "bytes", "rows"])
             block += 1
 
-    return docs.select("doc_id", "held_out", "text").mapInArrow(
-        run, "block long, bytes long, doc_id array<long>, held_out array<boolean>, text array<string>")
+    return docs.select("doc_id", "held_out", "text").mapInArrow(run, "block long, bytes long, rows binary")
+
+
+def block_rows(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
 
 
 def token_runs(texts: pa.Array, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
@@ -258,9 +264,10 @@ def asked_runs(blocks: DataFrame, ranges: int, bits: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, held_out, texts in zip(batch["block"], batch["held_out"], batch["text"]):
-                sizes, runs = token_runs(texts.values, bits)
-                marks = np.repeat(held_out.values.to_numpy(zero_copy_only=False), sizes).astype(np.uint64)
+            for block, packed in zip(batch["block"], batch["rows"]):
+                rows = block_rows(packed)
+                sizes, runs = token_runs(rows["text"], bits)
+                marks = np.repeat(rows["held_out"].to_numpy(zero_copy_only=False), sizes).astype(np.uint64)
                 marked = np.sort((runs | marks).ravel())
                 runs = marked & ~HELD_OUT_BIT
                 first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
@@ -273,7 +280,7 @@ def asked_runs(blocks: DataFrame, ranges: int, bits: int) -> DataFrame:
                      pa.array([*map(pack, parts)], pa.binary()), pa.array([*map(pack, np.split(n, cuts[1:]))], pa.binary())],
                     names=["range", "block", "runs", "n"])
 
-    return blocks.select("block", "held_out", "text").mapInArrow(run, "range long, block long, runs binary, n binary")
+    return blocks.select("block", "rows").mapInArrow(run, "range long, block long, runs binary, n binary")
 
 
 def counted_runs(asked: DataFrame) -> DataFrame:
@@ -347,16 +354,16 @@ def score(docs: DataFrame) -> DataFrame:
     scale = float(np.log10(total + 0.1 * (kinds + 1)))
 
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = block["text"][0].values
-        sizes, runs = token_runs(texts, bits)
+        rows = block_rows(block["rows"][0])
+        sizes, runs = token_runs(rows["text"], bits)
         order = np.argsort(answers["range"].to_numpy())
         n = np.concatenate([unpack(answers["n"][int(i)]) for i in order]).astype(np.float64)
         counts = n[np.unique(runs, return_inverse=True)[1].reshape(runs.shape)]
         del runs
         starts = np.cumsum(sizes) - sizes
-        scores = token_scores(counts, starts, letter_scores(texts, *sent.value), total, n_texts)
+        scores = token_scores(counts, starts, letter_scores(rows["text"], *sent.value), total, n_texts)
         return pa.table({
-            "doc_id": block["doc_id"][0].values, "held_out": block["held_out"][0].values, "n_tokens": sizes,
+            "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": sizes,
             "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), starts),
             "train_tokens": np.full(len(sizes), total),
             "base_score": np.add.reduceat(np.log10(counts[0] + 0.1), starts) - sizes * scale,
