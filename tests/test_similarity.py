@@ -57,3 +57,18 @@ def test_prefix_candidates_skip_pairs_only_sharing_a_common_member(spark):
     candidates = similarity.prefix_candidates(membership, "business_id", "user_id", 0.5,
                                               "business_a", "business_b")
     assert candidates.count() == 0
+
+
+def test_candidates_are_verified_on_number_keys(spark, monkeypatch):
+    """Verifying lists the members of each pair, so the rows must be narrow however long the ids are."""
+    rows = [(f"a person with a long id {u}", b, 3.0) for u in range(4) for b in ("one", "two")]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    types, verify = [], similarity.pair_overlap
+
+    def watched(pairs, left, right, membership, *rest):
+        types.extend(kind for _, kind in pairs.dtypes + membership.dtypes)
+        return verify(pairs, left, right, membership, *rest)
+
+    monkeypatch.setattr(similarity, "pair_overlap", watched)
+    assert [tuple(r) for r in similarity.exact_similar_business_pairs(train).collect()] == [("one", "two", 1.0)]
+    assert set(types) == {"bigint"}
