@@ -39,9 +39,10 @@ from ratingkit.llm.bpe import byte_letters, read_tokenizer
 from ratingkit.llm.texts import chunks, documents
 from ratingkit.session import materialize, run_folder
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 STEPS = 256
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
+WORDS_AT_ONCE = 5000
 SPACE = "▁"
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")  # from a space after a visible character to the next such space
 
@@ -147,7 +148,8 @@ class Vocabularies:
 class Words:
     """The words met so far in a task with their tokens by each tokenizer.
 
-    Beyond MAX_WORDS they are forgotten and start anew.
+    Beyond MAX_WORDS they are forgotten and start anew. New words are encoded WORDS_AT_ONCE at a time,
+    since a tokenizer's own results take far more memory than the ids.
     """
 
     def __init__(self, encoders: list[Encoder]):
@@ -162,7 +164,8 @@ class Words:
         before = len(numbers)
         at = np.fromiter((numbers.setdefault(w, len(numbers)) for w in chain.from_iterable(words)), np.int64)
         new = list(islice(numbers, before, None))
-        self.tokens = [tuple(map(np.concatenate, zip(old, encoder.tokens(new))))
+        parts = [new[start:start + WORDS_AT_ONCE] for start in range(0, len(new), WORDS_AT_ONCE)]
+        self.tokens = [tuple(map(np.concatenate, zip(old, *map(encoder.tokens, parts))))
                        for old, encoder in zip(self.tokens, self.encoders)]
         return at
 

@@ -94,3 +94,13 @@ def test_merge_path_equals_a_plain_merge(steps):
             from_a = taken[1] == len(b) or taken[0] < len(a) and a[taken[0]] <= b[taken[1]]
             taken[not from_a] += 1
         assert list(zip(*(x.tolist() for x in token_alignment.merge_path(a, b, steps)))) == want
+
+
+def test_words_are_encoded_in_parts_of_bounded_size(folder):
+    encoders = token_alignment.encoders(token_alignment.Vocabularies.read(folder))
+    asked = []
+    watched = [token_alignment.Encoder(e.pieces, lambda words, e=e: asked.append(len(words)) or e.encode(words)) for e in encoders]
+    text = " ".join(map(str, range(12_000)))  # made up for the test: all words differ
+    found = token_alignment.Aligned.of([text], token_alignment.Words(watched))
+    assert max(asked) <= 5000 and sum(asked) == 2 * 12_000
+    assert len(found.ids[0]) == len(encoders[0].encode([f" {text}"])[0])
