@@ -25,3 +25,20 @@ def test_later_reviews_and_snapshots_change_nothing(spark, data_root, scratch):
     reviews = spark.read.parquet(f"{folder}/reviews.parquet").filter(f"created_at < '{cut}'")
     snapshots = spark.read.parquet(f"{folder}/reviewers.parquet").filter(f"snapshot_at < '{cut}'")
     assert sorted(whole) == sorted(as_of.point_in_time_ratings(reviews, snapshots).collect()) != []
+
+
+def test_keys_cut_by_day_give_the_same_rows(spark):
+    reviews = spark.createDataFrame(
+        [(f"r{i}", f"u{i % 3}", "busy" if i % 4 else f"b{i % 5}", float(1 + i % 5), day(7 * i), day(7 * i + 31 * (i % 3))) for i in range(60)],
+        "review_id string, user_id string, business_id string, stars double, created_at timestamp, ingested_at timestamp")
+    snapshots = spark.createDataFrame([(f"u{i % 3}", day(50 * i), i, 2 * i, i / 2) for i in range(9)],
+                                      "user_id string, snapshot_at timestamp, review_count long, useful long, average_stars double")
+    known = as_of.point_in_time_ratings(reviews, snapshots)
+    # Each review is moved once for its business and once for its reviewer, besides the removal of copies.
+    assert known._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    cut = as_of.point_in_time_ratings(reviews, snapshots, rows_at_once=5)
+    assert sorted(map(str, known.collect())) == sorted(map(str, cut.collect()))
+    rows = reviews.collect()
+    for r in known.collect():
+        earlier = [o.stars for o in rows if o.business_id == r.business_id and max(o.created_at, o.ingested_at) < r.created_at]
+        assert (r.business_ratings, r.business_mean) == (len(earlier), sum(earlier) / len(earlier) if earlier else None)
