@@ -1,6 +1,7 @@
 """Nearest places and double listings against comparing everything with everything."""
 
 import math
+import random
 
 import duckdb
 import numpy as np
@@ -84,3 +85,13 @@ def test_double_listings_match_sql(spark, data_root):
     want = con.execute(DUPLICATE_LISTINGS_SQL).df()
     assert len(want) > 0
     assert difference(jobs.duplicate_listings(spark, folder).toPandas(), want) is None
+
+
+def test_similar_names_are_all_found_whatever_their_length(spark):
+    rng = random.Random(3)
+    # Names made up for the test.
+    names = sorted({"".join(rng.choice("abé") for _ in range(rng.randrange(1, 12))) for _ in range(150)})
+    frame = spark.createDataFrame([(n,) for n in names], "name string")
+    want = frame.crossJoin(frame.withColumnRenamed("name", "other")).selectExpr("name", "other", "levenshtein(name, other) AS edits").filter("edits <= 2")
+    for long in (40, 5, 0):
+        assert sorted(listings.similar_names(frame, long).collect()) == sorted(want.collect())
