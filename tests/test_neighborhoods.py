@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,18 @@ def test_comparisons_are_not_shuffled(spark):
         if name == "ShuffleExchangeExec":
             written.append(node.metrics().apply("shuffleRecordsWritten").value())
     assert max(written, default=0) < 10_000
+
+
+def test_long_history_is_sent_once_per_group(spark):
+    """One person who rated 400 requested businesses sends 400 ratings to each group, not 400 times 400."""
+    train = spark.range(400).selectExpr("0L AS user_id", "id AS business_id", "3.0D AS stars").union(
+        spark.range(400).selectExpr("id + 1", "id", "4.0D"))
+    pairs = spark.range(400).selectExpr("id + 1 AS user_id", "(id + 1) % 400 AS business_id")
+    known = cf.RatingStats(train)
+
+    def received(rows: pa.Table) -> pa.Table:
+        return rows.select(["user_id", "rated"])
+
+    groups = neighborhoods.neighborhoods(pairs, train, known.histories(), known.of("business_id"), F.col("stars")).applyInArrow(
+        received, "user_id long, rated array<long>")
+    assert groups.filter("user_id = 0").agg(F.sum(F.size("rated"))).first()[0] == 400
