@@ -72,3 +72,14 @@ def test_candidates_are_verified_on_number_keys(spark, monkeypatch):
     monkeypatch.setattr(similarity, "pair_overlap", watched)
     assert [tuple(r) for r in similarity.exact_similar_business_pairs(train).collect()] == [("one", "two", 1.0)]
     assert set(types) == {"bigint"}
+
+
+def test_pairs_that_cannot_be_similar_are_dropped_before_members_are_listed(spark):
+    """Every two of 100 businesses share one of their ten raters, so none can reach 0.5."""
+    rows = [(f"b{b:02d}", "common") for b in range(100)] + [(f"b{b:02d}", f"u{b}_{k}") for b in range(100) for k in range(9)]
+    rows += [("twin", member) for business, member in rows if business == "b00"]
+    membership = spark.createDataFrame(rows, "business_id STRING, user_id STRING")
+    names = sorted({b for b, _ in rows})
+    pairs = spark.createDataFrame(list(itertools.combinations(names, 2)), "a STRING, b STRING")
+    kept = similarity.pair_overlap(pairs, "a", "b", membership, "business_id", "user_id", None, 0.5)
+    assert [(r["a"], r["b"], r["shared"]) for r in kept.collect()] == [("b00", "twin", 10)]
