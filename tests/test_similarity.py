@@ -74,6 +74,41 @@ def test_candidates_are_verified_on_number_keys(spark, monkeypatch):
     assert set(types) == {"bigint"}
 
 
+def _ratings(spark, rows):
+    return spark.createDataFrame([(u, b, 3.0) for b, u in rows], "user_id STRING, business_id STRING, stars DOUBLE")
+
+
+def _most_records_shuffled(result) -> int:
+    """The largest number of rows that one shuffle of the executed plan wrote."""
+    nodes, written = [result._jdf.queryExecution().executedPlan()], [0]
+    while nodes:
+        node = nodes.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+        if name == "ShuffleExchangeExec":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return max(written)
+
+
+@pytest.mark.parametrize("block", [2, 2000])
+def test_business_similarity_matches_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(similarity, "MEMBERS_PER_BLOCK", block)
+    rows = _random_membership(6)
+    got = {(r["business_a"], r["business_b"]): r["jaccard"] for r in similarity.business_similarity(_ratings(spark, rows)).collect()}
+    assert got == pytest.approx({pair: j for pair, j in _brute_force(rows, 1e-9).items()})
+
+
+def test_business_similarity_moves_lists_not_pairs(spark):
+    """Twenty people who rated the same 100 businesses make 99,000 pairs, but 2000 ratings to move."""
+    result = similarity.business_similarity(_ratings(spark, [(f"b{b}", f"u{u}") for b in range(100) for u in range(20)]))
+    assert len(result.collect()) == 4950
+    assert _most_records_shuffled(result) <= 2000
+
+
 def test_pairs_that_cannot_be_similar_are_dropped_before_members_are_listed(spark):
     """Every two of 100 businesses share one of their ten raters, so none can reach 0.5."""
     rows = [(f"b{b:02d}", "common") for b in range(100)] + [(f"b{b:02d}", f"u{b}_{k}") for b in range(100) for k in range(9)]
